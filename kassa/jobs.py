@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import BudgetGroups, RuleSet, check_accepted_values, check_not_null, check_summary, check_unique
+from kassa.operators import BudgetGroups, RuleSet
+from kassa.operators import quality as Q
 from kassa.operators.ids import dense_ids
 from kassa.plans import budget, ledger as L, reports, selection
 from kassa.plans.periods import month_names, with_period
@@ -221,29 +222,32 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None)
         F.count(F.when(F.col("id").isNull(), F.lit(1))).alias("id_not_null"),
         F.count(F.when(F.col("amount").isNull(), F.lit(1))).alias("amount_not_null"),
     )
-    return check_summary(
+    return Q.check_summary(
         {
-            "id_unique": check_unique(stored, "id").agg(F.count(F.lit(1)).alias("failures")),
+            "id_unique": Q.check_unique(stored, "id").agg(F.count(F.lit(1)).alias("failures")),
             "id_not_null": counts.select(F.col("id_not_null").alias("failures")),
             "amount_not_null": counts.select(F.col("amount_not_null").alias("failures")),
-            "category_accepted": check_accepted_values(stored, "category", accepted).agg(
+            "category_accepted": Q.check_accepted_values(stored, "category", accepted).agg(
                 F.count(F.lit(1)).alias("failures")
             ),
         }
     )
 
 
-def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_unique(Inputs(spark, data_dir).numbered_ledger(), "id")
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger ids that occur more than once (none for a correct build)."""
+    return Q.check_unique(Inputs(spark, data_dir).numbered_ledger(), "id")
 
 
-def check_not_null_ids_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_not_null(Inputs(spark, data_dir).numbered_ledger(), ["id", "amount"])
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows with a NULL id or a NULL amount, once per failed check."""
+    return Q.check_not_null(Inputs(spark, data_dir).numbered_ledger(), ["id", "amount"])
 
 
-def check_accepted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger categories outside the grouped ones and 'income', with their row counts."""
     inputs = Inputs(spark, data_dir)
-    return check_accepted_values(inputs.ledger(), "category", inputs.groups.accepted_categories())
+    return Q.check_accepted_values(inputs.ledger(), "category", inputs.groups.accepted_categories())
 
 
 # ---------------------------------------------------------------- drill-down and selectors
