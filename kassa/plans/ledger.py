@@ -111,27 +111,35 @@ def categorize(staged: DataFrame, rules: RuleSet) -> DataFrame:
     return rules.apply(staged, category="category", priority="rule_priority", fallback="raw_category")
 
 
+# Export columns the ledger is derived from.
+LEDGER_INPUTS = [
+    "file_name",
+    "line_no",
+    "account_id",
+    "booking_date",
+    "sender_or_recipient",
+    "booking_type",
+    "description",
+    "category",
+    "amount",
+    "currency",
+]
+
+
+def classify(lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFrame:
+    """Type, label, categorise and group export lines that are already unique."""
+    staged = with_transaction_type(typed_staging(lines))
+    return groups.apply(categorize(staged, rules))
+
+
 def ledger_rows(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFrame:
     """Categorised main-account bookings without ids, keyed by (file_name, line_no).
 
     The account filter runs on the raw text column, so it reaches the scan, and
     only the columns the ledger needs cross the de-duplication shuffle.
     """
-    needed = [
-        "file_name",
-        "line_no",
-        "account_id",
-        "booking_date",
-        "sender_or_recipient",
-        "booking_type",
-        "description",
-        "category",
-        "amount",
-        "currency",
-    ]
-    lines = unique_lines(main_account(export_lines).select(*needed))
-    staged = with_transaction_type(typed_staging(lines))
-    return groups.apply(categorize(staged, rules))
+    lines = unique_lines(main_account(export_lines).select(*LEDGER_INPUTS))
+    return classify(lines, rules, groups)
 
 
 def ledger_columns(rows: DataFrame, with_keys: bool = False) -> DataFrame:
