@@ -47,13 +47,13 @@ class Inputs:
     def groups(self) -> BudgetGroups:
         return BudgetGroups.from_dataframe(self.tables.category_groups)
 
-    def ledger_rows(self) -> DataFrame:
-        """Ledger rows without ids (reports never look at ids)."""
-        return L.ledger_rows(self.tables.bank_export, self.rules, self.groups)
+    def ledger_rows(self, columns=None) -> DataFrame:
+        """Ledger rows without ids (reports never look at ids), keyed by file and line."""
+        return L.ledger_rows(self.tables.bank_export, self.rules, self.groups, columns)
 
-    def ledger(self) -> DataFrame:
-        """Ledger columns without ids."""
-        return L.ledger_columns(self.ledger_rows())
+    def ledger(self, columns=None) -> DataFrame:
+        """Ledger columns without ids; ``columns`` narrows what crosses the shuffle."""
+        return L.ledger_columns(self.ledger_rows(columns))
 
     def numbered_ledger(self) -> DataFrame:
         return L.number_ledger(self.ledger_rows())
@@ -247,7 +247,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger categories outside the grouped ones and 'income', with their row counts."""
     inputs = Inputs(spark, data_dir)
-    return Q.check_accepted_values(inputs.ledger(), "category", inputs.groups.accepted_categories())
+    return Q.check_accepted_values(inputs.ledger(["category"]), "category", inputs.groups.accepted_categories())
 
 
 # ---------------------------------------------------------------- drill-down and selectors
@@ -262,32 +262,32 @@ def expenses_by_category_group(spark: SparkSession, data_dir: str, category: str
 
 
 def selection_total(spark: SparkSession, data_dir: str, category: str = "rent", group: str = "") -> DataFrame:
-    return selection.selection_total(Inputs(spark, data_dir).ledger(), category, group)
+    return selection.selection_total(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), category, group)
 
 
 def selection_mean(spark: SparkSession, data_dir: str, category: str = "rent", group: str = "") -> DataFrame:
-    return selection.selection_mean(Inputs(spark, data_dir).ledger(), category, group)
+    return selection.selection_mean(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), category, group)
 
 
 def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.category_drilldown(Inputs(spark, data_dir).ledger())
+    return selection.category_drilldown(Inputs(spark, data_dir).ledger(REPORT_COLUMNS))
 
 
 def category_totals_by_account_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = with_period(Inputs(spark, data_dir).ledger(), "year")
+    ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year")
     return selection.category_totals(ledger, ["account_id", "year"])
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.distinct_categories(Inputs(spark, data_dir).ledger())
+    return selection.distinct_categories(Inputs(spark, data_dir).ledger(["category"]))
 
 
 def distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.distinct_groups(Inputs(spark, data_dir).ledger())
+    return selection.distinct_groups(Inputs(spark, data_dir).ledger(["parent_category"]))
 
 
 def group_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.group_options(Inputs(spark, data_dir).ledger())
+    return selection.group_options(Inputs(spark, data_dir).ledger(["parent_category"]))
 
 
 def month_transactions(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
@@ -299,11 +299,12 @@ def month_expenses(spark: SparkSession, data_dir: str, month: str = "January") -
 
 
 def month_needs(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
-    return selection.month_needs(Inputs(spark, data_dir).ledger(), month)
+    needed = ["booking_date", "category", "amount", "description", "transaction_type", "parent_category"]
+    return selection.month_needs(Inputs(spark, data_dir).ledger(needed), month)
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.month_spine(Inputs(spark, data_dir).ledger())
+    return selection.month_spine(Inputs(spark, data_dir).ledger(["booking_date"]))
 
 
 # ---------------------------------------------------------------- spending by group
@@ -311,8 +312,12 @@ def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTH = ["month"]
 
 
+# What the spending and budget reports read from the ledger.
+REPORT_COLUMNS = ["account_id", "booking_date", "amount", "transaction_type", "category", "parent_category"]
+
+
 def _by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_period(Inputs(spark, data_dir).ledger(), "month")
+    return with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "month")
 
 
 def spend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +350,7 @@ def month_spend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def january_spend_split(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
     """How one month name's spending, over all years, splits between the groups, in display order."""
-    rows = selection.month_rows(Inputs(spark, data_dir).ledger(), month)
+    rows = selection.month_rows(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), month)
     shares = reports.spend_share(rows, [])
     return shares.select(
         "parent_category", reports.group_position().alias("position"), "total", "relative_amount"
@@ -353,12 +358,12 @@ def january_spend_split(spark: SparkSession, data_dir: str, month: str = "Januar
 
 
 def spend_share_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = with_period(Inputs(spark, data_dir).ledger(), "year_month")
+    ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
     return reports.spend_share(ledger, ["year_month"])
 
 
 def spend_share_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = with_period(Inputs(spark, data_dir).ledger(), "year_month")
+    ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
     return reports.spend_share(ledger, ["account_id", "year_month"])
 
 
@@ -371,7 +376,7 @@ def needs_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def needs_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = with_period(Inputs(spark, data_dir).ledger(), "year_month")
+    ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
     return reports.needs_net(ledger, ["account_id", "year_month"])
 
 
@@ -400,10 +405,7 @@ def needs_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _appended(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = _by_month(spark, data_dir)
-    facts = budget.group_facts(ledger, MONTH)
-    plan = budget.monthly_budget(ledger, MONTH, spine=month_names(spark), facts=facts)
-    return budget.append_surplus(budget.spend_rows(facts, MONTH), plan, MONTH)
+    return budget.budget_rows(_by_month(spark, data_dir), MONTH, spine=month_names(spark))
 
 
 def append_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +432,7 @@ ACCOUNT_MONTH = ["account_id", "year_month"]
 
 
 def _by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_period(Inputs(spark, data_dir).ledger(), "year_month")
+    return with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
 
 
 def monthly_budget_by_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The ledger: categorised bookings of the main account, one row per export line.
 
-Plan: filter the main account -> keep each (file_name, line_no) once -> type
-dates and amounts -> label expense/income -> rule cascade -> budget group ->
-dense ids. Every step before the ids is a projection or filter inside one
-whole-stage-codegen span; the only shuffles are the de-duplication and, when
-ids are wanted, the range partitioning that numbers the rows.
+Plan: filter the main account -> type dates and amounts -> label
+expense/income -> rule cascade -> budget group -> keep each (file_name,
+line_no) once -> dense ids. Every step before the de-duplication is a
+projection or filter inside one whole-stage-codegen span; the only shuffles
+are the de-duplication and, when ids are wanted, the range partitioning that
+numbers the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,6 @@ from kassa.operators.groups import BudgetGroups
 from kassa.operators.ids import dense_ids
 from kassa.operators.rules import RuleSet
 from kassa.schemas import LEDGER_COLUMNS
-from kassa.sources.exports import unique_lines
 from kassa.sources.storage import replace_table
 
 # The sub-account whose bookings form the ledger; compared exactly.
@@ -132,14 +134,39 @@ def classify(lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFram
     return groups.apply(categorize(staged, rules))
 
 
-def ledger_rows(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFrame:
-    """Categorised main-account bookings without ids, keyed by (file_name, line_no).
+def spread_thin_input(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-spread ``lines`` on ``keys`` when the scan yields fewer splits than cores.
 
-    The account filter runs on the raw text column, so it reaches the scan, and
-    only the columns the ledger needs cross the de-duplication shuffle.
+    A large input arrives in many splits and is classified in parallel where it
+    is read. A small export stored as one Parquet row group would be classified
+    by a single task; spreading it on the line key costs one shuffle that the
+    following de-duplication (whose keys include the line key) then reuses.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *keys)
+
+
+def ledger_rows(
+    export_lines: DataFrame,
+    rules: RuleSet,
+    groups: BudgetGroups,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Categorised main-account bookings without ids, one row per (file_name, line_no).
+
+    The account filter runs on the raw text column, so it reaches the scan.
+    Lines are classified first and de-duplicated last, over the key and only
+    the ``columns`` a caller needs: copies of a line are identical, so their
+    classified rows are too, and ``distinct`` becomes a hash aggregate (with
+    map-side combining) over narrow rows instead of a sort of every column,
+    free text included.
     """
-    lines = unique_lines(main_account(export_lines).select(*LEDGER_INPUTS))
-    return classify(lines, rules, groups)
+    lines = spread_thin_input(main_account(export_lines).select(*LEDGER_INPUTS), ID_TIE_BREAK)
+    classified = classify(lines, rules, groups)
+    keep = list(columns) if columns is not None else [c for c in classified.columns if c not in ID_TIE_BREAK]
+    return classified.select(*ID_TIE_BREAK, *keep).distinct()
 
 
 def ledger_columns(rows: DataFrame, with_keys: bool = False) -> DataFrame:

@@ -51,23 +51,28 @@ def selection_mean(ledger: DataFrame, category: str, group: str = ANY_GROUP) ->
 def category_drilldown(ledger: DataFrame) -> DataFrame:
     """Count, signed total and mean of expenses for every category in use and every group choice.
 
-    Each expense row is counted under its own group and under '' (any group),
-    so a single aggregate serves all choices; the option grid comes from the
-    distinct categories expanded by the fixed list of choices, not from a join.
+    One pass over the ledger: a single aggregate per (category, group) holds the
+    expense count and sum, and every category in use (NULL included) appears
+    in it. The option grid and the '' (any group) figures are then derived from
+    those few rows, by expanding each category with the fixed list of choices.
     """
-    choices = F.array(*[F.lit(g) for g in GROUP_CHOICES])
-    stats = (
-        _expenses(ledger)
-        .where(F.col("category").isNotNull())
-        .select("category", "amount", F.explode(F.array(F.lit(ANY_GROUP), F.col("parent_category"))).alias("selected_group"))
+    is_expense = F.col("transaction_type") == F.lit(EXPENSE)
+    facts = ledger.groupBy("category", "parent_category").agg(
+        F.count(F.when(is_expense, F.lit(1))).alias("n_rows"),
+        F.sum(F.when(is_expense, F.col("amount"))).alias("total"),
+    )
+    per_choice = (
+        facts.where(F.col("category").isNotNull() & (F.col("n_rows") > 0))
+        .select("category", "n_rows", "total", F.explode(F.array(F.lit(ANY_GROUP), F.col("parent_category"))).alias("selected_group"))
         .groupBy("category", "selected_group")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
         .withColumnRenamed("category", "__category")
         .withColumnRenamed("selected_group", "__group")
     )
-    grid = ledger.select("category").distinct().select("category", F.explode(choices).alias("selected_group"))
+    choices = F.array(*[F.lit(g) for g in GROUP_CHOICES])
+    grid = facts.select("category").distinct().select("category", F.explode(choices).alias("selected_group"))
     joined = grid.join(
-        stats,
+        per_choice,
         (F.col("category") == F.col("__category")) & (F.col("selected_group") == F.col("__group")),
         "left",
     )
