@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kassa.operators import BudgetGroups, RuleSet
 from kassa.operators import quality as Q
 from kassa.operators.ids import dense_ids
-from kassa.plans import budget, ledger as L, reports, selection
+from kassa.plans import budget, ledger as L, maintenance, reports, selection
 from kassa.plans.periods import month_names, with_period
 from kassa.sources import deliveries as D
 from kassa.sources.exports import load_categorised, with_normalized_amount
@@ -445,3 +445,26 @@ def budget_allocation_by_account_month(spark: SparkSession, data_dir: str) -> Da
 
 def overspent_needs_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.overspent_needs(monthly_budget_by_account(spark, data_dir), ACCOUNT_MONTH)
+
+
+# ---------------------------------------------------------------- rule maintenance and counterparties
+
+
+def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of rules that match the same bookings: the earlier wins, the later is shadowed."""
+    inputs = Inputs(spark, data_dir)
+    return maintenance.rule_overlaps(inputs.staged(), inputs.rules)
+
+
+def category_overrides_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month, how many bookings the rules moved away from the bank's category."""
+    inputs = Inputs(spark, data_dir)
+    categorised = with_period(L.categorize(inputs.staged(), inputs.rules), "year_month")
+    return maintenance.category_overrides(categorised, ["year_month"])
+
+
+def top_counterparties_by_account_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten counterparties each account spent most with, per calendar year."""
+    needed = ["account_id", "booking_date", "sender_or_recipient", "amount", "transaction_type"]
+    ledger = with_period(Inputs(spark, data_dir).ledger(needed), "year")
+    return maintenance.top_counterparties(ledger, ["account_id", "year"], k)

@@ -10,6 +10,19 @@ the way the Spark plans compute them.
 
 from __future__ import annotations
 
+# A rule r matches a typed booking s.
+_MATCH = """(
+    CASE r.field
+      WHEN 'raw_category' THEN (CASE r.match WHEN 'equals' THEN s.raw_category = r.pattern
+                                             WHEN 'ilike' THEN s.raw_category ILIKE r.pattern END)
+      WHEN 'sender_or_recipient' THEN (CASE r.match WHEN 'equals' THEN s.sender_or_recipient = r.pattern
+                                                    WHEN 'ilike' THEN s.sender_or_recipient ILIKE r.pattern END)
+      WHEN 'description' THEN (CASE r.match WHEN 'equals' THEN s.description = r.pattern
+                                            WHEN 'ilike' THEN s.description ILIKE r.pattern END)
+      WHEN 'amount' THEN (CASE r.match WHEN 'above' THEN s.amount > CAST(r.pattern AS DECIMAL(18,3))
+                                       WHEN 'equals' THEN s.amount = CAST(r.pattern AS DECIMAL(18,3)) END)
+    END)"""
+
 # Export lines once each, main account only, typed.
 _STAGED = """
 lines AS (
@@ -28,17 +41,7 @@ staged AS (
 ),
 matched AS (
   SELECT s.file_name, s.line_no, min(r.priority) AS rule_priority
-  FROM staged s JOIN category_rules r ON (
-    CASE r.field
-      WHEN 'raw_category' THEN (CASE r.match WHEN 'equals' THEN s.raw_category = r.pattern
-                                             WHEN 'ilike' THEN s.raw_category ILIKE r.pattern END)
-      WHEN 'sender_or_recipient' THEN (CASE r.match WHEN 'equals' THEN s.sender_or_recipient = r.pattern
-                                                    WHEN 'ilike' THEN s.sender_or_recipient ILIKE r.pattern END)
-      WHEN 'description' THEN (CASE r.match WHEN 'equals' THEN s.description = r.pattern
-                                            WHEN 'ilike' THEN s.description ILIKE r.pattern END)
-      WHEN 'amount' THEN (CASE r.match WHEN 'above' THEN s.amount > CAST(r.pattern AS DECIMAL(18,3))
-                                       WHEN 'equals' THEN s.amount = CAST(r.pattern AS DECIMAL(18,3)) END)
-    END)
+  FROM staged s JOIN category_rules r ON {match}
   GROUP BY s.file_name, s.line_no
 ),
 categorised AS (
@@ -64,7 +67,7 @@ ledger AS (
   FROM rows
 )"""
 
-_WITH = "WITH " + _STAGED.strip() + "\n"
+_WITH = "WITH " + _STAGED.strip().replace("{match}", _MATCH) + "\n"
 
 LEDGER_SQL = _WITH + "SELECT * FROM ledger"
 
@@ -248,3 +251,43 @@ BY_QUERY = {
     "ingest_by_source": INGEST_BY_SOURCE_SQL,
     "normalize_amounts": NORMALIZE_AMOUNTS_SQL,
 }
+
+RULE_OVERLAPS_SQL = (
+    _WITH
+    + """, every_match AS (
+  SELECT s.file_name, s.line_no, r.priority FROM staged s JOIN category_rules r ON """
+    + _MATCH
+    + """),
+hits AS (SELECT priority, min(priority) OVER (PARTITION BY file_name, line_no) AS winner FROM every_match)
+SELECT winner AS winner_priority, priority AS shadowed_priority, CAST(count(*) AS BIGINT) AS bookings
+FROM hits WHERE priority <> winner GROUP BY 1, 2"""
+)
+
+CATEGORY_OVERRIDES_BY_MONTH_SQL = (
+    _WITH
+    + """SELECT strftime(booking_date, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS bookings,
+       CAST(count(*) FILTER (WHERE category IS DISTINCT FROM raw_category) AS BIGINT) AS overridden,
+       CAST(count(*) FILTER (WHERE category IS DISTINCT FROM raw_category) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0
+         AS override_share
+FROM categorised GROUP BY 1"""
+)
+
+TOP_COUNTERPARTIES_BY_ACCOUNT_YEAR_SQL = (
+    _WITH
+    + """, totals AS (
+  SELECT account_id, CAST(year(booking_date) AS INTEGER) AS year, lower(trim(sender_or_recipient)) AS counterparty,
+         CAST(abs(sum(amount)) AS DECIMAL(28,3)) AS total, CAST(count(*) AS BIGINT) AS bookings
+  FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY account_id, year ORDER BY total DESC, counterparty ASC NULLS LAST)
+         AS INTEGER) AS rank FROM totals)
+SELECT * FROM ranked WHERE rank <= 10"""
+)
+
+BY_QUERY.update(
+    {
+        "rule_overlaps": RULE_OVERLAPS_SQL,
+        "category_overrides_by_month": CATEGORY_OVERRIDES_BY_MONTH_SQL,
+        "top_counterparties_by_account_year": TOP_COUNTERPARTIES_BY_ACCOUNT_YEAR_SQL,
+    }
+)
