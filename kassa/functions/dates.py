@@ -39,8 +39,11 @@ def parse_iso_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def month_name(date: Column | str) -> Column:
-    """English full month name (``January``); every year's January shares it."""
-    return F.date_format(_col(date), "MMMM")
+    """English full month name (``January``); every year's January shares it.
+
+    A lookup in a literal array by month number, cheaper per row than a date formatter.
+    """
+    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(_col(date)))
 
 
 def year_month(date: Column | str) -> Column:

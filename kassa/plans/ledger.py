@@ -19,6 +19,7 @@ from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.functions.dates import parse_iso_date
 from kassa.operators.groups import BudgetGroups
 from kassa.operators.ids import dense_ids
+from kassa.operators.layout import spread_thin_input
 from kassa.operators.rules import RuleSet
 from kassa.schemas import LEDGER_COLUMNS
 from kassa.sources.storage import replace_table
@@ -134,20 +135,6 @@ def classify(lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFram
     return groups.apply(categorize(staged, rules))
 
 
-def spread_thin_input(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-spread ``lines`` on ``keys`` when the scan yields fewer splits than cores.
-
-    A large input arrives in many splits and is classified in parallel where it
-    is read. A small export stored as one Parquet row group would be classified
-    by a single task; spreading it on the line key costs one shuffle that the
-    following de-duplication (whose keys include the line key) then reuses.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, *keys)
-
-
 def ledger_rows(
     export_lines: DataFrame,
     rules: RuleSet,

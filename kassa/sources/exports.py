@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from kassa import schemas
 from kassa.functions.amounts import normalize_amount
+from kassa.operators.layout import unique_rows
 from kassa.sources.files import number_rows
 
 # Written for NULL by no exporter: with it as the CSV null marker an unquoted
@@ -71,10 +72,10 @@ def read_categorised_csv(
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Each (file_name, line_no) once: a file delivered twice holds the same lines twice.
 
-    Copies are identical, so any one of them is kept. Partial aggregation drops
-    copies inside each map task before the shuffle.
+    Copies are identical line for line, so a hash ``distinct`` keeps exactly one
+    row per line; copies combine inside each map task before the shuffle.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return unique_rows(lines, ["file_name", "line_no"])
 
 
 def with_normalized_amount(lines: DataFrame, thousands: str = ".", decimal: str = ",") -> DataFrame:

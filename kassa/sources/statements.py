@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa import schemas
+from kassa.operators.layout import unique_rows
 from kassa.sources.exports import NULL_MARKER
 
 # Lines before the header in every file.
@@ -60,5 +61,5 @@ def load_statements(lines: DataFrame, delivered: DataFrame | None = None, preamb
     each (file_name, line_no) once, parsed into the header's columns."""
     if delivered is not None:
         lines = lines.join(delivered, "file_name", "left_semi")
-    unique = lines.where(F.col("line_no") > preamble + 1).dropDuplicates(["file_name", "line_no"])
+    unique = unique_rows(lines.where(F.col("line_no") > preamble + 1), ["file_name", "line_no"])
     return parse_statement_lines(unique, preamble)

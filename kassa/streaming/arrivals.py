@@ -107,7 +107,7 @@ def new_lines(
 ) -> DataFrame:
     """Steps 2-4: accepted deliveries, each line once, files not loaded before."""
     rows = rows.join(accepted_deliveries(deliveries, source), "delivery_id", "left_semi")
-    rows = rows.dropDuplicates(["file_name", "line_no"])
+    rows = rows.drop("delivery_id").distinct()
     if dedupe_files:
         before = loaded_before(rows.sparkSession, log, batch_id)
         if before is not None:

@@ -18,8 +18,8 @@ def test_dense_ids_equal_a_global_row_number(spark, sf_small, parts):
     rows = jobs.Inputs(spark, sf_small).ledger_rows().repartition(parts)
     numbered = dense_ids(rows, L.ID_ORDER, L.ID_TIE_BREAK, "id", num_partitions=parts)
     order = [F.col(c).asc_nulls_last() for c in L.ID_ORDER + L.ID_TIE_BREAK]
-    reference = rows.withColumn("expected", F.row_number().over(Window.orderBy(*order)))
-    joined = numbered.join(reference.select("file_name", "line_no", "expected"), ["file_name", "line_no"])
+    numbered_globally = rows.withColumn("expected", F.row_number().over(Window.orderBy(*order)))
+    joined = numbered.join(numbered_globally.select("file_name", "line_no", "expected"), ["file_name", "line_no"])
     n = rows.count()
     assert joined.where(F.col("id") != F.col("expected")).count() == 0
     stats = numbered.agg(F.min("id"), F.max("id"), F.countDistinct("id"), F.count(F.lit(1))).first()
