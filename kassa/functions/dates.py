@@ -43,7 +43,8 @@ def month_name(date: Column | str) -> Column:
 
     A lookup in a literal array by month number, cheaper per row than a date formatter.
     """
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(_col(date)))
+    month = F.month(_col(date))
+    return F.when(month.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month))
 
 
 def year_month(date: Column | str) -> Column:

@@ -18,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from functools import cached_property
+
 from kassa.operators import BudgetGroups, RuleSet
+from kassa.operators.config import read_configuration
 from kassa.operators import quality as Q
 from kassa.operators.ids import dense_ids
 from kassa.plans import budget, ledger as L, maintenance, reports, selection
@@ -39,13 +42,17 @@ class Inputs:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
 
+    @cached_property
+    def _configuration(self) -> tuple[RuleSet, BudgetGroups]:
+        return read_configuration(self.tables.category_rules, self.tables.category_groups)
+
     @property
     def rules(self) -> RuleSet:
-        return RuleSet.from_dataframe(self.tables.category_rules)
+        return self._configuration[0]
 
     @property
     def groups(self) -> BudgetGroups:
-        return BudgetGroups.from_dataframe(self.tables.category_groups)
+        return self._configuration[1]
 
     def ledger_rows(self, columns=None) -> DataFrame:
         """Ledger rows without ids (reports never look at ids), keyed by file and line."""
@@ -97,15 +104,24 @@ def load_preamble_export(spark: SparkSession, data_dir: str, root: str | None =
 
 def ingest_by_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Route every delivery, load the accepted files into their source's raw table,
-    and report each delivery's outcome."""
+    and report each delivery's outcome.
+
+    Refused deliveries (unknown source, repeated file) load nothing. The data
+    rows of a loaded file are counted in the raw table just written, which holds
+    exactly its distinct data lines, so the inputs are scanned once.
+    """
     t = Tables(spark, data_dir)
-    routed = D.route_deliveries(t.export_deliveries, t.bank_export, t.statement_lines)
-    accepted = routed.where(F.col("status") == F.lit(D.LOADED))
+    statuses = D.delivery_status(t.export_deliveries)
+    accepted = statuses.where(F.col("status") == F.lit(D.LOADED))
     tomorrow_files = accepted.where(F.col("source") == D.TOMORROW).select("file_name")
     comdirect_files = accepted.where(F.col("source") == D.COMDIRECT).select("file_name")
-    replace_table(load_categorised(t.bank_export, tomorrow_files), D.TOMORROW, RAW_TABLE, root)
-    replace_table(load_statements(t.statement_lines, comdirect_files), D.COMDIRECT, RAW_TABLE, root)
-    return routed
+    raw_tomorrow = replace_table(load_categorised(t.bank_export, tomorrow_files), D.TOMORROW, RAW_TABLE, root)
+    raw_comdirect = replace_table(load_statements(t.statement_lines, comdirect_files), D.COMDIRECT, RAW_TABLE, root)
+    counts = [
+        spark.read.parquet(path).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(src))
+        for path, src in ((raw_tomorrow, D.TOMORROW), (raw_comdirect, D.COMDIRECT))
+    ]
+    return D.with_data_rows(statuses, counts[0].unionByName(counts[1]))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,35 +52,30 @@ def category_drilldown(ledger: DataFrame) -> DataFrame:
     """Count, signed total and mean of expenses for every category in use and every group choice.
 
     One pass over the ledger: a single aggregate per (category, group) holds the
-    expense count and sum, and every category in use (NULL included) appears
-    in it. The option grid and the '' (any group) figures are then derived from
-    those few rows, by expanding each category with the fixed list of choices.
+    expense count and sum, and every category in use (NULL included) appears in
+    it. Each of those few rows is expanded by the fixed list of choices and
+    counts toward a choice when the choice is '' (any group) or its own group,
+    so the option grid and its figures come from the same rows without a join.
+    A NULL category selects nothing.
     """
     is_expense = F.col("transaction_type") == F.lit(EXPENSE)
     facts = ledger.groupBy("category", "parent_category").agg(
         F.count(F.when(is_expense, F.lit(1))).alias("n_rows"),
         F.sum(F.when(is_expense, F.col("amount"))).alias("total"),
     )
-    per_choice = (
-        facts.where(F.col("category").isNotNull() & (F.col("n_rows") > 0))
-        .select("category", "n_rows", "total", F.explode(F.array(F.lit(ANY_GROUP), F.col("parent_category"))).alias("selected_group"))
-        .groupBy("category", "selected_group")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
-        .withColumnRenamed("category", "__category")
-        .withColumnRenamed("selected_group", "__group")
-    )
     choices = F.array(*[F.lit(g) for g in GROUP_CHOICES])
-    grid = facts.select("category").distinct().select("category", F.explode(choices).alias("selected_group"))
-    joined = grid.join(
-        per_choice,
-        (F.col("category") == F.col("__category")) & (F.col("selected_group") == F.col("__group")),
-        "left",
+    expanded = facts.select("category", "parent_category", "n_rows", "total", F.explode(choices).alias("selected_group"))
+    counts = F.col("category").isNotNull() & (
+        (F.col("selected_group") == F.lit(ANY_GROUP)) | (F.col("selected_group") == F.col("parent_category"))
+    )
+    per_choice = expanded.groupBy("category", "selected_group").agg(
+        F.sum(F.when(counts, F.col("n_rows")).otherwise(F.lit(0))).alias("n_rows"),
+        F.sum(F.when(counts, F.col("total"))).alias("total"),
     )
-    n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
-    return joined.select(
+    return per_choice.select(
         "category",
         "selected_group",
-        n.alias("n_rows"),
+        F.col("n_rows").cast("long").alias("n_rows"),
         as_amount_sum(F.coalesce(F.col("total"), F.lit(0))).alias("total"),
         F.try_divide(F.col("total").cast("double"), F.col("n_rows").cast("double")).alias("mean"),
     )

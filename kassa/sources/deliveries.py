@@ -40,41 +40,43 @@ def _first_delivery(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def delivery_status(deliveries: DataFrame) -> DataFrame:
+    """Each delivery with its ``status``: ``unknown_source`` when the source is not
+    exactly a known one, else ``repeat`` when the same file arrived earlier (by
+    delivered_at, then delivery_id), else ``loaded``."""
+    firsts = _first_delivery(deliveries).select("file_name", "__first")
+    known = F.col("source").isin(list(KNOWN_SOURCES))
+    is_first = F.struct("delivered_at", "delivery_id") == F.col("__first")
+    status = F.when(~known, F.lit(UNKNOWN_SOURCE)).when(~is_first, F.lit(REPEAT)).otherwise(F.lit(LOADED))
+    return deliveries.join(firsts, "file_name", "left").select(
+        "delivery_id", "file_name", "source", "account_id", "period_start", "delivered_at", status.alias("status")
+    )
+
+
+def with_data_rows(statuses: DataFrame, rows_per_file: DataFrame) -> DataFrame:
+    """Add ``data_rows`` to loaded deliveries from (file_name, source, rows); 0 otherwise."""
+    counts = rows_per_file.withColumnRenamed("file_name", "__file").withColumnRenamed("source", "__source")
+    joined = statuses.join(
+        counts, (F.col("file_name") == F.col("__file")) & (F.col("source") == F.col("__source")), "left"
+    )
+    rows = F.when(F.col("status") == LOADED, F.coalesce(F.col("rows"), F.lit(0))).otherwise(F.lit(0))
+    return joined.select(*statuses.columns, rows.cast("long").alias("data_rows"))
+
+
 def route_deliveries(deliveries: DataFrame, export_lines: DataFrame, statement_lines: DataFrame,
                      preamble: int = PREAMBLE_LINES) -> DataFrame:
-    """Outcome of each delivery: ``unknown_source``, ``repeat`` or ``loaded``, with
-    the number of distinct data lines a loaded file contributes."""
-    firsts = _first_delivery(deliveries).select("file_name", "__first")
+    """Outcome of each delivery with the number of distinct data lines a loaded file contributes."""
     export_rows = (
         export_lines.select("file_name", "line_no").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("__rows"))
-        .withColumn("__source", F.lit(TOMORROW))
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("source", F.lit(TOMORROW))
     )
     statement_rows = (
         statement_lines.where(F.col("line_no") > preamble + 1).select("file_name", "line_no").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("__rows"))
-        .withColumn("__source", F.lit(COMDIRECT))
-    )
-    rows = export_rows.unionByName(statement_rows).withColumnRenamed("file_name", "__file")
-    known = F.col("source").isin(list(KNOWN_SOURCES))
-    is_first = F.struct("delivered_at", "delivery_id") == F.col("__first")
-    status = F.when(~known, F.lit(UNKNOWN_SOURCE)).when(~is_first, F.lit(REPEAT)).otherwise(F.lit(LOADED))
-    routed = (
-        deliveries.join(firsts, "file_name", "left")
-        .withColumn("status", status)
-        .join(rows, (F.col("file_name") == F.col("__file")) & (F.col("source") == F.col("__source")), "left")
-    )
-    return routed.select(
-        "delivery_id",
-        "file_name",
-        "source",
-        "account_id",
-        "period_start",
-        "delivered_at",
-        F.col("status"),
-        F.when(F.col("status") == LOADED, F.coalesce(F.col("__rows"), F.lit(0))).otherwise(F.lit(0))
-        .cast("long").alias("data_rows"),
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("source", F.lit(COMDIRECT))
     )
+    return with_data_rows(delivery_status(deliveries), export_rows.unionByName(statement_rows))
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
