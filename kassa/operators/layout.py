@@ -14,18 +14,25 @@ def spread_thin_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     is read. A small table stored as one Parquet row group would otherwise be
     handled by a single task; spreading it on a key costs one shuffle that a
     following aggregation whose keys include ``keys`` reuses.
+
+    Only a plain scan (filters and projections) is probed: counting the splits
+    of a plan that already shuffles would make adaptive execution run it, and
+    such a plan is spread by its own shuffle anyway.
     """
+    physical = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in physical or "AdaptiveSparkPlan" in physical:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 
 
-def unique_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``keys`` value once, for inputs whose rows under one key are exact copies.
+def unique_rows(df: DataFrame) -> DataFrame:
+    """One row per key, for inputs whose rows under one key are exact copies.
 
     A hash ``distinct`` over the (already narrowed) columns: copies combine
     map-side, so a heavily repeated key costs one row per task, and no column
     has to be sorted.
     """
-    return spread_thin_input(df, keys).distinct()
+    return df.distinct()

@@ -7,8 +7,9 @@ back to the bank's own (lower-cased) category.
 
 The rule table is configuration, not data: it is read once, bounded in size,
 and compiled into literals, so Catalyst folds it into a single whole-stage
-code-generated projection (``InSet`` for equality lists, ``ILike`` for
-patterns) with no join and no shuffle.
+code-generated projection with no join and no shuffle. Each text field that a
+pattern rule reads is lower-cased once; the patterns, lower-cased the same way,
+become ``StartsWith``/``Contains``/``EqualTo`` tests on it.
 """
 
 from __future__ import annotations
@@ -49,18 +50,26 @@ class Rule:
         if self.field == "amount":
             _number(self.pattern, self.priority)
 
-    def condition(self) -> Column:
-        """Boolean column that is true when this rule matches; NULL when the field is NULL."""
+    def condition(self, lowered: dict[str, Column] | None = None) -> Column:
+        """Boolean column that is true when this rule matches; NULL when the field is NULL.
+
+        ``lowered`` may map a text field to its lower-cased value computed once
+        for all rules: ``x ILIKE p`` is ``lower(x) LIKE lower(p)``.
+        """
         value = F.col(self.field)
         if self.field == "amount":
             number = F.lit(_number(self.pattern, self.priority))
             return value > number if self.match == "above" else value == number
         if self.match == "equals":
             return value == F.lit(self.pattern)
-        # ILIKE treats backslash as its escape character; double it so that a
+        # LIKE treats backslash as its escape character; double it so that a
         # backslash in a pattern stays a literal character like everything
         # except '%' and '_'.
-        return value.ilike(self.pattern.replace("\\", "\\\\"))
+        pattern = self.pattern.replace("\\", "\\\\")
+        if lowered and self.field in lowered:
+            # Folded like ILIKE folds it, then simplified to StartsWith/Contains/EqualTo.
+            return F.like(lowered[self.field], F.lower(F.lit(pattern)))
+        return value.ilike(pattern)
 
 
 def _number(text: str, priority: int) -> Decimal:
@@ -106,13 +115,16 @@ class RuleSet:
     def fields(self) -> set[str]:
         return {r.field for r in self.rules}
 
-    def first_match(self) -> Column:
+    def lowered_fields(self) -> list[str]:
+        """Text fields that some pattern rule matches ignoring case."""
+        return sorted({r.field for r in self.rules if r.match == "ilike"})
+
+    def first_match(self, lowered: dict[str, Column] | None = None) -> Column:
         """1-based position of the first matching rule; NULL when none matches."""
         chain: Column | None = None
         for position, rule in enumerate(self.rules, start=1):
-            chain = F.when(rule.condition(), F.lit(position)) if chain is None else chain.when(
-                rule.condition(), F.lit(position)
-            )
+            cond = rule.condition(lowered)
+            chain = F.when(cond, F.lit(position)) if chain is None else chain.when(cond, F.lit(position))
         return chain if chain is not None else F.lit(None).cast("int")
 
     def apply(
@@ -124,7 +136,10 @@ class RuleSet:
     ) -> DataFrame:
         """Add the winning rule's category (or the fallback) and its priority."""
         hit = "__rule_hit"
-        out = df.withColumn(hit, self.first_match())
+        # Lower-case each matched text field once instead of once per rule.
+        lowered = {f: F.col(f"__lower_{f}") for f in self.lowered_fields()}
+        out = df.select("*", *[F.lower(F.col(f)).alias(f"__lower_{f}") for f in lowered])
+        out = out.withColumn(hit, self.first_match(lowered)).drop(*[f"__lower_{f}" for f in lowered])
         categories = F.array(*[F.lit(r.category) for r in self.rules]) if self.rules else None
         priorities = F.array(*[F.lit(r.priority).cast("long") for r in self.rules]) if self.rules else None
         fallback_col = (

@@ -14,13 +14,16 @@ from pyspark.sql import types as T
 
 from kassa import schemas
 from kassa.functions.amounts import normalize_amount
-from kassa.operators.layout import unique_rows
+from kassa.operators.layout import spread_thin_input, unique_rows
 from kassa.sources.files import number_rows
 
 # Written for NULL by no exporter: with it as the CSV null marker an unquoted
 # empty field reads as NULL and a quoted empty field ("") as the empty string.
 NULL_MARKER = "\u0000"
 
+# A line of an export file.
+LINE_KEY = ["file_name", "line_no"]
+
 # Account id = the directory that holds the export file.
 ACCOUNT_IN_PATH = r"([^/]+)/[^/]+$"
 
@@ -75,7 +78,7 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     Copies are identical line for line, so a hash ``distinct`` keeps exactly one
     row per line; copies combine inside each map task before the shuffle.
     """
-    return unique_rows(lines, ["file_name", "line_no"])
+    return unique_rows(lines)
 
 
 def with_normalized_amount(lines: DataFrame, thousands: str = ".", decimal: str = ",") -> DataFrame:
@@ -90,6 +93,7 @@ def load_categorised(lines: DataFrame, delivered: DataFrame | None = None) -> Da
     each (file_name, line_no) once, all thirteen columns as text, plus
     ``normalized_amount``.
     """
+    lines = spread_thin_input(lines, LINE_KEY)
     if delivered is not None:
         lines = lines.join(delivered, "file_name", "left_semi")
     raw = with_normalized_amount(unique_lines(lines))
