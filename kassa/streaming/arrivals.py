@@ -24,8 +24,10 @@ nor repeats a file.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,6 +117,20 @@ def new_lines(
     return rows
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows while a handler reads them several times.
+
+    The rows are bounded by the batch; a lost block is recomputed from the
+    batch's own files, which the stream's checkpoint pins.
+    """
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
     """Overwrite this batch's folder of ``table``; replays rewrite the same folder."""
     path = posixpath.join(table, f"{BATCH}={batch_id}")

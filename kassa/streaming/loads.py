@@ -134,32 +134,37 @@ def spend_totals(
     deltas = posixpath.join(where.state, "deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _fresh_bookings(batch, batch_id, where, deliveries, rules, groups)
-        expenses = rows.where(F.col("transaction_type") == F.lit(EXPENSE))
-        sums = (
-            expenses.withColumn("year_month", year_month("booking_date"))
-            .groupBy(*SPEND_KEYS)
-            .agg(F.sum("amount").alias("delta"))
-        )
-        A.write_batch(sums, deltas, batch_id)
-        A.write_batch(rows.select("file_name").distinct(), where.log, batch_id)
-        all_deltas = spark.read.parquet(deltas)
-        touched = spark.read.parquet(posixpath.join(deltas, f"{A.BATCH}={batch_id}")).select("year_month").distinct()
-        totals = (
-            all_deltas.join(touched, "year_month", "left_semi")
-            .groupBy(*SPEND_KEYS)
-            .agg(F.abs(F.sum("delta")).cast(schemas.AMOUNT_SUM).alias("total"))
-        )
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year_month")
-            .parquet(where.table)
-        )
+        with A.kept(_fresh_bookings(batch, batch_id, where, deliveries, rules, groups)) as rows:
+            _add_spend(spark, rows, deltas, where, batch_id)
 
     return A.run(A.export_file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
+def _add_spend(spark: SparkSession, rows: DataFrame, deltas: str, where: StreamLocations, batch_id: int) -> None:
+    """Write one batch's signed spending per key, then re-sum the months it touched."""
+    expenses = rows.where(F.col("transaction_type") == F.lit(EXPENSE))
+    sums = (
+        expenses.withColumn("year_month", year_month("booking_date"))
+        .groupBy(*SPEND_KEYS)
+        .agg(F.sum("amount").alias("delta"))
+    )
+    A.write_batch(sums, deltas, batch_id)
+    A.write_batch(rows.select("file_name").distinct(), where.log, batch_id)
+    all_deltas = spark.read.parquet(deltas)
+    touched = spark.read.parquet(posixpath.join(deltas, f"{A.BATCH}={batch_id}")).select("year_month").distinct()
+    totals = (
+        all_deltas.join(touched, "year_month", "left_semi")
+        .groupBy(*SPEND_KEYS)
+        .agg(F.abs(F.sum("delta")).cast(schemas.AMOUNT_SUM).alias("total"))
+    )
+    (
+        totals.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year_month")
+        .parquet(where.table)
+    )
+
+
 SPEND_TOTALS = "account_id bigint, parent_category string, total decimal(28,3), year_month string"
 
 
@@ -168,15 +173,7 @@ def read_spend_totals(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SPEND_TOTALS).parquet(table).select(*SPEND_KEYS, "total")
 
 
-def latest_version(spark: SparkSession, table: str, below: int) -> DataFrame | None:
-    """The newest complete version of a versioned table written before batch ``below``."""
-    stored = A.read_if_present(spark, table)
-    if stored is None:
-        return None
-    newest = stored.where(F.col(A.BATCH) < below).agg(F.max(A.BATCH)).first()[0]
-    if newest is None:
-        return None
-    return stored.where(F.col(A.BATCH) == newest).drop(A.BATCH)
+MONTH = "booking_month"
 
 
 def merge_ledger(
@@ -186,32 +183,80 @@ def merge_ledger(
     """Upsert each batch's delivered lines into the stored ledger and renumber the ids.
 
     Lines already present (same file_name and line_no) are replaced, new ones
-    inserted; a repeated delivery therefore changes nothing. Every batch writes
-    a new version ``<table>/batch_id=<n>`` keyed by file and line, so readers
-    and a replay after a stop always see a complete ledger.
+    inserted; a repeated delivery therefore changes nothing. Ids follow booking
+    date first, so a batch can only move ids from the earliest booking month it
+    touches (a new line's month, or the month of a line it replaces). The table
+    is partitioned by booking month: rows before that month keep their ids and
+    files, and only the months from it on are renumbered (offset by the rows
+    before) and replaced. Re-running a batch after a stop gives the same table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = _fresh_bookings(batch, batch_id, where, deliveries, rules, groups, dedupe_files=False)
-        incoming = incoming.select(*ID_TIE_BREAK, *_KEPT)
-        current = latest_version(spark, where.table, batch_id)
-        merged = incoming
-        if current is not None:
-            kept = current.select(*ID_TIE_BREAK, *_KEPT).join(incoming.select(*ID_TIE_BREAK), ID_TIE_BREAK, "left_anti")
-            merged = kept.unionByName(incoming)
-        A.write_batch(dense_ids(merged, ID_ORDER, ID_TIE_BREAK, "id"), where.table, batch_id)
+        incoming = incoming.select(*ID_TIE_BREAK, *_KEPT).withColumn(MONTH, year_month("booking_date"))
+        with A.kept(incoming) as incoming:
+            _merge(spark, incoming, where.table)
 
     return A.run(A.export_file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
-# Columns a merged ledger version keeps besides its keys: the ledger and the
+def _merge(spark: SparkSession, incoming: DataFrame, table: str) -> None:
+    """Upsert ``incoming`` (keyed rows with their month) into the month-partitioned ledger."""
+    stored = A.read_if_present(spark, table)
+    if stored is None:
+        _write_months(dense_ids(incoming, ID_ORDER, ID_TIE_BREAK, "id"), table)
+        return
+    stored = stored.select(*ID_TIE_BREAK, *_KEPT, MONTH)
+    keys = incoming.select(*ID_TIE_BREAK)
+    replaced = stored.select(*ID_TIE_BREAK, MONTH).join(keys, ID_TIE_BREAK, "left_semi")
+    touched = incoming.select(MONTH).unionByName(replaced.select(MONTH)).agg(
+        F.min(MONTH).alias("first"), F.count(F.lit(1)).alias("rows")
+    ).first()
+    if not touched["rows"]:
+        return
+    undated = F.col(MONTH).isNull()
+    # NULL dates sort last: when only undated lines are touched, every dated month keeps its ids.
+    if touched["first"] is None:
+        later, before = undated, F.col(MONTH).isNotNull()
+    else:
+        later, before = (F.col(MONTH) >= touched["first"]) | undated, F.col(MONTH) < touched["first"]
+    kept_before = stored.where(before).count()
+    tail = stored.where(later).join(keys, ID_TIE_BREAK, "left_anti").unionByName(incoming)
+    numbered = dense_ids(tail, ID_ORDER, ID_TIE_BREAK, "id").withColumn("id", F.col("id") + F.lit(kept_before))
+    present = numbered.select(F.col(MONTH).alias("__present")).distinct()
+    emptied = [
+        r[MONTH]
+        for r in stored.where(later).select(MONTH).distinct()
+        .join(present, F.col(MONTH).eqNullSafe(F.col("__present")), "left_anti")
+        .collect()
+    ]
+    _write_months(numbered, table)
+    for month in emptied:
+        _clear_month(spark, table, month, numbered.schema)
+
+
+def _write_months(numbered: DataFrame, table: str) -> None:
+    """Replace exactly the booking months present in ``numbered``."""
+    (
+        numbered.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(table)
+    )
+
+
+def _clear_month(spark: SparkSession, table: str, month: str | None, schema) -> None:
+    """Empty a month whose every line moved to another month."""
+    value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+    empty = spark.createDataFrame([], schema).drop(MONTH)
+    empty.write.mode("overwrite").parquet(posixpath.join(table, f"{MONTH}={value}"))
+
+
+# Columns a merged ledger keeps besides its keys: the ledger and the
 # lower-cased bank category that orders the ids.
 _KEPT = [c for c in schemas.LEDGER_COLUMNS if c != "id"] + ["raw_category"]
 
 
 def read_merged_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The newest ledger version, in ledger columns."""
-    version = latest_version(spark, table, 1 << 62)
-    if version is None:
-        raise FileNotFoundError(table)
-    return version.select(*schemas.LEDGER_COLUMNS)
+    """The merged ledger, in ledger columns."""
+    return spark.read.option("basePath", table).parquet(table).select(*schemas.LEDGER_COLUMNS)
