@@ -155,7 +155,7 @@ def transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = Inputs(spark, data_dir).staged()
-    numbered = dense_ids(staged, L.ID_ORDER, L.ID_TIE_BREAK, "id")
+    numbered = dense_ids(staged, L.ID_ORDER, L.ID_TIE_BREAK, "id", range_by=L.id_range_keys())
     return numbered.select("id", *L.ID_ORDER)
 
 

@@ -29,15 +29,24 @@ def dense_ids(
     tie_breakers: Sequence[str],
     id_col: str = "id",
     num_partitions: int | None = None,
+    range_by: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering all rows 1..N by ``order_by`` then ``tie_breakers``
-    (all ascending, NULLs last). ``tie_breakers`` must make the order unique."""
+    (all ascending, NULLs last). ``tie_breakers`` must make the order unique.
+
+    ``range_by`` sets the columns the range boundaries are sampled on (default:
+    the whole order). It must be a prefix of the order whose last column may be
+    replaced by a monotone function of it, such as a string prefix: then every
+    partition still holds one contiguous stretch of the order, while the sample
+    the driver collects stays small even when the order ends in free text.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [_sort_key(c) for c in list(order_by) + list(tie_breakers)]
+    bounds = [_sort_key(c) for c in range_by] if range_by else keys
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stamped = (
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(parts, *bounds)
         .sortWithinPartitions(*keys)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())

@@ -44,6 +44,13 @@ ID_ORDER = [
 # ... and the position in the export decides between otherwise equal bookings.
 ID_TIE_BREAK = ["file_name", "line_no"]
 
+
+def id_range_keys():
+    """Where the id ranges are cut: the leading order columns, the counterparty
+    cut to 64 characters (a monotone prefix, so ranges stay contiguous in the
+    full order), and never the free-text description."""
+    return [F.col("booking_date"), F.col("amount"), F.col("account_id"), F.substring("sender_or_recipient", 1, 64)]
+
 # Where the ledger is stored.
 LEDGER_NAMESPACE = "finance"
 LEDGER_TABLE = "transactions"
@@ -164,7 +171,7 @@ def ledger_columns(rows: DataFrame, with_keys: bool = False) -> DataFrame:
 
 def number_ledger(rows: DataFrame) -> DataFrame:
     """Dense ids 1..N in ledger order, independent of partitioning."""
-    return ledger_columns(dense_ids(rows, ID_ORDER, ID_TIE_BREAK, "id"))
+    return ledger_columns(dense_ids(rows, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()))
 
 
 def build_ledger(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFrame:

@@ -28,7 +28,16 @@ from kassa.functions.dates import year_month
 from kassa.operators.groups import BudgetGroups
 from kassa.operators.ids import dense_ids
 from kassa.operators.rules import RuleSet
-from kassa.plans.ledger import EXPENSE, ID_ORDER, ID_TIE_BREAK, LEDGER_INPUTS, classify, ledger_columns, main_account
+from kassa.plans.ledger import (
+    EXPENSE,
+    ID_ORDER,
+    ID_TIE_BREAK,
+    LEDGER_INPUTS,
+    classify,
+    id_range_keys,
+    ledger_columns,
+    main_account,
+)
 from kassa.sources.deliveries import COMDIRECT, TOMORROW
 from kassa.sources.exports import with_normalized_amount
 from kassa.sources.statements import parse_statement_lines
@@ -204,7 +213,7 @@ def _merge(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     """Upsert ``incoming`` (keyed rows with their month) into the month-partitioned ledger."""
     stored = A.read_if_present(spark, table)
     if stored is None:
-        _write_months(dense_ids(incoming, ID_ORDER, ID_TIE_BREAK, "id"), table)
+        _write_months(dense_ids(incoming, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()), table)
         return
     stored = stored.select(*ID_TIE_BREAK, *_KEPT, MONTH)
     keys = incoming.select(*ID_TIE_BREAK)
@@ -222,7 +231,7 @@ def _merge(spark: SparkSession, incoming: DataFrame, table: str) -> None:
         later, before = (F.col(MONTH) >= touched["first"]) | undated, F.col(MONTH) < touched["first"]
     kept_before = stored.where(before).count()
     tail = stored.where(later).join(keys, ID_TIE_BREAK, "left_anti").unionByName(incoming)
-    numbered = dense_ids(tail, ID_ORDER, ID_TIE_BREAK, "id").withColumn("id", F.col("id") + F.lit(kept_before))
+    numbered = dense_ids(tail, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()).withColumn("id", F.col("id") + F.lit(kept_before))
     present = numbered.select(F.col(MONTH).alias("__present")).distinct()
     emptied = [
         r[MONTH]

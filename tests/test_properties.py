@@ -13,10 +13,11 @@ from kassa.plans import reports
 from kassa.plans.periods import with_period
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_dense_ids_equal_a_global_row_number(spark, sf_small, parts):
+@pytest.mark.parametrize("parts, bounded", [(1, False), (3, True), (8, False), (8, True), (13, True)])
+def test_dense_ids_equal_a_global_row_number(spark, sf_small, parts, bounded):
     rows = jobs.Inputs(spark, sf_small).ledger_rows().repartition(parts)
-    numbered = dense_ids(rows, L.ID_ORDER, L.ID_TIE_BREAK, "id", num_partitions=parts)
+    range_by = L.id_range_keys() if bounded else None
+    numbered = dense_ids(rows, L.ID_ORDER, L.ID_TIE_BREAK, "id", num_partitions=parts, range_by=range_by)
     order = [F.col(c).asc_nulls_last() for c in L.ID_ORDER + L.ID_TIE_BREAK]
     numbered_globally = rows.withColumn("expected", F.row_number().over(Window.orderBy(*order)))
     joined = numbered.join(numbered_globally.select("file_name", "line_no", "expected"), ["file_name", "line_no"])
