@@ -10,12 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kassa import schemas
 from kassa.functions.amounts import normalize_amount
 from kassa.operators.layout import spread_thin_input, unique_rows
-from kassa.sources.files import number_rows
+from kassa.sources.files import numbered_lines
 
 # Written for NULL by no exporter: with it as the CSV null marker an unquoted
 # empty field reads as NULL and a quoted empty field ("") as the empty string.
@@ -29,18 +28,27 @@ ACCOUNT_IN_PATH = r"([^/]+)/[^/]+$"
 
 
 def csv_options(sep: str = ",") -> dict[str, str]:
-    """Reader options of an export dialect: quoted fields, doubled quotes inside."""
-    return {
-        "header": "true",
-        "sep": sep,
-        "quote": '"',
-        "escape": '"',
-        "nullValue": NULL_MARKER,
-        "mode": "PERMISSIVE",
-        "multiLine": "false",
-        "encoding": "UTF-8",
-        "recursiveFileLookup": "true",
-    }
+    """Parser options of an export dialect: quoted fields, doubled quotes inside."""
+    return {"sep": sep, "quote": '"', "escape": '"', "nullValue": NULL_MARKER, "mode": "PERMISSIVE"}
+
+
+def parse_export_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Export rows from numbered file lines (file_name, line_no, line).
+
+    Line 1 is the header and blank lines hold no booking; every other line
+    becomes one row of ten text fields, never re-typed. The account id is the
+    folder that holds the file.
+    """
+    schema = ", ".join(f"`{n}` string" for n in schemas.EXPORT_FIELDS)
+    fields = F.from_csv(F.col("line"), schema, csv_options(sep))
+    account = F.regexp_extract(F.col("file_name"), ACCOUNT_IN_PATH, 1)
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    return data.select(
+        "file_name",
+        "line_no",
+        F.when(account != "", account).cast("long").alias("account_id"),
+        *[fields.getField(n).alias(n) for n in schemas.EXPORT_FIELDS],
+    )
 
 
 def read_categorised_csv(
@@ -54,22 +62,11 @@ def read_categorised_csv(
 
     Every field stays text exactly as written: the schema is declared, never
     inferred, so ``1.200`` stays ``1.200``. A quoted field holding the delimiter
-    or doubled quotes stays one field. One row per data line read, so a file
+    or doubled quotes stays one field; an unquoted empty field is NULL and a
+    quoted one (``""``) the empty string. One row per data line read, so a file
     present twice under ``paths`` yields its lines twice.
     """
-    text_fields = T.StructType([T.StructField(n, T.StringType()) for n in schemas.EXPORT_FIELDS])
-    options = {**csv_options(sep), "encoding": encoding}
-    rows = spark.read.schema(text_fields).options(**options).csv(
-        paths if isinstance(paths, str) else list(paths)
-    )
-    numbered = number_rows(rows, root, 2, [F.col(n) for n in schemas.EXPORT_FIELDS])
-    account = F.regexp_extract(F.col("file_name"), ACCOUNT_IN_PATH, 1)
-    return numbered.select(
-        "file_name",
-        "line_no",
-        F.when(account != "", account).cast("long").alias("account_id"),
-        *schemas.EXPORT_FIELDS,
-    )
+    return parse_export_lines(numbered_lines(spark, paths, root, encoding), sep)
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:

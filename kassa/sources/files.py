@@ -1,18 +1,18 @@
-"""Text and CSV files as numbered lines, however Spark splits them.
+"""Text files as numbered lines.
 
-Spark reads a large file as several blocks in different tasks, and a line
-number is a property of the whole file. Each row is stamped with its file,
-its block's start offset and ``monotonically_increasing_id()`` (increasing
-within a task); one small row per block then gives the number of rows in all
-earlier blocks of the same file. Line numbers therefore do not depend on
-``spark.sql.files.maxPartitionBytes`` or on how files are packed into tasks.
+Each file is read whole (one row per file) and split into its lines with
+``posexplode``, so a line's number comes from its position in its own file:
+no task needs to know about another, and nothing is shuffled. Export files
+cover one account and one month, so a file always fits in one task; files
+are packed into tasks by Spark as usual, and any number of them is read in
+parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,32 +30,30 @@ def relative_name(path: Column, root: str) -> Column:
     return F.when(local.startswith(bare + "/"), F.substring(local, len(bare) + 2, 1 << 30)).otherwise(local)
 
 
-def number_rows(file_rows: DataFrame, root: str, first_line: int, columns: Sequence[Column]) -> DataFrame:
-    """Number the rows of a file-source DataFrame per file.
+def split_lines(text: Column) -> Column:
+    """The lines of a whole file: split at LF or CRLF; a final line end adds no empty line."""
+    parts = F.split(text, r"\r?\n")
+    ends_with_break = text.endswith("\n")
+    return (
+        F.when(text == "", F.array().cast("array<string>"))
+        .when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1))
+        .otherwise(parts)
+    )
+
 
-    ``first_line`` is the line number of each file's first row (2 when a header
-    line was consumed by the reader). Returns (file_name, line_no, *columns).
+def lines_of_files(whole_files: DataFrame, root: str, encoding: str = "UTF-8") -> DataFrame:
+    """(file_name, line_no, line) from a whole-text file DataFrame (``value`` plus ``_metadata``).
+
+    Files in a single-byte legacy encoding are decoded from their bytes
+    (``encoding='ISO-8859-1'`` keeps umlauts intact).
     """
-    stamped = file_rows.select(
-        F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__pos"),
-        *columns,
-    )
-    names = [c for c in stamped.columns if not c.startswith("__")]
-    blocks = stamped.groupBy("__path", "__block").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")
-    )
-    # One row per block; the window orders only the blocks of one file.
-    earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "__path", "__block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset")
-    )
-    return stamped.join(offsets, ["__path", "__block"]).select(
-        relative_name(F.col("__path"), root).alias("file_name"),
-        (F.col("__offset") + F.col("__pos") - F.col("__first") + first_line).cast("int").alias("line_no"),
-        *names,
+    value = F.col("value")
+    text = value if encoding.upper() in ("UTF-8", "UTF8") else F.decode(value.cast("binary"), encoding)
+    exploded = whole_files.select(
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.posexplode(split_lines(text)).alias("__pos", "line"),
     )
+    return exploded.select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def numbered_lines(
@@ -66,13 +64,11 @@ def numbered_lines(
 ) -> DataFrame:
     """Every line of the text files under ``paths`` as (file_name, line_no, line).
 
-    ``file_name`` is relative to ``root``; ``line_no`` counts from 1 in each
-    file. Files in a single-byte legacy encoding are decoded from their bytes
-    (``encoding='ISO-8859-1'`` keeps umlauts intact).
+    ``file_name`` is relative to ``root``; ``line_no`` counts from 1 in each file.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(
-        paths if isinstance(paths, str) else list(paths)
+    whole = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+        .select("value", "_metadata")
     )
-    value = raw["value"]
-    line = value if encoding.upper() in ("UTF-8", "UTF8") else F.decode(value.cast("binary"), encoding)
-    return number_rows(raw, root, 1, [line.alias("line")])
+    return lines_of_files(whole, root, encoding)

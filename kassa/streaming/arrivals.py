@@ -8,7 +8,7 @@ unfinished batch with exactly the same files.
 
 Each micro-batch (``foreachBatch``) then:
 
-1. numbers the lines of its files (``files.number_rows``),
+1. splits its files into numbered lines (``files.lines_of_files``),
 2. keeps only deliveries of the expected source,
 3. keeps each (file_name, line_no) once within the batch,
 4. drops files an earlier batch already loaded, using the arrival log (one
@@ -24,61 +24,40 @@ nor repeats a file.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from kassa import schemas
-from kassa.sources.exports import csv_options
-from kassa.sources.files import number_rows
+from kassa.sources.files import lines_of_files
 
 BATCH = "batch_id"
 
 
-def export_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming rows of categorised CSV exports arriving under ``inbox``, with file metadata."""
-    text_fields = T.StructType([T.StructField(n, T.StringType()) for n in schemas.EXPORT_FIELDS])
-    reader = spark.readStream.schema(text_fields).options(**csv_options())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(inbox).select("*", "_metadata")
-
-
-def text_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of text files arriving under ``inbox``, with file metadata."""
+def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming whole files arriving under ``inbox``: one row per file, with its metadata."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(inbox).select("*", "_metadata")
+    return reader.text(inbox, wholetext=True).select("value", "_metadata")
 
 
-def arrival_rows(batch: DataFrame, inbox: str, first_line: int, columns: Sequence[Column]) -> DataFrame:
-    """Number a micro-batch's rows per file and split the path into delivery and file name."""
-    numbered = number_rows(batch, inbox, first_line, columns)
-    rel = F.col("file_name")
-    return numbered.select(
-        F.substring_index(rel, "/", 1).cast("long").alias("delivery_id"),
+def arrival_lines(batch: DataFrame, inbox: str) -> DataFrame:
+    """A micro-batch's files as numbered lines, with the delivery taken from the path."""
+    lines = lines_of_files(batch, inbox)
+    return lines.select(
+        F.substring_index(F.col("file_name"), "/", 1).cast("long").alias("delivery_id"),
         F.expr("substring(file_name, instr(file_name, '/') + 1)").alias("file_name"),
-        *[c for c in numbered.columns if c != "file_name"],
+        "line_no",
+        "line",
     )
 
 
-def export_columns() -> list[Column]:
-    return [F.col(n) for n in schemas.EXPORT_FIELDS]
-
-
-def account_from_path(file_name: str = "file_name") -> Column:
-    """The account id is the folder holding the export file."""
-    account = F.regexp_extract(F.col(file_name), r"([^/]+)/[^/]+$", 1)
-    return F.when(account != "", account).cast("long")
-
-
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -39,7 +39,7 @@ from kassa.plans.ledger import (
     main_account,
 )
 from kassa.sources.deliveries import COMDIRECT, TOMORROW
-from kassa.sources.exports import with_normalized_amount
+from kassa.sources.exports import parse_export_lines, with_normalized_amount
 from kassa.sources.statements import parse_statement_lines
 from kassa.streaming import arrivals as A
 
@@ -63,9 +63,8 @@ class StreamLocations:
         return posixpath.join(self.state, "checkpoint")
 
 
-def _export_rows(batch: DataFrame, inbox: str) -> DataFrame:
-    rows = A.arrival_rows(batch, inbox, 2, A.export_columns())
-    return rows.withColumn("account_id", A.account_from_path())
+def _export_lines(batch: DataFrame, inbox: str) -> DataFrame:
+    return A.arrival_lines(batch, inbox)
 
 
 def load_exports(
@@ -76,11 +75,11 @@ def load_exports(
     columns = [f.name for f in schemas.RAW_TOMORROW.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = A.new_lines(_export_rows(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id)
-        written = A.write_batch(with_normalized_amount(fresh).select(*columns), where.table, batch_id)
+        fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id)
+        written = A.write_batch(with_normalized_amount(parse_export_lines(fresh)).select(*columns), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
-    stream = A.export_file_stream(spark, where.inbox, max_files_per_trigger)
+    stream = A.file_stream(spark, where.inbox, max_files_per_trigger)
     return A.run(stream, handle, where.checkpoint, available_now, processing_time)
 
 
@@ -92,19 +91,18 @@ def load_statements(
     skipped once per file, each data line parsed once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = A.arrival_rows(batch, where.inbox, 1, [F.col("value").alias("line")])
-        fresh = A.new_lines(rows, deliveries(), COMDIRECT, where.log, batch_id)
+        fresh = A.new_lines(A.arrival_lines(batch, where.inbox), deliveries(), COMDIRECT, where.log, batch_id)
         written = A.write_batch(parse_statement_lines(fresh), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
-    stream = A.text_file_stream(spark, where.inbox, max_files_per_trigger)
+    stream = A.file_stream(spark, where.inbox, max_files_per_trigger)
     return A.run(stream, handle, where.checkpoint, available_now, processing_time)
 
 
 def _fresh_bookings(batch: DataFrame, batch_id: int, where: StreamLocations, deliveries: Tables,
                     rules: Tables, groups: Tables, dedupe_files: bool = True) -> DataFrame:
-    fresh = A.new_lines(_export_rows(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id, dedupe_files)
-    lines = main_account(fresh).select(*LEDGER_INPUTS)
+    fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id, dedupe_files)
+    lines = main_account(parse_export_lines(fresh)).select(*LEDGER_INPUTS)
     return classify(lines, RuleSet.from_dataframe(rules()), BudgetGroups.from_dataframe(groups()))
 
 
@@ -123,7 +121,7 @@ def stream_ledger(
         written = A.write_batch(ledger_columns(rows, with_keys=True), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
-    return A.run(A.export_file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
+    return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
 SPEND_KEYS = ["account_id", "year_month", "parent_category"]
@@ -146,7 +144,7 @@ def spend_totals(
         with A.kept(_fresh_bookings(batch, batch_id, where, deliveries, rules, groups)) as rows:
             _add_spend(spark, rows, deltas, where, batch_id)
 
-    return A.run(A.export_file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
+    return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
 def _add_spend(spark: SparkSession, rows: DataFrame, deltas: str, where: StreamLocations, batch_id: int) -> None:
@@ -206,7 +204,7 @@ def merge_ledger(
         with A.kept(incoming) as incoming:
             _merge(spark, incoming, where.table)
 
-    return A.run(A.export_file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
+    return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
 def _merge(spark: SparkSession, incoming: DataFrame, table: str) -> None:
