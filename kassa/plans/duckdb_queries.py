@@ -291,3 +291,368 @@ BY_QUERY.update(
         "top_counterparties_by_account_year": TOP_COUNTERPARTIES_BY_ACCOUNT_YEAR_SQL,
     }
 )
+
+
+# ---------------------------------------------------------------- more statements, by area
+
+_EXPENSE_MONTH = """, g AS (
+  SELECT monthname(booking_date) AS month, parent_category, abs(sum(amount)) AS total
+  FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2)"""
+
+_POSITION = """CAST(CASE parent_category WHEN 'needs' THEN 1 WHEN 'wants' THEN 2 WHEN 'savings' THEN 3 ELSE 4 END
+  AS INTEGER)"""
+
+SPEND_BY_GROUP_SQL = (
+    _WITH + _EXPENSE_MONTH + "\nSELECT month, parent_category, CAST(total AS DECIMAL(28,3)) AS total FROM g"
+)
+
+ATTACH_MONTH_TOTAL_SQL = (
+    _WITH
+    + _EXPENSE_MONTH
+    + """, m AS (SELECT monthname(booking_date) AS month, abs(sum(amount)) AS month_total
+           FROM ledger WHERE transaction_type = 'expense' GROUP BY 1)
+SELECT g.month, g.parent_category, CAST(g.total AS DECIMAL(28,3)) AS total,
+       CAST(m.month_total AS DECIMAL(28,3)) AS month_total
+FROM g JOIN m ON m.month = g.month"""
+)
+
+GROUP_PRIORITY_ORDER_SQL = _WITH + _EXPENSE_MONTH + f"\nSELECT month, parent_category, {_POSITION} AS position FROM g"
+
+SPEND_SHARE_SERIES_SQL = (
+    _WITH
+    + _EXPENSE_MONTH
+    + """
+SELECT month, parent_category,
+       CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY month) AS DOUBLE) * 100 AS relative_amount
+FROM g"""
+)
+
+# Euro text: round half to even to cents, then '.' for thousands and ',' for decimals.
+_EURO = "translate(format('{:,.2f}', round_even(total, 2)), ',.', '.,') || ' €'"
+
+SPEND_REPORT_SQL = (
+    _WITH
+    + _EXPENSE_MONTH
+    + f""", s AS (
+  SELECT month, parent_category, total,
+         CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY month) AS DOUBLE) * 100 AS relative_amount
+  FROM g)
+SELECT month, parent_category, {_EURO} AS total, CAST(CAST(ceil(relative_amount) AS BIGINT) AS VARCHAR) || '%' AS relative
+FROM s"""
+)
+
+MONTH_SPEND_PANEL_SQL = (
+    _WITH
+    + _EXPENSE_MONTH
+    + f""", s AS (
+  SELECT month, parent_category, total,
+         CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY month) AS DOUBLE) * 100 AS relative_amount
+  FROM g)
+SELECT month, {_POSITION} AS position, parent_category, CAST(total AS DECIMAL(28,3)) AS total,
+       {_EURO} AS total_text, relative_amount,
+       CAST(CAST(ceil(relative_amount) AS BIGINT) AS VARCHAR) || '%' AS relative
+FROM s"""
+)
+
+JANUARY_SPEND_SPLIT_SQL = (
+    _WITH
+    + _EXPENSE_MONTH
+    + f"""
+SELECT parent_category, {_POSITION} AS position, CAST(total AS DECIMAL(28,3)) AS total,
+       CAST(total AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) * 100 AS relative_amount
+FROM g WHERE month = 'January'"""
+)
+
+SPEND_SHARE_BY_YEAR_MONTH_SQL = (
+    _WITH
+    + """, g AS (
+  SELECT strftime(booking_date, '%Y-%m') AS year_month, parent_category, abs(sum(amount)) AS total
+  FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2)
+SELECT year_month, parent_category, CAST(total AS DECIMAL(28,3)) AS total,
+       CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY year_month) AS DOUBLE) * 100 AS relative_amount
+FROM g"""
+)
+
+NEEDS_BY_MONTH_SQL = (
+    _WITH
+    + """SELECT monthname(booking_date) AS month, CAST(sum(amount) AS DECIMAL(28,3)) AS total
+FROM ledger WHERE parent_category = 'needs' GROUP BY 1"""
+)
+
+NEEDS_MONTH_TOTAL_SQL = (
+    _WITH
+    + _MONTHS
+    + """, n AS (SELECT monthname(booking_date) AS month, sum(amount) AS total FROM ledger
+           WHERE parent_category = 'needs' GROUP BY 1)
+SELECT m.month, CAST(abs(coalesce(n.total, 0)) AS DECIMAL(28,3)) AS total
+FROM months m LEFT JOIN n ON n.month = m.month"""
+)
+
+NEEDS_BY_ACCOUNT_MONTH_SQL = (
+    _WITH
+    + """SELECT account_id, strftime(booking_date, '%Y-%m') AS year_month, CAST(sum(amount) AS DECIMAL(28,3)) AS total
+FROM ledger WHERE parent_category = 'needs' GROUP BY 1, 2"""
+)
+
+# The budget figures of every month name, as a CTE named ``budget``.
+_BUDGET = MONTHLY_BUDGET_SQL.replace("\nSELECT month, total_income, total_expense,", ", budget AS (\nSELECT month, total_income, total_expense,", 1) + ")\n"
+
+INCOME_AND_EXPENSE_SQL = _BUDGET + "SELECT month, total_income, total_expense FROM budget"
+BUDGET_LIMITS_SQL = _BUDGET + "SELECT month, limit_need, limit_want, limit_savings FROM budget"
+LIMIT_VS_ACTUAL_SQL = _BUDGET + "SELECT month, limit_need, needs FROM budget"
+NEEDS_SURPLUS_SQL = _BUDGET + "SELECT month, headroom, surplus FROM budget"
+
+_ALLOCATION = BUDGET_ALLOCATION_SQL.split("\nSELECT month, parent_category, total,\n")[0]
+
+APPEND_SURPLUS_SQL = _ALLOCATION + "\nSELECT month, parent_category, total FROM appended"
+REALLOCATE_SURPLUS_SQL = _ALLOCATION + "\nSELECT month, parent_category, total FROM realloc"
+ALLOCATION_SHARE_SQL = BUDGET_ALLOCATION_SQL
+GROUP_NAME_ORDER_SQL = (
+    _ALLOCATION
+    + """
+SELECT month, parent_category,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY parent_category) AS INTEGER) AS position
+FROM realloc"""
+)
+
+_ACCOUNT_BUDGET = """, per AS (
+  SELECT account_id, strftime(booking_date, '%Y-%m') AS year_month,
+         CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'income'), 0) AS DECIMAL(28,3)) AS total_income,
+         CAST(abs(coalesce(sum(amount) FILTER (WHERE transaction_type = 'expense'), 0)) AS DECIMAL(28,3)) AS total_expense,
+         CAST(abs(coalesce(sum(amount) FILTER (WHERE transaction_type = 'expense' AND parent_category = 'needs'), 0))
+              AS DECIMAL(28,3)) AS needs
+  FROM ledger GROUP BY 1, 2),
+budget AS (
+  SELECT account_id, year_month, total_income, total_expense,
+         0.5 * CAST(total_income AS DOUBLE) AS limit_need,
+         0.3 * CAST(total_income AS DOUBLE) AS limit_want,
+         0.2 * CAST(total_income AS DOUBLE) AS limit_savings,
+         needs,
+         0.5 * CAST(total_income AS DOUBLE) - CAST(needs AS DOUBLE) AS headroom,
+         abs(0.5 * CAST(total_income AS DOUBLE) - CAST(needs AS DOUBLE)) AS surplus
+  FROM per)"""
+
+MONTHLY_BUDGET_BY_ACCOUNT_SQL = _WITH + _ACCOUNT_BUDGET + "\nSELECT * FROM budget"
+
+OVERSPENT_NEEDS_MONTHS_SQL = (
+    _WITH + _ACCOUNT_BUDGET + "\nSELECT account_id, year_month, total_income, needs, headroom FROM budget WHERE headroom < 0"
+)
+
+BUDGET_ALLOCATION_BY_ACCOUNT_MONTH_SQL = (
+    _WITH
+    + _ACCOUNT_BUDGET
+    + """, spend AS (
+  SELECT account_id, strftime(booking_date, '%Y-%m') AS year_month, parent_category,
+         CAST(abs(sum(amount)) AS DOUBLE) AS total
+  FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2, 3),
+appended AS (
+  SELECT account_id, year_month, parent_category, total FROM spend
+  UNION ALL SELECT account_id, year_month, 'savings', surplus FROM budget),
+realloc AS (SELECT account_id, year_month, parent_category, sum(total) AS total FROM appended GROUP BY 1, 2, 3)
+SELECT account_id, year_month, parent_category, total,
+       CASE WHEN sum(total) OVER (PARTITION BY account_id, year_month) = 0 THEN NULL
+            ELSE total / sum(total) OVER (PARTITION BY account_id, year_month) END AS relative
+FROM realloc"""
+)
+
+CATEGORY_TOTALS_BY_ACCOUNT_YEAR_SQL = (
+    _WITH
+    + """SELECT account_id, CAST(year(booking_date) AS INTEGER) AS year, category, parent_category,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(amount) AS DECIMAL(28,3)) AS total,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS mean
+FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2, 3, 4"""
+)
+
+DISTINCT_CATEGORIES_SQL = _WITH + "SELECT DISTINCT category FROM ledger"
+DISTINCT_GROUPS_SQL = _WITH + "SELECT DISTINCT parent_category FROM ledger"
+GROUP_OPTIONS_SQL = _WITH + "SELECT parent_category FROM ledger UNION SELECT ''"
+
+MONTH_TRANSACTIONS_SQL = _WITH + "SELECT * FROM ledger WHERE monthname(booking_date) = 'January'"
+MONTH_EXPENSES_SQL = (
+    _WITH + "SELECT * FROM ledger WHERE monthname(booking_date) = 'January' AND transaction_type = 'expense'"
+)
+MONTH_NEEDS_SQL = (
+    _WITH
+    + """SELECT booking_date, category, amount, description, transaction_type, parent_category
+FROM ledger WHERE parent_category = 'needs' AND monthname(booking_date) = 'January'"""
+)
+EXPENSES_BY_CATEGORY_SQL = _WITH + "SELECT * FROM ledger WHERE category = 'rent' AND transaction_type = 'expense'"
+EXPENSES_BY_CATEGORY_GROUP_SQL = (
+    _WITH
+    + "SELECT * FROM ledger WHERE category = 'travel' AND parent_category = 'wants' AND transaction_type = 'expense'"
+)
+SELECTION_TOTAL_SQL = (
+    _WITH
+    + """SELECT 'rent' AS category, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,3)) AS total
+FROM ledger WHERE category = 'rent' AND transaction_type = 'expense'"""
+)
+SELECTION_MEAN_SQL = (
+    _WITH
+    + """SELECT 'rent' AS category, CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS mean
+FROM ledger WHERE category = 'rent' AND transaction_type = 'expense'"""
+)
+
+CHECK_UNIQUE_SQL = _WITH + "SELECT id, CAST(count(*) AS BIGINT) AS n FROM ledger WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+CHECK_NOT_NULL_SQL = (
+    _WITH
+    + """SELECT 'id' AS "check", * FROM ledger WHERE id IS NULL
+UNION ALL SELECT 'amount' AS "check", * FROM ledger WHERE amount IS NULL"""
+)
+VALIDATED_BUILD_SQL = (
+    _WITH
+    + """SELECT 'id_unique' AS "check", CAST(count(*) AS BIGINT) AS failures, count(*) = 0 AS passed
+FROM (SELECT id FROM ledger WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'id_not_null', CAST(count(*) AS BIGINT), count(*) = 0 FROM ledger WHERE id IS NULL
+UNION ALL SELECT 'amount_not_null', CAST(count(*) AS BIGINT), count(*) = 0 FROM ledger WHERE amount IS NULL
+UNION ALL SELECT 'category_accepted', CAST(count(DISTINCT category) AS BIGINT), count(DISTINCT category) = 0
+FROM ledger WHERE category IS NOT NULL AND category NOT IN (SELECT category FROM category_groups UNION SELECT 'income')"""
+)
+
+# Loaded lines of the categorised source: files delivered as exactly 'tomorrow', each line once.
+_LOADED = """WITH loaded AS (
+  SELECT DISTINCT b.* FROM bank_export b
+  WHERE b.file_name IN (SELECT file_name FROM export_deliveries WHERE source = 'tomorrow'))
+"""
+
+LOAD_CATEGORISED_EXPORT_SQL = _LOADED + "SELECT *, replace(replace(amount, '.', ''), ',', '.') AS normalized_amount FROM loaded"
+ACCOUNT_FILTER_SQL = (
+    _LOADED
+    + """SELECT *, replace(replace(amount, '.', ''), ',', '.') AS normalized_amount FROM loaded
+WHERE account_type = 'Personal Account'"""
+)
+TRANSACTION_TYPE_SQL = (
+    _WITH + "SELECT file_name, line_no, amount, CASE WHEN amount < 0 THEN 'expense' ELSE 'income' END AS transaction_type FROM staged"
+)
+TRANSACTION_IDS_SQL = (
+    _WITH
+    + """SELECT CAST(row_number() OVER (ORDER BY booking_date ASC NULLS LAST, amount ASC NULLS LAST,
+           account_id ASC NULLS LAST, sender_or_recipient ASC NULLS LAST, booking_type ASC NULLS LAST,
+           description ASC NULLS LAST, currency ASC NULLS LAST, raw_category ASC NULLS LAST,
+           file_name, line_no) AS BIGINT) AS id,
+       booking_date, amount, account_id, sender_or_recipient, booking_type, description, currency, raw_category
+FROM staged"""
+)
+
+
+def _family_sql(field: str, match: str, out: str, shown: str) -> str:
+    return (
+        _WITH
+        + f""", hit AS (
+  SELECT s.file_name, s.line_no, min(r.priority) AS priority
+  FROM staged s JOIN category_rules r ON r.field = '{field}' AND r.match = '{match}' AND {_MATCH}
+  GROUP BY 1, 2)
+SELECT s.file_name, s.line_no, s.{shown}, r.category AS {out}
+FROM staged s LEFT JOIN hit h ON h.file_name = s.file_name AND h.line_no = s.line_no
+LEFT JOIN category_rules r ON r.priority = h.priority"""
+    )
+
+
+RULE_CATEGORY_ALIAS_SQL = _family_sql("raw_category", "equals", "alias_category", "raw_category")
+RULE_COUNTERPARTY_EXACT_SQL = _family_sql("sender_or_recipient", "equals", "counterparty_category", "sender_or_recipient")
+RULE_COUNTERPARTY_PATTERN_SQL = _family_sql("sender_or_recipient", "ilike", "pattern_category", "sender_or_recipient")
+RULE_DESCRIPTION_PATTERN_SQL = _family_sql("description", "ilike", "description_category", "description")
+RULE_FALLBACK_SQL = (
+    _WITH
+    + """, hit AS (
+  SELECT s.file_name, s.line_no, min(r.priority) AS priority
+  FROM staged s JOIN category_rules r ON r.field = 'amount' AND r.match = 'above'
+       AND s.amount > CAST(r.pattern AS DECIMAL(18,3))
+  GROUP BY 1, 2)
+SELECT s.file_name, s.line_no, s.amount, s.raw_category, coalesce(r.category, s.raw_category) AS fallback_category
+FROM staged s LEFT JOIN hit h ON h.file_name = s.file_name AND h.line_no = s.line_no
+LEFT JOIN category_rules r ON r.priority = h.priority"""
+)
+BUDGET_GROUP_SQL = _WITH + "SELECT file_name, line_no, category, parent_category FROM rows"
+
+# Semicolon exports: every field is double-quoted; a doubled quote inside stands for one.
+_STATEMENT_FIELDS = """list_transform(regexp_extract_all(line, '"((?:[^"]|"")*)"', 1), lambda f: replace(f, '""', '"'))"""
+
+
+def _statement_sql(lines: str) -> str:
+    return f"""WITH parsed AS (SELECT file_name, line_no, {_STATEMENT_FIELDS} AS f FROM {lines} WHERE line_no > 5)
+SELECT file_name, line_no, f[1] AS buchungstag, f[2] AS wertstellung_valuta, f[3] AS vorgang,
+       f[4] AS buchungstext, f[5] AS umsatz_in_eur
+FROM parsed"""
+
+
+CSV_SCAN_PREAMBLE_SQL = _statement_sql("statement_lines")
+LOAD_PREAMBLE_EXPORT_SQL = _statement_sql(
+    "(SELECT DISTINCT * FROM statement_lines WHERE file_name IN "
+    "(SELECT file_name FROM export_deliveries WHERE source = 'comdirect'))"
+)
+RENAME_COLUMNS_SQL = (
+    "SELECT buchungstag AS booking_date, vorgang AS booking_type, buchungstext AS description, "
+    "umsatz_in_eur AS amount FROM (" + LOAD_PREAMBLE_EXPORT_SQL + ")"
+)
+
+BY_QUERY.update(
+    {
+        "spend_by_group": SPEND_BY_GROUP_SQL,
+        "attach_month_total": ATTACH_MONTH_TOTAL_SQL,
+        "group_priority_order": GROUP_PRIORITY_ORDER_SQL,
+        "spend_share_series": SPEND_SHARE_SERIES_SQL,
+        "spend_report": SPEND_REPORT_SQL,
+        "month_spend_panel": MONTH_SPEND_PANEL_SQL,
+        "january_spend_split": JANUARY_SPEND_SPLIT_SQL,
+        "spend_share_by_year_month": SPEND_SHARE_BY_YEAR_MONTH_SQL,
+        "needs_by_month": NEEDS_BY_MONTH_SQL,
+        "needs_month_total": NEEDS_MONTH_TOTAL_SQL,
+        "needs_by_account_month": NEEDS_BY_ACCOUNT_MONTH_SQL,
+        "income_and_expense": INCOME_AND_EXPENSE_SQL,
+        "budget_limits": BUDGET_LIMITS_SQL,
+        "limit_vs_actual": LIMIT_VS_ACTUAL_SQL,
+        "needs_surplus": NEEDS_SURPLUS_SQL,
+        "append_surplus": APPEND_SURPLUS_SQL,
+        "reallocate_surplus": REALLOCATE_SURPLUS_SQL,
+        "allocation_share": ALLOCATION_SHARE_SQL,
+        "group_name_order": GROUP_NAME_ORDER_SQL,
+        "monthly_budget_by_account": MONTHLY_BUDGET_BY_ACCOUNT_SQL,
+        "overspent_needs_months": OVERSPENT_NEEDS_MONTHS_SQL,
+        "budget_allocation_by_account_month": BUDGET_ALLOCATION_BY_ACCOUNT_MONTH_SQL,
+        "category_totals_by_account_year": CATEGORY_TOTALS_BY_ACCOUNT_YEAR_SQL,
+        "distinct_categories": DISTINCT_CATEGORIES_SQL,
+        "distinct_groups": DISTINCT_GROUPS_SQL,
+        "group_options": GROUP_OPTIONS_SQL,
+        "month_transactions": MONTH_TRANSACTIONS_SQL,
+        "month_expenses": MONTH_EXPENSES_SQL,
+        "month_needs": MONTH_NEEDS_SQL,
+        "expenses_by_category": EXPENSES_BY_CATEGORY_SQL,
+        "expenses_by_category_group": EXPENSES_BY_CATEGORY_GROUP_SQL,
+        "selection_total": SELECTION_TOTAL_SQL,
+        "selection_mean": SELECTION_MEAN_SQL,
+        "check_unique": CHECK_UNIQUE_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "validated_build": VALIDATED_BUILD_SQL,
+        "load_categorised_export": LOAD_CATEGORISED_EXPORT_SQL,
+        "account_filter": ACCOUNT_FILTER_SQL,
+        "transaction_type": TRANSACTION_TYPE_SQL,
+        "transaction_ids": TRANSACTION_IDS_SQL,
+        "rule_category_alias": RULE_CATEGORY_ALIAS_SQL,
+        "rule_counterparty_exact": RULE_COUNTERPARTY_EXACT_SQL,
+        "rule_counterparty_pattern": RULE_COUNTERPARTY_PATTERN_SQL,
+        "rule_description_pattern": RULE_DESCRIPTION_PATTERN_SQL,
+        "rule_fallback": RULE_FALLBACK_SQL,
+        "budget_group": BUDGET_GROUP_SQL,
+        "csv_scan_preamble": CSV_SCAN_PREAMBLE_SQL,
+        "load_preamble_export": LOAD_PREAMBLE_EXPORT_SQL,
+        "rename_columns": RENAME_COLUMNS_SQL,
+    }
+)
+
+# Ledger rows without ids, keyed by file and line.
+LEDGER_ROWS_SQL = (
+    _WITH
+    + """SELECT file_name, line_no, account_id, category, booking_date, sender_or_recipient, booking_type, description,
+       currency, amount, amount_cents, transaction_type, parent_category FROM rows"""
+)
+
+# Absolute spending per account, calendar month and budget group.
+SPEND_BY_ACCOUNT_MONTH_SQL = (
+    _WITH
+    + """SELECT account_id, strftime(booking_date, '%Y-%m') AS year_month, parent_category,
+       CAST(abs(sum(amount)) AS DECIMAL(28,3)) AS total
+FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2, 3"""
+)
+
+# The export lines exactly as stored, every copy kept.
+EXPORT_LINES_SQL = "SELECT * FROM bank_export"
