@@ -14,7 +14,7 @@ become ``StartsWith``/``Contains``/``EqualTo`` tests on it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
 
@@ -111,10 +111,6 @@ class RuleSet:
             r for r in self.rules if (field is None or r.field == field) and (match is None or r.match == match)
         )
 
-    @property
-    def fields(self) -> set[str]:
-        return {r.field for r in self.rules}
-
     def lowered_fields(self) -> list[str]:
         """Text fields that some pattern rule matches ignoring case."""
         return sorted({r.field for r in self.rules if r.match == "ilike"})
@@ -162,6 +158,3 @@ class RuleSet:
                     F.when(F.col(hit).isNotNull(), F.element_at(priorities, F.col(hit))).cast("long"),
                 )
         return out.drop(hit)
-
-    def to_rows(self) -> Sequence[tuple]:
-        return [(r.priority, r.field, r.match, r.pattern, r.category) for r in self.rules]

@@ -55,25 +55,6 @@ def id_range_keys():
 LEDGER_NAMESPACE = "finance"
 LEDGER_TABLE = "transactions"
 
-# Columns of typed staging, in order.
-STAGED_COLUMNS = [
-    "file_name",
-    "line_no",
-    "account_id",
-    "account_type",
-    "booking_date",
-    "valuta_date",
-    "sender_or_recipient",
-    "iban",
-    "booking_type",
-    "description",
-    "currency",
-    "amount",
-    "amount_cents",
-    "raw_category",
-]
-
-
 def main_account(raw: DataFrame, account_type: str = MAIN_ACCOUNT) -> DataFrame:
     """Rows of the main account only; 'personal account', trailing spaces and NULL are other accounts."""
     return raw.where(F.col("account_type") == F.lit(account_type))

@@ -33,12 +33,6 @@ EXPORT_LINES = T.StructType(
     + [T.StructField(name, T.StringType()) for name in EXPORT_FIELDS]
 )
 
-# The CSV file itself: account id and the ten fields, all read as text.
-EXPORT_CSV = T.StructType(
-    [T.StructField("account_id", T.StringType())]
-    + [T.StructField(name, T.StringType()) for name in EXPORT_FIELDS]
-)
-
 # Raw table of the categorised source: export lines plus the dot-decimal amount.
 RAW_TOMORROW = T.StructType(
     EXPORT_LINES.fields + [T.StructField("normalized_amount", T.StringType())]

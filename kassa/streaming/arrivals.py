@@ -30,7 +30,6 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -123,16 +122,6 @@ def log_files(spark: SparkSession, written: str, log: str, batch_id: int) -> Non
     write_batch(files, log, batch_id)
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows appended so far, without the batch column."""
-    df = read_if_present(spark, table)
-    if df is None:
-        if schema is None:
-            raise FileNotFoundError(table)
-        return spark.createDataFrame([], schema)
-    return df.drop(BATCH)
-
-
 def run(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
