@@ -123,6 +123,23 @@ class RuleSet:
             chain = F.when(cond, F.lit(position)) if chain is None else chain.when(cond, F.lit(position))
         return chain if chain is not None else F.lit(None).cast("int")
 
+    def lowered_columns(self) -> dict[str, Column]:
+        """``__lower_<field>`` columns to project once before ``first_match``."""
+        return {f: F.lower(F.col(f)).alias(f"__lower_{f}") for f in self.lowered_fields()}
+
+    def lowered_refs(self) -> dict[str, Column]:
+        return {f: F.col(f"__lower_{f}") for f in self.lowered_fields()}
+
+    def outcome(self, hit: Column, fallback: Column) -> tuple[Column, Column]:
+        """(category, priority) of the rule at 1-based position ``hit``; the fallback and NULL when none."""
+        if not self.rules:
+            return fallback, F.lit(None).cast("long")
+        categories = F.array(*[F.lit(r.category) for r in self.rules])
+        priorities = F.array(*[F.lit(r.priority).cast("long") for r in self.rules])
+        category = F.when(hit.isNull(), fallback).otherwise(F.element_at(categories, hit))
+        priority = F.when(hit.isNotNull(), F.element_at(priorities, hit)).cast("long")
+        return category, priority
+
     def apply(
         self,
         df: DataFrame,
@@ -130,31 +147,20 @@ class RuleSet:
         priority: str | None = "rule_priority",
         fallback: Column | str | None = "raw_category",
     ) -> DataFrame:
-        """Add the winning rule's category (or the fallback) and its priority."""
-        hit = "__rule_hit"
-        # Lower-case each matched text field once instead of once per rule.
-        lowered = {f: F.col(f"__lower_{f}") for f in self.lowered_fields()}
-        out = df.select("*", *[F.lower(F.col(f)).alias(f"__lower_{f}") for f in lowered])
-        out = out.withColumn(hit, self.first_match(lowered)).drop(*[f"__lower_{f}" for f in lowered])
-        categories = F.array(*[F.lit(r.category) for r in self.rules]) if self.rules else None
-        priorities = F.array(*[F.lit(r.priority).cast("long") for r in self.rules]) if self.rules else None
+        """Add the winning rule's category (or the fallback) and its priority.
+
+        Two projections: the lower-cased text fields, then the rule index and
+        what it selects.
+        """
         fallback_col = (
             F.lit(None).cast("string")
             if fallback is None
             else (F.col(fallback) if isinstance(fallback, str) else fallback)
         )
-        if categories is None:
-            out = out.withColumn(category, fallback_col)
-            if priority:
-                out = out.withColumn(priority, F.lit(None).cast("long"))
-        else:
-            out = out.withColumn(
-                category,
-                F.when(F.col(hit).isNull(), fallback_col).otherwise(F.element_at(categories, F.col(hit))),
-            )
-            if priority:
-                out = out.withColumn(
-                    priority,
-                    F.when(F.col(hit).isNotNull(), F.element_at(priorities, F.col(hit))).cast("long"),
-                )
-        return out.drop(hit)
+        lowered = self.lowered_columns()
+        with_lowered = df.select("*", *lowered.values())
+        hit = self.first_match(self.lowered_refs())
+        chosen, rank = self.outcome(hit, fallback_col)
+        keep = [c for c in df.columns if c not in (category, priority)]
+        out = [chosen.alias(category)] + ([rank.alias(priority)] if priority else [])
+        return with_lowered.select(*keep, *out)

@@ -118,9 +118,39 @@ LEDGER_INPUTS = [
 
 
 def classify(lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFrame:
-    """Type, label, categorise and group export lines that are already unique."""
-    staged = with_transaction_type(typed_staging(lines))
-    return groups.apply(categorize(staged, rules))
+    """Type, label, categorise and group export lines (``LEDGER_INPUTS`` columns).
+
+    Three projections in one code-generated stage: typed fields with the
+    lower-cased text the pattern rules read, then the winning rule's position,
+    then category, priority and budget group.
+    """
+    text = F.col("normalized_amount") if "normalized_amount" in lines.columns else normalize_amount("amount")
+    typed = lines.select(
+        "file_name",
+        "line_no",
+        "account_id",
+        parse_iso_date("booking_date").alias("booking_date"),
+        "sender_or_recipient",
+        "booking_type",
+        "description",
+        "currency",
+        parse_amount(text).alias("amount"),
+        F.lower("category").alias("raw_category"),
+    )
+    typed = typed.select("*", *rules.lowered_columns().values())
+    hit = "__rule_hit"
+    passed = ["file_name", "line_no", "account_id", "booking_date", "sender_or_recipient", "booking_type",
+              "description", "currency", "amount", "raw_category"]
+    indexed = typed.select(*passed, rules.first_match(rules.lowered_refs()).alias(hit))
+    category, priority = rules.outcome(F.col(hit), F.col("raw_category"))
+    return indexed.select(
+        *passed,
+        amount_cents("amount").alias("amount_cents"),
+        transaction_type().alias("transaction_type"),
+        category.alias("category"),
+        priority.alias("rule_priority"),
+        groups.group_of(category).alias("parent_category"),
+    )
 
 
 def ledger_rows(
