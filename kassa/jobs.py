@@ -29,7 +29,7 @@ from kassa.plans.periods import month_names, with_period
 from kassa.sources import deliveries as D
 from kassa.sources.exports import load_categorised, with_normalized_amount
 from kassa.sources.statements import load_statements, parse_statement_lines, rename_to_ledger
-from kassa.sources.storage import read_stored, replace_table
+from kassa.sources.storage import publish_view, read_stored, replace_table, scan_table
 from kassa.sources.tables import Tables
 
 RAW_TABLE = "raw_transactions"
@@ -124,6 +124,55 @@ def ingest_by_source(spark: SparkSession, data_dir: str, root: str | None = None
     return D.with_data_rows(statuses, counts[0].unionByName(counts[1]))
 
 
+def raw_table_replace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the raw table of each source with its delivered files and report what each now holds.
+
+    Both inputs are resolved before anything is replaced; one row per table
+    with its rows and files.
+    """
+    inputs = Inputs(spark, data_dir)
+    written = [
+        (D.TOMORROW, replace_table(inputs.raw_tomorrow(), D.TOMORROW, RAW_TABLE, root)),
+        (D.COMDIRECT, replace_table(inputs.raw_comdirect(), D.COMDIRECT, RAW_TABLE, root)),
+    ]
+    frames = [
+        spark.read.parquet(path).agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files")
+        ).select(F.lit(source).alias("namespace"), F.lit(RAW_TABLE).alias("table"), "rows", "files")
+        for source, path in written
+    ]
+    return frames[0].unionByName(frames[1])
+
+
+def table_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the categorised source's raw table, then scan it by its catalog name."""
+    replace_table(Inputs(spark, data_dir).raw_tomorrow(), D.TOMORROW, RAW_TABLE, root)
+    return scan_table(spark, D.TOMORROW, RAW_TABLE)
+
+
+# Session views of the two staging relations.
+STAGED_TOMORROW_VIEW = "staged_tomorrow"
+STAGED_COMDIRECT_VIEW = "staged_comdirect"
+
+
+def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both staging relations as session views and return the categorised one.
+
+    ``staged_tomorrow`` holds the typed and categorised main-account bookings,
+    ``staged_comdirect`` the renamed semicolon export; SQL can read both by name.
+    """
+    inputs = Inputs(spark, data_dir)
+    publish_view(rename_to_ledger(inputs.raw_comdirect()), STAGED_COMDIRECT_VIEW)
+    staged = L.classify(L.main_account(inputs.raw_tomorrow()).select(*L.LEDGER_INPUTS), inputs.rules, inputs.groups)
+    return publish_view(staged, STAGED_TOMORROW_VIEW)
+
+
+def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the ledger, replace the stored table, and read it back by its catalog name."""
+    L.write_ledger(Inputs(spark, data_dir).numbered_ledger(), root)
+    return scan_table(spark, L.LEDGER_NAMESPACE, L.LEDGER_TABLE)
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.duplicate_deliveries(Tables(spark, data_dir).export_deliveries)
 

@@ -656,3 +656,34 @@ FROM ledger WHERE transaction_type = 'expense' GROUP BY 1, 2, 3"""
 
 # The export lines exactly as stored, every copy kept.
 EXPORT_LINES_SQL = "SELECT * FROM bank_export"
+
+RAW_TABLE_REPLACE_SQL = (
+    _LOADED
+    + """, statements AS (
+  SELECT DISTINCT * FROM statement_lines WHERE line_no > 5 AND file_name IN
+    (SELECT file_name FROM export_deliveries WHERE source = 'comdirect'))
+SELECT 'tomorrow' AS namespace, 'raw_transactions' AS "table", CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT file_name) AS BIGINT) AS files FROM loaded
+UNION ALL
+SELECT 'comdirect', 'raw_transactions', CAST(count(*) AS BIGINT), CAST(count(DISTINCT file_name) AS BIGINT) FROM statements"""
+)
+
+TABLE_SCAN_SQL = LOAD_CATEGORISED_EXPORT_SQL
+
+STAGING_VIEW_SQL = (
+    _WITH
+    + """SELECT file_name, line_no, account_id, booking_date, sender_or_recipient, booking_type, description, currency,
+       amount, raw_category, amount_cents, transaction_type, category, CAST(rule_priority AS BIGINT) AS rule_priority,
+       parent_category FROM rows"""
+)
+
+LEDGER_WRITE_SQL = LEDGER_SQL
+
+BY_QUERY.update(
+    {
+        "raw_table_replace": RAW_TABLE_REPLACE_SQL,
+        "table_scan": TABLE_SCAN_SQL,
+        "staging_view": STAGING_VIEW_SQL,
+        "ledger_write": LEDGER_WRITE_SQL,
+    }
+)

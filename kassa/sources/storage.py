@@ -14,15 +14,36 @@ from pyspark.sql import DataFrame
 from kassa.session import table_path
 
 
+def _location(spark, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next((r.data_type for r in rows if r.col_name == "Location"), None)
+
+
+def _same_place(a: str | None, b: str) -> bool:
+    def bare(p: str) -> str:
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return "/" + p.strip("/")
+
+    return a is not None and bare(a) == bare(b)
+
+
 def _register(df: DataFrame, namespace: str, table: str, path: str) -> None:
+    """Register ``namespace.table`` over ``path``; an existing registration elsewhere
+    is moved only if it is an external table (dropping one removes no data)."""
     spark = df.sparkSession
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     name = f"`{namespace}`.`{table}`"
+    escaped = path.replace("'", "\\'")
     if spark.catalog.tableExists(f"{namespace}.{table}"):
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        escaped = path.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{escaped}'")
+        if _same_place(_location(spark, name), path):
+            spark.sql(f"REFRESH TABLE {name}")
+            return
+        if spark.catalog.getTable(f"{namespace}.{table}").tableType != "EXTERNAL":
+            raise ValueError(f"{namespace}.{table} is a managed table elsewhere; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
 
 
 def replace_table(
@@ -52,3 +73,14 @@ def replace_table(
 def read_stored(df_like: DataFrame, path: str) -> DataFrame:
     """Read back a table written by ``replace_table``."""
     return df_like.sparkSession.read.parquet(path)
+
+
+def scan_table(spark, namespace: str, table: str) -> DataFrame:
+    """Scan a stored table by its catalog name, ``namespace.table``."""
+    return spark.table(f"`{namespace}`.`{table}`")
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a session view that later steps and SQL can read by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
