@@ -19,6 +19,23 @@ from pyspark.sql import functions as F
 from kassa.session import ensure_checkpoint_dir
 
 
+# Bytes of input per range partition when the partition count follows the data size.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """How many range partitions ``df`` needs: at least ``spark.sql.shuffle.partitions``,
+    and enough that each holds about ``target_bytes`` by Catalyst's size estimate.
+
+    Adaptive execution cannot split the partitions of an explicit range
+    repartition, so their number has to grow with the data up front.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = size if isinstance(size, int) else int(size.toString())
+    return max(configured, -(-estimate // target_bytes))
+
+
 def _sort_key(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
 
@@ -44,7 +61,7 @@ def dense_ids(
     ensure_checkpoint_dir(spark)
     keys = [_sort_key(c) for c in list(order_by) + list(tie_breakers)]
     bounds = [_sort_key(c) for c in range_by] if range_by else keys
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or range_partitions(df)
     stamped = (
         df.repartitionByRange(parts, *bounds)
         .sortWithinPartitions(*keys)

@@ -88,3 +88,12 @@ def test_rows_never_pass_through_a_single_partition(spark, sf_small):
     assert "SinglePartition" not in _plan(rows)
     ranged = rows.repartitionByRange(8, *[F.col(c).asc_nulls_last() for c in L.ID_ORDER + L.ID_TIE_BREAK])
     assert "rangepartitioning" in _plan(ranged).lower()
+
+
+def test_range_partitions_grow_with_the_input(spark, sf_medium):
+    from kassa.operators.ids import range_partitions
+
+    rows = jobs.Inputs(spark, sf_medium).ledger_rows()
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(rows) >= configured
+    assert range_partitions(rows, target_bytes=4096) > configured
