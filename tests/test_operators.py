@@ -123,3 +123,21 @@ def test_not_null_check_lists_a_row_once_per_failed_column(spark):
     df = spark.createDataFrame([(1, None), (None, None), (3, Decimal("1"))], "id long, amount decimal(18,3)")
     got = sorted(((r.check, r.id) for r in check_not_null(df, ["id", "amount"]).collect()), key=repr)
     assert got == sorted([("amount", None), ("amount", 1), ("id", None)], key=repr)
+
+
+def test_each_id_check_finds_its_injected_defect(spark):
+    from kassa.operators.quality import check_accepted_values, check_summary, check_unique
+
+    ledger = spark.createDataFrame(
+        [(1, Decimal("-5"), "rent"), (2, Decimal("-6"), "rent"), (2, Decimal("-7"), "GROCERIES"), (None, Decimal("1"), None)],
+        "id long, amount decimal(18,3), category string",
+    )
+    assert [(r.id, r.n) for r in check_unique(ledger, "id").collect()] == [(2, 2)]
+    assert [r.check for r in check_not_null(ledger, ["id", "amount"]).collect()] == ["id"]
+    accepted = BudgetGroups(dict(GROUPS)).accepted_categories()
+    assert [(r.category, r.n) for r in check_accepted_values(ledger, "category", accepted).collect()] == [("GROCERIES", 1)]
+    summary = check_summary({
+        "id_unique": check_unique(ledger, "id").agg(F.count(F.lit(1)).alias("failures")),
+        "id_not_null": ledger.agg(F.count(F.when(F.col("id").isNull(), 1)).alias("failures")),
+    })
+    assert {r.check: (r.failures, r.passed) for r in summary.collect()} == {"id_unique": (1, False), "id_not_null": (1, False)}
