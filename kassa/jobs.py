@@ -174,15 +174,18 @@ def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered more than once, with their first and last delivery, so each is loaded once."""
     return D.duplicate_deliveries(Tables(spark, data_dir).export_deliveries)
 
 
 def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines booked before the month their file covers, and by how many months; they shift later ids."""
     t = Tables(spark, data_dir)
     return D.late_bookings(t.bank_export, t.export_deliveries)
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded semicolon export under the ledger's column names, uncast."""
     return rename_to_ledger(Inputs(spark, data_dir).raw_comdirect())
 
 
@@ -190,19 +193,23 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded export rows of the main personal account only, before any numbering."""
     return L.main_account(Inputs(spark, data_dir).raw_tomorrow())
 
 
 def typed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main-account rows typed: dates, exact decimal amount, whole cents, lower-cased bank category."""
     return Inputs(spark, data_dir).staged()
 
 
 def transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed booking labelled expense (amount below zero) or income."""
     staged = Inputs(spark, data_dir).staged()
     return staged.select("file_name", "line_no", "amount", L.transaction_type().alias("transaction_type"))
 
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids 1..N over the typed bookings in ledger order, whatever the partitioning."""
     staged = Inputs(spark, data_dir).staged()
     numbered = dense_ids(staged, L.ID_ORDER, L.ID_TIE_BREAK, "id", range_by=L.id_range_keys())
     return numbered.select("id", *L.ID_ORDER)
@@ -217,22 +224,27 @@ def _family(spark: SparkSession, data_dir: str, field: str, match: str, out: str
 
 
 def rule_category_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category the bank-category alias rules give each typed booking, if any."""
     return _family(spark, data_dir, "raw_category", "equals", "alias_category", "raw_category")
 
 
 def rule_counterparty_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category an exact counterparty rule gives each typed booking, if any."""
     return _family(spark, data_dir, "sender_or_recipient", "equals", "counterparty_category", "sender_or_recipient")
 
 
 def rule_counterparty_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category a case-insensitive counterparty pattern gives each typed booking, if any."""
     return _family(spark, data_dir, "sender_or_recipient", "ilike", "pattern_category", "sender_or_recipient")
 
 
 def rule_description_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category of the first description pattern each typed booking matches, if any."""
     return _family(spark, data_dir, "description", "ilike", "description_category", "description")
 
 
 def rule_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category of a booking no named rule matched: credits become income, the rest keep the bank's."""
     inputs = Inputs(spark, data_dir)
     rules = inputs.rules.only("amount", "above")
     out = rules.apply(inputs.staged(), category="fallback_category", priority=None, fallback="raw_category")
@@ -240,11 +252,13 @@ def rule_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning rule's category and priority for every typed booking (first match wins)."""
     inputs = Inputs(spark, data_dir)
     return L.categorize(inputs.staged(), inputs.rules).select("file_name", "line_no", "category", "rule_priority")
 
 
 def budget_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each categorised booking's budget group: needs, wants, savings or unknown."""
     inputs = Inputs(spark, data_dir)
     categorised = L.categorize(inputs.staged(), inputs.rules)
     return inputs.groups.apply(categorised).select("file_name", "line_no", "category", "parent_category")
@@ -319,56 +333,69 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expenses_by_category(spark: SparkSession, data_dir: str, category: str = "rent") -> DataFrame:
+    """Ledger expense rows of one category, any group (the drill-down without a group)."""
     return selection.expenses_in(Inputs(spark, data_dir).numbered_ledger(), category)
 
 
 def expenses_by_category_group(spark: SparkSession, data_dir: str, category: str = "travel", group: str = "wants") -> DataFrame:
+    """Ledger expense rows of one category within one budget group."""
     return selection.expenses_in(Inputs(spark, data_dir).numbered_ledger(), category, group)
 
 
 def selection_total(spark: SparkSession, data_dir: str, category: str = "rent", group: str = "") -> DataFrame:
+    """Signed total of the drill-down selection; 0 when it is empty."""
     return selection.selection_total(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), category, group)
 
 
 def selection_mean(spark: SparkSession, data_dir: str, category: str = "rent", group: str = "") -> DataFrame:
+    """Signed mean amount of the drill-down selection; NULL when it is empty."""
     return selection.selection_mean(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), category, group)
 
 
 def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, signed total and mean of expenses for every category and group choice at once."""
     return selection.category_drilldown(Inputs(spark, data_dir).ledger(REPORT_COLUMNS))
 
 
 def category_totals_by_account_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drill-down's figures for every account, calendar year and category."""
     ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year")
     return selection.category_totals(ledger, ["account_id", "year"])
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories in use, NULL included, for the category selector."""
     return selection.distinct_categories(Inputs(spark, data_dir).ledger(["category"]))
 
 
 def distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget groups in use."""
     return selection.distinct_groups(Inputs(spark, data_dir).ledger(["parent_category"]))
 
 
 def group_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group selector's options: the groups in use plus '' for any group."""
     return selection.group_options(Inputs(spark, data_dir).ledger(["parent_category"]))
 
 
 def month_transactions(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
+    """Ledger rows booked in a month of the chosen name, any year."""
     return selection.month_rows(Inputs(spark, data_dir).numbered_ledger(), month)
 
 
 def month_expenses(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
+    """Expense rows booked in a month of the chosen name, any year."""
     return selection.month_expenses(Inputs(spark, data_dir).numbered_ledger(), month)
 
 
 def month_needs(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
+    """The needs panel: needs rows of the chosen month name, credits included."""
     needed = ["booking_date", "category", "amount", "description", "transaction_type", "parent_category"]
     return selection.month_needs(Inputs(spark, data_dir).ledger(needed), month)
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month selector's months with how many bookings each month name would show."""
     return selection.month_spine(Inputs(spark, data_dir).ledger(["booking_date"]))
 
 
@@ -386,30 +413,37 @@ def _by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute spending per month name and budget group."""
     return reports.spend_by_group(_by_month(spark, data_dir), MONTH)
 
 
 def attach_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending per month name and group with the month's total spending."""
     return reports.attach_period_total(reports.spend_by_group(_by_month(spark, data_dir), MONTH), MONTH)
 
 
 def spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's share, 0..100, of its month name's spending."""
     return reports.spend_share(_by_month(spark, data_dir), MONTH)
 
 
 def group_priority_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's display position of each month's groups: needs, wants, savings, rest."""
     return reports.group_priority_order(reports.spend_share(_by_month(spark, data_dir), MONTH), MONTH)
 
 
 def spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spending table as shown: euro text and the share rounded up as a percent label."""
     return reports.spend_report(reports.spend_share(_by_month(spark, data_dir), MONTH), MONTH)
 
 
 def spend_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the spending-share bar chart."""
     return reports.spend_share_series(reports.spend_share(_by_month(spark, data_dir), MONTH), MONTH)
 
 
 def month_spend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole spending panel: totals, shares, labels, euro text and display order."""
     return reports.spend_panel(_by_month(spark, data_dir), MONTH)
 
 
@@ -423,24 +457,29 @@ def january_spend_split(spark: SparkSession, data_dir: str, month: str = "Januar
 
 
 def spend_share_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending per group and its share for every calendar month."""
     ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
     return reports.spend_share(ledger, ["year_month"])
 
 
 def spend_share_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending per group and its share for every account and calendar month."""
     ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
     return reports.spend_share(ledger, ["account_id", "year_month"])
 
 
 def needs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed net of the needs bookings per month name, credits included."""
     return reports.needs_net(_by_month(spark, data_dir), MONTH)
 
 
 def needs_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute net of each month name's needs bookings; all twelve months."""
     return reports.needs_net(_by_month(spark, data_dir), MONTH, spine=month_names(spark), absolute=True)
 
 
 def needs_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed net of the needs bookings per account and calendar month."""
     ledger = with_period(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), "year_month")
     return reports.needs_net(ledger, ["account_id", "year_month"])
 
@@ -449,23 +488,28 @@ def needs_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_and_expense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income and absolute spending of each month name, split by transaction type."""
     return budget.income_and_expense(_by_month(spark, data_dir), MONTH, spine=month_names(spark))
 
 
 def budget_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50/30/20 limits of each month name, from its income."""
     income = budget.income_and_expense(_by_month(spark, data_dir), MONTH, spine=month_names(spark))
     return budget.budget_limits(income, MONTH)
 
 
 def monthly_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, spending, limits, needs spending, headroom and surplus of each month name."""
     return budget.monthly_budget(_by_month(spark, data_dir), MONTH, spine=month_names(spark))
 
 
 def limit_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month name's needs limit next to its needs spending."""
     return budget.limit_vs_actual(monthly_budget(spark, data_dir), MONTH)
 
 
 def needs_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed headroom and absolute surplus of each month name's needs."""
     return budget.needs_surplus(monthly_budget(spark, data_dir), MONTH)
 
 
@@ -474,22 +518,27 @@ def _appended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's spending rows plus its surplus as an extra savings row."""
     return _appended(spark, data_dir)
 
 
 def reallocate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's spending per group with the surplus folded into savings."""
     return budget.reallocate_surplus(_appended(spark, data_dir), MONTH)
 
 
 def allocation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's fraction, 0..1, of its month's reallocated budget."""
     return budget.allocation_share(budget.reallocate_surplus(_appended(spark, data_dir), MONTH), MONTH)
 
 
 def budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reallocated budget of each month name with each group's fraction."""
     return budget.budget_allocation(_by_month(spark, data_dir), MONTH, spine=month_names(spark))
 
 
 def group_name_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allocation table's order: each month's groups ranked by name."""
     return budget.group_name_order(budget_allocation(spark, data_dir), MONTH)
 
 
@@ -501,14 +550,17 @@ def _by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_budget_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, spending, limits, headroom and surplus per account and calendar month."""
     return budget.monthly_budget(_by_account_month(spark, data_dir), ACCOUNT_MONTH)
 
 
 def budget_allocation_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reallocated budget with fractions per account and calendar month."""
     return budget.budget_allocation(_by_account_month(spark, data_dir), ACCOUNT_MONTH)
 
 
 def overspent_needs_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-months whose needs spending exceeded half of their income."""
     return budget.overspent_needs(monthly_budget_by_account(spark, data_dir), ACCOUNT_MONTH)
 
 
