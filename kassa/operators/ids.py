@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 from kassa.session import ensure_checkpoint_dir
 
 
-# Bytes of input per range partition when the partition count follows the data size.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Bytes of rows per range partition: a sort of this size stays in memory or
+# spills in a few runs.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """How many range partitions ``df`` needs: at least ``spark.sql.shuffle.partitions``,
-    and enough that each holds about ``target_bytes`` by Catalyst's size estimate.
+    """How many range partitions ``df`` needs: about ``target_bytes`` each by
+    Catalyst's size estimate, and at least one per core of the cluster.
 
-    Adaptive execution cannot split the partitions of an explicit range
-    repartition, so their number has to grow with the data up front.
+    Adaptive execution neither splits nor merges the partitions of an explicit
+    range repartition, so their number is chosen from the data up front.
     """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     estimate = size if isinstance(size, int) else int(size.toString())
-    return max(configured, -(-estimate // target_bytes))
+    return max(cores, -(-estimate // target_bytes))
 
 
 def _sort_key(c: Column | str) -> Column:

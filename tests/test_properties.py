@@ -94,6 +94,6 @@ def test_range_partitions_grow_with_the_input(spark, sf_medium):
     from kassa.operators.ids import range_partitions
 
     rows = jobs.Inputs(spark, sf_medium).ledger_rows()
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert range_partitions(rows) >= configured
-    assert range_partitions(rows, target_bytes=4096) > configured
+    cores = spark.sparkContext.defaultParallelism
+    assert range_partitions(rows) >= cores
+    assert range_partitions(rows, target_bytes=4096) > cores
