@@ -170,7 +170,7 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the ledger, replace the stored table, and read it back by its catalog name."""
     L.write_ledger(Inputs(spark, data_dir).numbered_ledger(), root)
-    return scan_table(spark, L.LEDGER_NAMESPACE, L.LEDGER_TABLE)
+    return scan_table(spark, L.LEDGER_NAMESPACE, L.LEDGER_TABLE).select(*L.LEDGER_COLUMNS)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +294,8 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None)
     new ledger in place.
     """
     inputs = Inputs(spark, data_dir)
-    path = L.write_ledger(inputs.numbered_ledger(), root)
-    stored = read_stored(inputs.tables.bank_export, path)
+    L.write_ledger(inputs.numbered_ledger(), root)
+    stored = L.read_ledger(spark, root)
     accepted = inputs.groups.accepted_categories()
     counts = stored.agg(
         F.count(F.when(F.col("id").isNull(), F.lit(1))).alias("id_not_null"),

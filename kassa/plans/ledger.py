@@ -22,6 +22,7 @@ from kassa.operators.ids import dense_ids
 from kassa.operators.layout import spread_thin_input
 from kassa.operators.rules import RuleSet
 from kassa.schemas import LEDGER_COLUMNS
+from kassa.session import table_path
 from kassa.sources.storage import replace_table
 
 # The sub-account whose bookings form the ledger; compared exactly.
@@ -190,6 +191,33 @@ def build_ledger(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups)
     return number_ledger(ledger_rows(export_lines, rules, groups))
 
 
+# Partition columns of the stored ledger.
+LEDGER_PARTITIONS = ["booking_year", "booking_month"]
+
+
 def write_ledger(ledger: DataFrame, root: str | None = None) -> str:
-    """Replace the stored ledger with ``ledger``; returns its path."""
-    return replace_table(ledger, LEDGER_NAMESPACE, LEDGER_TABLE, root)
+    """Replace the stored ledger with ``ledger``; returns its path.
+
+    The table is partitioned by booking year and month number, so readers that
+    filter on them skip every other month's files. Numbered rows arrive
+    range-partitioned by booking date, so each task writes into few months.
+    """
+    dated = ledger.withColumns(
+        {"booking_year": F.year("booking_date"), "booking_month": F.month("booking_date")}
+    )
+    return replace_table(dated, LEDGER_NAMESPACE, LEDGER_TABLE, root, partition_by=LEDGER_PARTITIONS)
+
+
+def read_ledger(
+    spark,
+    root: str | None = None,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
+    """The stored ledger in ledger columns, reading only the chosen year and/or month number."""
+    stored = spark.read.parquet(table_path(spark, LEDGER_NAMESPACE, LEDGER_TABLE, root))
+    if year is not None:
+        stored = stored.where(F.col("booking_year") == year)
+    if month is not None:
+        stored = stored.where(F.col("booking_month") == month)
+    return stored.select(*LEDGER_COLUMNS)

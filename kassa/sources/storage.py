@@ -29,21 +29,25 @@ def _same_place(a: str | None, b: str) -> bool:
     return a is not None and bare(a) == bare(b)
 
 
-def _register(df: DataFrame, namespace: str, table: str, path: str) -> None:
+def _register(df: DataFrame, namespace: str, table: str, path: str, partitioned: bool) -> None:
     """Register ``namespace.table`` over ``path``; an existing registration elsewhere
-    is moved only if it is an external table (dropping one removes no data)."""
+    is moved only if it is an external table (dropping one removes no data).
+    The catalog's list of partitions is synced with the folders just written."""
     spark = df.sparkSession
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     name = f"`{namespace}`.`{table}`"
     escaped = path.replace("'", "\\'")
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
-        if _same_place(_location(spark, name), path):
-            spark.sql(f"REFRESH TABLE {name}")
-            return
+    exists = spark.catalog.tableExists(f"{namespace}.{table}")
+    if exists and not _same_place(_location(spark, name), path):
         if spark.catalog.getTable(f"{namespace}.{table}").tableType != "EXTERNAL":
             raise ValueError(f"{namespace}.{table} is a managed table elsewhere; not replacing it")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
+        exists = False
+    if not exists:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def replace_table(
@@ -66,7 +70,7 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     if register:
-        _register(df, namespace, table, path)
+        _register(df, namespace, table, path, bool(partition_by))
     return path
 
 

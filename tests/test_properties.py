@@ -97,3 +97,14 @@ def test_range_partitions_grow_with_the_input(spark, sf_medium):
     cores = spark.sparkContext.defaultParallelism
     assert range_partitions(rows) >= cores
     assert range_partitions(rows, target_bytes=4096) > cores
+
+
+def test_stored_ledger_reads_only_the_chosen_month(spark, sf_small, scratch_dir):
+    import os
+
+    root = os.path.join(scratch_dir, "stored-ledger")
+    L.write_ledger(jobs.Inputs(spark, sf_small).numbered_ledger(), root)
+    january = L.read_ledger(spark, root, month=1)
+    assert "PartitionFilters: [isnotnull(booking_month" in _plan(january)
+    expected = sorted(tuple(r) for r in jobs.month_transactions(spark, sf_small).collect())
+    assert sorted(tuple(r) for r in january.collect()) == expected
