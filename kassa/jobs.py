@@ -585,3 +585,9 @@ def top_counterparties_by_account_year(spark: SparkSession, data_dir: str, k: in
     needed = ["account_id", "booking_date", "sender_or_recipient", "amount", "transaction_type"]
     ledger = with_period(Inputs(spark, data_dir).ledger(needed), "year")
     return maintenance.top_counterparties(ledger, ["account_id", "year"], k)
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparties each account pays once a month with a near-constant amount."""
+    needed = ["account_id", "booking_date", "sender_or_recipient", "amount", "transaction_type"]
+    return maintenance.recurring_payments(Inputs(spark, data_dir).ledger(needed))

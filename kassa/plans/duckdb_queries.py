@@ -687,3 +687,19 @@ BY_QUERY.update(
         "ledger_write": LEDGER_WRITE_SQL,
     }
 )
+
+RECURRING_PAYMENTS_SQL = (
+    _WITH
+    + """, pairs AS (
+  SELECT account_id, lower(trim(sender_or_recipient)) AS counterparty,
+         count(DISTINCT strftime(booking_date, '%Y-%m')) AS months, count(*) AS bookings,
+         min(strftime(booking_date, '%Y-%m')) AS first_month, max(strftime(booking_date, '%Y-%m')) AS last_month,
+         abs(sum(amount)) AS total, min(abs(amount)) AS smallest, max(abs(amount)) AS largest
+  FROM ledger WHERE transaction_type = 'expense' AND sender_or_recipient IS NOT NULL GROUP BY 1, 2)
+SELECT account_id, counterparty, CAST(months AS BIGINT) AS months, first_month, last_month,
+       CAST(total AS DECIMAL(28,3)) AS total, CAST(total AS DOUBLE) / bookings AS mean_amount
+FROM pairs
+WHERE months >= 3 AND bookings = months AND CAST(largest AS DOUBLE) <= CAST(smallest AS DOUBLE) * 1.1"""
+)
+
+BY_QUERY["recurring_payments"] = RECURRING_PAYMENTS_SQL

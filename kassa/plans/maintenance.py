@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.functions.dates import year_month
 from kassa.operators.rules import RuleSet
 from kassa.plans.ledger import EXPENSE
 from kassa.plans.reports import as_amount_sum
@@ -59,3 +60,52 @@ def top_counterparties(ledger: DataFrame, keys: Sequence[str], k: int = 10) -> D
     )
     w = Window.partitionBy(*keys).orderBy(F.col("total").desc(), F.col("counterparty").asc_nulls_last())
     return totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+# A payment recurs when it is made in at least this many calendar months ...
+RECURRING_MIN_MONTHS = 3
+# ... once per month, and its largest amount is at most this factor of its smallest.
+RECURRING_MAX_SPREAD = 1.1
+
+
+def recurring_payments(
+    ledger: DataFrame,
+    min_months: int = RECURRING_MIN_MONTHS,
+    max_spread: float = RECURRING_MAX_SPREAD,
+) -> DataFrame:
+    """Counterparties an account pays once a month with a near-constant amount
+    (rent, subscriptions, standing orders).
+
+    Per account and counterparty (names compared ignoring case and surrounding
+    spaces) over the expense bookings: the number of calendar months and of
+    bookings, the first and last month, the total and the mean amount. A pair
+    recurs when it has at least ``min_months`` months, exactly one booking in
+    each, and its largest absolute amount is at most ``max_spread`` times its
+    smallest. One aggregate per pair; a hot account only meets partial
+    aggregation.
+    """
+    name = F.lower(F.trim(F.col("sender_or_recipient")))
+    expenses = ledger.where((F.col("transaction_type") == F.lit(EXPENSE)) & name.isNotNull())
+    pairs = expenses.groupBy("account_id", name.alias("counterparty")).agg(
+        F.countDistinct(year_month("booking_date")).alias("months"),
+        F.count(F.lit(1)).alias("bookings"),
+        F.min(year_month("booking_date")).alias("first_month"),
+        F.max(year_month("booking_date")).alias("last_month"),
+        as_amount_sum(F.abs(F.sum("amount"))).alias("total"),
+        F.min(F.abs("amount")).alias("smallest"),
+        F.max(F.abs("amount")).alias("largest"),
+    )
+    recurring = (
+        (F.col("months") >= min_months)
+        & (F.col("bookings") == F.col("months"))
+        & (F.col("largest").cast("double") <= F.col("smallest").cast("double") * F.lit(max_spread))
+    )
+    return pairs.where(recurring).select(
+        "account_id",
+        "counterparty",
+        F.col("months").cast("long").alias("months"),
+        "first_month",
+        "last_month",
+        "total",
+        (F.col("total").cast("double") / F.col("bookings").cast("double")).alias("mean_amount"),
+    )

@@ -115,3 +115,28 @@ def test_january_split_in_display_order(spark, golden):
     assert [r.parent_category for r in rows] == ["needs", "wants", "savings", "unknown"]
     assert [r.position for r in rows] == [1, 2, 3, 4]
     assert sum(r.relative_amount for r in rows) == pytest.approx(100)
+
+
+def test_recurring_payments(spark, scratch_dir):
+    from fixtures import write_tables
+
+    def booking(date, who, amount):
+        return ("Personal Account", date, date, who, None, "Transfer", "Payment", "Transfers", amount)
+
+    bookings = [
+        booking("2024-01-01", "Landlord Ltd", "-900,00"),
+        booking("2024-02-01", "landlord ltd ", "-900,00"),  # same counterparty, other spelling
+        booking("2024-03-02", "Landlord Ltd", "-950,00"),
+        booking("2024-01-05", "Kiosk", "-5,00"),  # three months but twice in one month
+        booking("2024-01-20", "Kiosk", "-5,00"),
+        booking("2024-02-05", "Kiosk", "-5,00"),
+        booking("2024-03-05", "Kiosk", "-5,00"),
+        booking("2024-01-09", "Gym", "-30,00"),  # amounts vary too much
+        booking("2024-02-09", "Gym", "-45,00"),
+        booking("2024-03-09", "Gym", "-30,00"),
+    ]
+    folder = write_tables(spark, os.path.join(scratch_dir, "recurring"), export_rows(bookings))
+    rows = jobs.recurring_payments(spark, folder).collect()
+    assert [(r.counterparty, r.months, r.first_month, r.last_month, r.total) for r in rows] == [
+        ("landlord ltd", 3, "2024-01", "2024-03", Decimal("2750"))
+    ]
