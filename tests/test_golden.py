@@ -118,8 +118,6 @@ def test_january_split_in_display_order(spark, golden):
 
 
 def test_recurring_payments(spark, scratch_dir):
-    from fixtures import write_tables
-
     def booking(date, who, amount):
         return ("Personal Account", date, date, who, None, "Transfer", "Payment", "Transfers", amount)
 
