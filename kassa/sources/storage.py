@@ -65,7 +65,8 @@ def replace_table(
     """
     df.schema  # resolves the input files; raises if they do not exist
     path = table_path(df.sparkSession, namespace, table, root)
-    writer = df.write.mode("overwrite").format("parquet")
+    # A full replacement, whatever the session's partition overwrite mode says.
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

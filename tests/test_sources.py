@@ -181,3 +181,16 @@ def test_routing_statuses(spark, scratch_dir):
     folder = write_tables(spark, os.path.join(scratch_dir, "routing"), lines, deliveries, statements)
     got = {r.delivery_id: (r.status, r.data_rows) for r in jobs.ingest_by_source(spark, folder).collect()}
     assert got == {1: ("loaded", 2), 2: ("repeat", 0), 3: ("loaded", 2), 4: ("unknown_source", 0), 5: ("loaded", 0)}
+
+
+def test_replacing_a_partitioned_table_drops_old_partitions(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "warehouse-static")
+    first = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "x int, m string")
+    replace_table(first, "ns", "t", root, partition_by=["m"], register=False)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        replace_table(spark.createDataFrame([(3, "2024-02")], "x int, m string"), "ns", "t", root, partition_by=["m"], register=False)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    kept = spark.read.parquet(os.path.join(root, "ns.db", "t")).collect()
+    assert [(r.x, r.m) for r in kept] == [(3, "2024-02")]
