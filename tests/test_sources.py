@@ -194,3 +194,17 @@ def test_replacing_a_partitioned_table_drops_old_partitions(spark, scratch_dir):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     kept = spark.read.parquet(os.path.join(root, "ns.db", "t")).collect()
     assert [(r.x, r.m) for r in kept] == [(3, "2024-02")]
+
+
+def test_failed_build_keeps_the_stored_ledger(spark, scratch_dir):
+    from kassa.plans import ledger as L
+
+    root = os.path.join(scratch_dir, "ledger-keep")
+    good = write_tables(spark, os.path.join(scratch_dir, "good-build"), export_rows(GOLDEN))
+    jobs.build_ledger(spark, good, root=root)
+    # The amount text below is deliberately malformed for the test.
+    bad_rows = list(GOLDEN[:2]) + [("Personal Account", "2024-01-09", "", "Kiosk", None, "Card", "Gum", "Other", "1x,00")]
+    bad = write_tables(spark, os.path.join(scratch_dir, "bad-build"), export_rows(bad_rows))
+    with pytest.raises(PySparkException):
+        jobs.build_ledger(spark, bad, root=root)
+    assert L.read_ledger(spark, root).count() == 16
