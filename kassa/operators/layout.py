@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 
 def spread_thin_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-spread ``df`` on ``keys`` when its scan yields fewer splits than cores.
+    """Hash-spread ``df`` on ``keys`` when its scan is thinner than the cluster.
 
-    A large input arrives in many splits and is processed in parallel where it
-    is read. A small table stored as one Parquet row group would otherwise be
-    handled by a single task; spreading it on a key costs one shuffle that a
+    A large input arrives in many files and splits and is processed in parallel
+    where it is read. A table stored as a few files, or as one Parquet row
+    group (many byte splits, but only one holding rows), would otherwise be
+    handled by a few tasks; spreading it on a key costs one shuffle that a
     following aggregation whose keys include ``keys`` reuses.
 
     Only a plain scan (filters and projections) is probed: counting the splits
@@ -23,7 +24,7 @@ def spread_thin_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "Exchange" in physical or "AdaptiveSparkPlan" in physical:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores and df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 
