@@ -25,9 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kassa import schemas
 from kassa.functions.dates import year_month
-from kassa.operators.groups import BudgetGroups
+from kassa.operators.config import read_configuration
 from kassa.operators.ids import dense_ids
-from kassa.operators.rules import RuleSet
 from kassa.plans.ledger import (
     EXPENSE,
     ID_ORDER,
@@ -103,7 +102,8 @@ def _fresh_bookings(batch: DataFrame, batch_id: int, where: StreamLocations, del
                     rules: Tables, groups: Tables, dedupe_files: bool = True) -> DataFrame:
     fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id, dedupe_files)
     lines = main_account(parse_export_lines(fresh)).select(*LEDGER_INPUTS)
-    return classify(lines, RuleSet.from_dataframe(rules()), BudgetGroups.from_dataframe(groups()))
+    rule_set, budget_groups = read_configuration(rules(), groups())
+    return classify(lines, rule_set, budget_groups)
 
 
 def stream_ledger(
