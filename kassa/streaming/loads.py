@@ -147,20 +147,32 @@ def spend_totals(
     return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
+# Per-batch signed sums, stored under <state>/deltas/batch_id=<n>/year_month=<m>.
+SPEND_DELTAS = "account_id bigint, parent_category string, delta decimal(28,3), batch_id int, year_month string"
+
+
 def _add_spend(spark: SparkSession, rows: DataFrame, deltas: str, where: StreamLocations, batch_id: int) -> None:
-    """Write one batch's signed spending per key, then re-sum the months it touched."""
+    """Write one batch's signed spending per key, then re-sum the months it touched.
+
+    Deltas are partitioned by batch and month, so re-summing reads only the
+    touched months' folders; a replayed batch rewrites its own folder.
+    """
     expenses = rows.where(F.col("transaction_type") == F.lit(EXPENSE))
     sums = (
         expenses.withColumn("year_month", year_month("booking_date"))
         .groupBy(*SPEND_KEYS)
-        .agg(F.sum("amount").alias("delta"))
+        .agg(F.sum("amount").cast(schemas.AMOUNT_SUM).alias("delta"))
     )
-    A.write_batch(sums, deltas, batch_id)
+    batch_dir = posixpath.join(deltas, f"{A.BATCH}={batch_id}")
+    sums.write.mode("overwrite").partitionBy("year_month").parquet(batch_dir)
     A.write_batch(rows.select("file_name").distinct(), where.log, batch_id)
-    all_deltas = spark.read.parquet(deltas)
-    touched = spark.read.parquet(posixpath.join(deltas, f"{A.BATCH}={batch_id}")).select("year_month").distinct()
+    # The months of one batch: a short list, bounded by the calendar.
+    touched = [r.year_month for r in spark.read.parquet(batch_dir).select("year_month").distinct().collect()]
+    if not touched:
+        return
     totals = (
-        all_deltas.join(touched, "year_month", "left_semi")
+        spark.read.schema(SPEND_DELTAS).parquet(deltas)
+        .where(F.col("year_month").isin(touched))
         .groupBy(*SPEND_KEYS)
         .agg(F.abs(F.sum("delta")).cast(schemas.AMOUNT_SUM).alias("total"))
     )
