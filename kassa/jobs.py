@@ -58,11 +58,32 @@ class Inputs:
         """Ledger rows without ids (reports never look at ids), keyed by file and line."""
         return L.ledger_rows(self.tables.bank_export, self.rules, self.groups, columns)
 
+    @cached_property
+    def inputs(self) -> tuple[int, int]:
+        """Fingerprint of the tables the ledger is built from."""
+        names = ("bank_export", "category_rules", "category_groups")
+        return L.input_fingerprint(self.spark, [self.tables.path(n) for n in names])
+
+    def stored(self) -> DataFrame | None:
+        """The stored ledger when it was built from exactly these inputs."""
+        return L.current_ledger(self.spark, lambda: self.inputs)
+
     def ledger(self, columns=None) -> DataFrame:
-        """Ledger columns without ids; ``columns`` narrows what crosses the shuffle."""
+        """Ledger columns without ids; ``columns`` narrows what crosses the shuffle.
+
+        Read from the stored build when it is current, else computed.
+        """
+        stored = self.stored()
+        if stored is not None:
+            return stored.select(*[c for c in L.LEDGER_COLUMNS if c != "id" and (columns is None or c in columns)])
         return L.ledger_columns(self.ledger_rows(columns))
 
     def numbered_ledger(self) -> DataFrame:
+        """The ledger with ids: the stored build when current, else numbered now."""
+        stored = self.stored()
+        return stored if stored is not None else self.built_ledger()
+
+    def built_ledger(self) -> DataFrame:
         return L.number_ledger(self.ledger_rows())
 
     def raw_tomorrow(self) -> DataFrame:
@@ -169,7 +190,8 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the ledger, replace the stored table, and read it back by its catalog name."""
-    L.write_ledger(Inputs(spark, data_dir).numbered_ledger(), root)
+    inputs = Inputs(spark, data_dir)
+    L.write_ledger(inputs.built_ledger(), root, inputs.inputs)
     return scan_table(spark, L.LEDGER_NAMESPACE, L.LEDGER_TABLE).select(*L.LEDGER_COLUMNS)
 
 
@@ -281,9 +303,14 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the ledger, replace the stored one, and return it."""
-    numbered = Inputs(spark, data_dir).numbered_ledger()
-    L.write_ledger(numbered, root)
+    """Build the ledger, replace the stored one, and return it.
+
+    The stored build records the inputs it came from, so reports over the same
+    inputs read it instead of recomputing it.
+    """
+    inputs = Inputs(spark, data_dir)
+    numbered = inputs.built_ledger()
+    L.write_ledger(numbered, root, inputs.inputs)
     return numbered
 
 
@@ -294,7 +321,7 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None)
     new ledger in place.
     """
     inputs = Inputs(spark, data_dir)
-    L.write_ledger(inputs.numbered_ledger(), root)
+    L.write_ledger(inputs.built_ledger(), root, inputs.inputs)
     stored = L.read_ledger(spark, root)
     accepted = inputs.groups.accepted_categories()
     counts = stored.agg(

@@ -10,10 +10,11 @@ numbers the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.functions.dates import parse_iso_date
@@ -195,17 +196,74 @@ def build_ledger(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups)
 LEDGER_PARTITIONS = ["booking_year", "booking_month"]
 
 
-def write_ledger(ledger: DataFrame, root: str | None = None) -> str:
+# Table beside the ledger naming the inputs it was built from.
+LEDGER_INPUTS_TABLE = "transactions_inputs"
+
+
+def input_fingerprint(spark, paths: Sequence[str]) -> tuple[int, int]:
+    """(files, fingerprint) of the files under ``paths``.
+
+    The fingerprint folds each file's path, size and modification time into one
+    number, in any order, on the cluster; only the two numbers reach the driver,
+    and no file content is read.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    row = listing.select(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)).alias("fingerprint"),
+    ).first()
+    return int(row["files"]), int(row["fingerprint"])
+
+
+def _write_inputs(spark, fingerprint: tuple[int, int] | None, root: str | None) -> None:
+    files, mark = fingerprint if fingerprint is not None else (None, None)
+    record = spark.range(1).select(
+        F.lit(files).cast("long").alias("files"), F.lit(mark).cast("long").alias("fingerprint")
+    )
+    replace_table(record, LEDGER_NAMESPACE, LEDGER_INPUTS_TABLE, root, register=False)
+
+
+def write_ledger(ledger: DataFrame, root: str | None = None, inputs: tuple[int, int] | None = None) -> str:
     """Replace the stored ledger with ``ledger``; returns its path.
 
     The table is partitioned by booking year and month number, so readers that
     filter on them skip every other month's files. Numbered rows arrive
     range-partitioned by booking date, so each task writes into few months.
+    ``inputs`` (see ``input_fingerprint``) records what the ledger was built
+    from; the record is cleared before the table is replaced and written only
+    once it is complete, so a failed build never looks current.
     """
+    spark = ledger.sparkSession
+    _write_inputs(spark, None, root)
     dated = ledger.withColumns(
         {"booking_year": F.year("booking_date"), "booking_month": F.month("booking_date")}
     )
-    return replace_table(dated, LEDGER_NAMESPACE, LEDGER_TABLE, root, partition_by=LEDGER_PARTITIONS)
+    path = replace_table(dated, LEDGER_NAMESPACE, LEDGER_TABLE, root, partition_by=LEDGER_PARTITIONS)
+    if inputs is not None:
+        _write_inputs(spark, inputs, root)
+    return path
+
+
+def stored_inputs(spark, root: str | None = None) -> tuple[int, int] | None:
+    """The inputs the stored ledger was built from; None without a complete build."""
+    try:
+        record = spark.read.parquet(table_path(spark, LEDGER_NAMESPACE, LEDGER_INPUTS_TABLE, root)).first()
+    except AnalysisException:
+        return None
+    if record is None or record["fingerprint"] is None:
+        return None
+    return int(record["files"]), int(record["fingerprint"])
+
+
+def current_ledger(spark, inputs: Callable[[], tuple[int, int]], root: str | None = None) -> DataFrame | None:
+    """The stored ledger if it was built from exactly the ``inputs()``, else None.
+
+    ``inputs`` is only called when a complete build is stored.
+    """
+    recorded = stored_inputs(spark, root)
+    if recorded is None or recorded != tuple(inputs()):
+        return None
+    return read_ledger(spark, root)
 
 
 def read_ledger(

@@ -19,6 +19,10 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 }
 
 
+def table_file(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; known tables get their declared schema,
     so a stored export column is never re-typed on the way in."""
@@ -26,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return reader.parquet(table_file(data_dir, name))
 
 
 class Tables:
@@ -36,6 +40,9 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        return table_file(self.data_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -108,3 +108,22 @@ def test_stored_ledger_reads_only_the_chosen_month(spark, sf_small, scratch_dir)
     assert "PartitionFilters: [isnotnull(booking_month" in _plan(january)
     expected = sorted(tuple(r) for r in jobs.month_transactions(spark, sf_small).collect())
     assert sorted(tuple(r) for r in january.collect()) == expected
+
+
+def test_reports_use_a_stored_build_only_for_its_own_inputs(spark, sf_small, scratch_dir):
+    import os
+
+    from fixtures import GOLDEN, export_rows, write_tables
+
+    other = write_tables(spark, os.path.join(scratch_dir, "other-inputs"), export_rows(GOLDEN))
+    jobs.build_ledger(spark, sf_small)
+    assert jobs.Inputs(spark, sf_small).stored() is not None
+    assert jobs.Inputs(spark, other).stored() is None
+    from_store = sorted(tuple(r) for r in jobs.spend_share(spark, sf_small).collect())
+    recomputed = sorted(
+        tuple(r)
+        for r in reports.spend_share(
+            with_period(L.ledger_columns(jobs.Inputs(spark, sf_small).ledger_rows()), "month"), ["month"]
+        ).collect()
+    )
+    assert from_store == recomputed

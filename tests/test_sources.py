@@ -208,3 +208,6 @@ def test_failed_build_keeps_the_stored_ledger(spark, scratch_dir):
     with pytest.raises(PySparkException):
         jobs.build_ledger(spark, bad, root=root)
     assert L.read_ledger(spark, root).count() == 16
+    # The stored build still stands for the inputs it came from, and only for those.
+    assert L.current_ledger(spark, lambda: jobs.Inputs(spark, good).inputs, root) is not None
+    assert L.current_ledger(spark, lambda: jobs.Inputs(spark, bad).inputs, root) is None
