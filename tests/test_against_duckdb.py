@@ -11,7 +11,6 @@ from kassa import jobs
 from kassa.plans.duckdb_queries import BY_QUERY
 
 from compare import assert_same, duckdb_over
-from conftest import data_root
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
@@ -22,7 +21,7 @@ def test_matches_duckdb(spark, sf_medium, name):
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_matches_duckdb_on_odd_rows(spark, name):
-    odd = os.path.join(data_root(), "odd")
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_same(getattr(jobs, name)(spark, odd), duckdb_over(odd), BY_QUERY[name])
