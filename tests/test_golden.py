@@ -138,3 +138,15 @@ def test_recurring_payments(spark, scratch_dir):
     assert [(r.counterparty, r.months, r.first_month, r.last_month, r.total) for r in rows] == [
         ("landlord ltd", 3, "2024-01", "2024-03", Decimal("2750"))
     ]
+
+
+def test_surplus_can_credit_only_real_headroom(spark, golden):
+    from kassa.plans import budget
+    from kassa.plans.periods import month_names, with_period
+
+    ledger = with_period(jobs.Inputs(spark, golden).ledger(), "month")
+    strict = budget.BudgetShares(overspending_counts=False)
+    rows = _by(budget.monthly_budget(ledger, ["month"], spine=month_names(spark), shares=strict).collect(), "month")
+    assert (rows["January"].surplus, rows["February"].headroom, rows["February"].surplus) == (505, -430, 0)
+    allocation = _by(budget.budget_allocation(ledger, ["month"], spine=month_names(spark), shares=strict).collect(), "month", "parent_category")
+    assert allocation[("February", "savings")].total == pytest.approx(70)
