@@ -25,6 +25,7 @@ from kassa.operators.config import read_configuration
 from kassa.operators import quality as Q
 from kassa.operators.ids import dense_ids
 from kassa.plans import budget, ledger as L, maintenance, reports, selection
+from kassa.functions.dates import MONTH_NAMES
 from kassa.plans.periods import month_names, with_period
 from kassa.sources import deliveries as D
 from kassa.sources.exports import load_categorised, with_normalized_amount
@@ -64,23 +65,25 @@ class Inputs:
         names = ("bank_export", "category_rules", "category_groups")
         return L.input_fingerprint(self.spark, [self.tables.path(n) for n in names])
 
-    def stored(self) -> DataFrame | None:
-        """The stored ledger when it was built from exactly these inputs."""
-        return L.current_ledger(self.spark, lambda: self.inputs)
+    def stored(self, month: int | None = None) -> DataFrame | None:
+        """The stored ledger when it was built from exactly these inputs; with
+        ``month`` (1-12) only that month number's partitions are read."""
+        return L.current_ledger(self.spark, lambda: self.inputs, month=month)
 
-    def ledger(self, columns=None) -> DataFrame:
+    def ledger(self, columns=None, month: int | None = None) -> DataFrame:
         """Ledger columns without ids; ``columns`` narrows what crosses the shuffle.
 
-        Read from the stored build when it is current, else computed.
+        Read from the stored build when it is current (only month number
+        ``month`` if given, a hint the caller still filters on), else computed.
         """
-        stored = self.stored()
+        stored = self.stored(month)
         if stored is not None:
             return stored.select(*[c for c in L.LEDGER_COLUMNS if c != "id" and (columns is None or c in columns)])
         return L.ledger_columns(self.ledger_rows(columns))
 
-    def numbered_ledger(self) -> DataFrame:
+    def numbered_ledger(self, month: int | None = None) -> DataFrame:
         """The ledger with ids: the stored build when current, else numbered now."""
-        stored = self.stored()
+        stored = self.stored(month)
         return stored if stored is not None else self.built_ledger()
 
     def built_ledger(self) -> DataFrame:
@@ -405,20 +408,24 @@ def group_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.group_options(Inputs(spark, data_dir).ledger(["parent_category"]))
 
 
+def _month_number(month: str) -> int:
+    return MONTH_NAMES.index(month) + 1 if month in MONTH_NAMES else 0
+
+
 def month_transactions(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
     """Ledger rows booked in a month of the chosen name, any year."""
-    return selection.month_rows(Inputs(spark, data_dir).numbered_ledger(), month)
+    return selection.month_rows(Inputs(spark, data_dir).numbered_ledger(_month_number(month)), month)
 
 
 def month_expenses(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
     """Expense rows booked in a month of the chosen name, any year."""
-    return selection.month_expenses(Inputs(spark, data_dir).numbered_ledger(), month)
+    return selection.month_expenses(Inputs(spark, data_dir).numbered_ledger(_month_number(month)), month)
 
 
 def month_needs(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
     """The needs panel: needs rows of the chosen month name, credits included."""
     needed = ["booking_date", "category", "amount", "description", "transaction_type", "parent_category"]
-    return selection.month_needs(Inputs(spark, data_dir).ledger(needed), month)
+    return selection.month_needs(Inputs(spark, data_dir).ledger(needed, _month_number(month)), month)
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +483,7 @@ def month_spend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def january_spend_split(spark: SparkSession, data_dir: str, month: str = "January") -> DataFrame:
     """How one month name's spending, over all years, splits between the groups, in display order."""
-    rows = selection.month_rows(Inputs(spark, data_dir).ledger(REPORT_COLUMNS), month)
+    rows = selection.month_rows(Inputs(spark, data_dir).ledger(REPORT_COLUMNS, _month_number(month)), month)
     shares = reports.spend_share(rows, [])
     return shares.select(
         "parent_category", reports.group_position().alias("position"), "total", "relative_amount"

@@ -255,15 +255,18 @@ def stored_inputs(spark, root: str | None = None) -> tuple[int, int] | None:
     return int(record["files"]), int(record["fingerprint"])
 
 
-def current_ledger(spark, inputs: Callable[[], tuple[int, int]], root: str | None = None) -> DataFrame | None:
-    """The stored ledger if it was built from exactly the ``inputs()``, else None.
+def current_ledger(
+    spark, inputs: Callable[[], tuple[int, int]], root: str | None = None, month: int | None = None
+) -> DataFrame | None:
+    """The stored ledger if it was built from exactly the ``inputs()``, else None;
+    with ``month`` only that month number's partitions.
 
     ``inputs`` is only called when a complete build is stored.
     """
     recorded = stored_inputs(spark, root)
     if recorded is None or recorded != tuple(inputs()):
         return None
-    return read_ledger(spark, root)
+    return read_ledger(spark, root, month=month)
 
 
 def read_ledger(

@@ -119,6 +119,8 @@ def test_reports_use_a_stored_build_only_for_its_own_inputs(spark, sf_small, scr
     jobs.build_ledger(spark, sf_small)
     assert jobs.Inputs(spark, sf_small).stored() is not None
     assert jobs.Inputs(spark, other).stored() is None
+    january = jobs.month_transactions(spark, sf_small)
+    assert "booking_month" in _plan(january).split("PartitionFilters:")[1].split("]")[0]
     from_store = sorted(tuple(r) for r in jobs.spend_share(spark, sf_small).collect())
     recomputed = sorted(
         tuple(r)
