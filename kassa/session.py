@@ -14,13 +14,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for: ANSI semantics (bad casts fail instead of
 # silently becoming NULL), UTC timestamps and adaptive query execution so that
 # shuffle partition counts, join strategies and skewed partitions are re-planned
-# from runtime statistics.
+# from runtime statistics. Spark's cleaner removes the checkpoint files of
+# numbered ledgers once nothing refers to them any more.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
