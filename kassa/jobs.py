@@ -9,8 +9,10 @@ Input tables (Parquet, one per name under ``data_dir``):
 * ``category_groups``   budget group of each category
 
 Jobs that load or build a table write it under the session's warehouse
-directory and return what was written. Parameters such as the chosen
-category or month are keyword arguments with the panel's defaults.
+directory and return what was written. Reports read the stored ledger when it
+was built from exactly the current input files, and build it themselves
+otherwise. Parameters such as the chosen category or month are keyword
+arguments with the panel's defaults.
 """
 
 from __future__ import annotations
