@@ -266,7 +266,10 @@ def current_ledger(
     recorded = stored_inputs(spark, root)
     if recorded is None or recorded != tuple(inputs()):
         return None
-    return read_ledger(spark, root, month=month)
+    try:
+        return read_ledger(spark, root, month=month)
+    except AnalysisException:
+        return None
 
 
 def read_ledger(
