@@ -24,9 +24,10 @@ def spread_thin_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "Exchange" in physical or "AdaptiveSparkPlan" in physical:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores and df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    splits = df.rdd.getNumPartitions()
+    # The file list is only consulted while it is known to be short.
+    thin = splits < cores or (splits < 4 * cores and len(df.inputFiles()) < cores)
+    return df.repartition(cores, *keys) if thin else df
 
 
 def unique_rows(df: DataFrame) -> DataFrame:
