@@ -1,0 +1,28 @@
+"""When rows are spread before the per-row work."""
+
+from __future__ import annotations
+
+import os
+
+from kassa.operators.layout import spread_thin_input
+
+
+def _shuffles(df) -> bool:
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_one_file_table_is_spread(spark, sf_small):
+    lines = spark.read.parquet(os.path.join(sf_small, "bank_export.parquet"))
+    assert not _shuffles(lines)
+    assert _shuffles(spread_thin_input(lines, ["file_name", "line_no"]))
+
+
+def test_a_wide_scan_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100000, numPartitions=cores * 8)
+    assert spread_thin_input(wide, ["id"]) is wide
+
+
+def test_a_plan_that_already_shuffles_is_left_alone(spark, sf_small):
+    grouped = spark.read.parquet(os.path.join(sf_small, "bank_export.parquet")).groupBy("account_id").count()
+    assert spread_thin_input(grouped, ["account_id"]) is grouped
