@@ -3,9 +3,9 @@
 Texts whose weighted five-word shingles have a probability Jaccard index of 0.8 or
 more are linked, and linked texts form a class. Exact copies are put together first
 and take part as one text. Texts that agree in a band of their signatures share a
-bucket. A bucket does not compare all of its texts: one of them, the pivot, is
-verified against those that are not in its class yet. The buckets that still hold
-several classes then go another round with a new pivot, until a round adds no link.
+bucket. A bucket does not compare all of its texts: those outside its largest class are verified
+against a pivot of that class and against one of their own. The buckets that still
+hold several classes go another round with new pivots, until a round adds no link.
 
 Empty and null texts are copies of each other. A class is named by its least document
 id. Rows without an id are in no class. Rows that share an id are one document and
@@ -111,21 +111,28 @@ def near_duplicate_classes(
 
 
 def _round(buckets: DataFrame, labels: DataFrame, texts: DataFrame, turn: int, least: float) -> DataFrame:
-    """Verified links (a, b) between each bucket's pivot and its texts of other classes.
+    """Verified links (a, b) between each bucket's pivots and its texts outside the largest class.
 
-    The first pivot is the least text of a bucket, which most buckets of a group of
-    copies have in common; later ones are drawn anew for every bucket.
+    One pivot is of the bucket's largest class, one is an outsider itself, so a round
+    verifies two pairs per outsider at most. The first pivot of all is the least text,
+    which most buckets of a group of copies have in common; later ones are drawn anew.
     """
     labelled = buckets.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
     rank = F.col("node") if turn == 0 else F.xxhash64("bucket", "node", F.lit(turn))
-    pivots = (
-        labelled.groupBy("bucket")
-        .agg(F.min(F.struct(rank.alias("rank"), "node", "label")).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high"))
-        .where("low <> high").select("bucket", F.col("pivot.node").alias("a"), F.col("pivot.label").alias("of"))
+    drawn = F.min(F.struct(rank.alias("rank"), F.col("node").alias("a"))).alias("pick")
+    largest = (
+        labelled.groupBy("bucket", "label").agg((-F.count("*")).alias("size"), drawn)
+        .groupBy("bucket").agg(F.min(F.struct("size", "pick", "label")).alias("main"), F.count("*").alias("classes"))
+        .where("classes > 1").select("bucket", F.col("main.pick.a").alias("a"), F.col("main.label").alias("of"))
     )
-    pairs = labelled.join(pivots, "bucket").where("label <> of").select("a", F.col("node").alias("b")).distinct()
+    outsiders = labelled.join(largest, "bucket").where("label <> of")
+    pairs = outsiders.select("a", F.col("node").alias("b"))
+    if turn:
+        own = outsiders.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "label")).alias("pick"))
+        pairs = pairs.union(
+            outsiders.join(own, "bucket").where("label <> pick.label").select(F.col("pick.node"), F.col("node")))
     return (
-        pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.distinct().join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_verified(least), "a long, b long")
