@@ -141,8 +141,10 @@ def ingest_by_source(spark: SparkSession, data_dir: str, root: str | None = None
     accepted = statuses.where(F.col("status") == F.lit(D.LOADED))
     tomorrow_files = accepted.where(F.col("source") == D.TOMORROW).select("file_name")
     comdirect_files = accepted.where(F.col("source") == D.COMDIRECT).select("file_name")
-    raw_tomorrow = replace_table(load_categorised(t.bank_export, tomorrow_files), D.TOMORROW, RAW_TABLE, root)
-    raw_comdirect = replace_table(load_statements(t.statement_lines, comdirect_files), D.COMDIRECT, RAW_TABLE, root)
+    tomorrow = load_categorised(t.bank_export, tomorrow_files)
+    comdirect = load_statements(t.statement_lines, comdirect_files)
+    raw_tomorrow = replace_table(tomorrow, D.TOMORROW, RAW_TABLE, root)
+    raw_comdirect = replace_table(comdirect, D.COMDIRECT, RAW_TABLE, root)
     counts = [
         spark.read.parquet(path).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(src))
         for path, src in ((raw_tomorrow, D.TOMORROW), (raw_comdirect, D.COMDIRECT))
@@ -157,10 +159,8 @@ def raw_table_replace(spark: SparkSession, data_dir: str, root: str | None = Non
     with its rows and files.
     """
     inputs = Inputs(spark, data_dir)
-    written = [
-        (D.TOMORROW, replace_table(inputs.raw_tomorrow(), D.TOMORROW, RAW_TABLE, root)),
-        (D.COMDIRECT, replace_table(inputs.raw_comdirect(), D.COMDIRECT, RAW_TABLE, root)),
-    ]
+    loads = [(D.TOMORROW, inputs.raw_tomorrow()), (D.COMDIRECT, inputs.raw_comdirect())]
+    written = [(source, replace_table(raw, source, RAW_TABLE, root)) for source, raw in loads]
     frames = [
         spark.read.parquet(path).agg(
             F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files")
@@ -196,7 +196,8 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the ledger, replace the stored table, and read it back by its catalog name."""
     inputs = Inputs(spark, data_dir)
-    L.write_ledger(inputs.built_ledger(), root, inputs.inputs)
+    read = inputs.inputs  # taken before the files are read: later ones make the ledger outdated
+    L.write_ledger(inputs.built_ledger(), root, read)
     return scan_table(spark, L.LEDGER_NAMESPACE, L.LEDGER_TABLE).select(*L.LEDGER_COLUMNS)
 
 
@@ -314,8 +315,9 @@ def build_ledger(spark: SparkSession, data_dir: str, root: str | None = None) ->
     inputs read it instead of recomputing it.
     """
     inputs = Inputs(spark, data_dir)
+    read = inputs.inputs  # taken before the files are read: later ones make the ledger outdated
     numbered = inputs.built_ledger()
-    L.write_ledger(numbered, root, inputs.inputs)
+    L.write_ledger(numbered, root, read)
     return numbered
 
 
@@ -326,7 +328,8 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None)
     new ledger in place.
     """
     inputs = Inputs(spark, data_dir)
-    L.write_ledger(inputs.built_ledger(), root, inputs.inputs)
+    read = inputs.inputs  # taken before the files are read: later ones make the ledger outdated
+    L.write_ledger(inputs.built_ledger(), root, read)
     stored = L.read_ledger(spark, root)
     accepted = inputs.groups.accepted_categories()
     counts = stored.agg(

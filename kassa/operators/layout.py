@@ -1,35 +1,10 @@
-"""Partition layout helpers."""
+"""Removing repeated rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
-def spread_thin_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-spread ``df`` on ``keys`` when its scan is thinner than the cluster.
-
-    A large input arrives in many files and splits and is processed in parallel
-    where it is read. A table stored as a few files, or as one Parquet row
-    group (many byte splits, but only one holding rows), would otherwise be
-    handled by a few tasks; spreading it on a key costs one shuffle that a
-    following aggregation whose keys include ``keys`` reuses.
-
-    Only a plain scan (filters and projections) is probed: counting the splits
-    of a plan that already shuffles would make adaptive execution run it, and
-    such a plan is spread by its own shuffle anyway.
-    """
-    physical = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in physical or "AdaptiveSparkPlan" in physical:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    # The file list is only consulted while it is known to be short.
-    thin = splits < cores or (splits < 4 * cores and len(df.inputFiles()) < cores)
-    return df.repartition(cores, *keys) if thin else df
-
-
 def unique_rows(df: DataFrame) -> DataFrame:
     """One row per key, for inputs whose rows under one key are exact copies.
 

@@ -20,7 +20,6 @@ from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.functions.dates import parse_iso_date
 from kassa.operators.groups import BudgetGroups
 from kassa.operators.ids import dense_ids
-from kassa.operators.layout import spread_thin_input
 from kassa.operators.rules import RuleSet
 from kassa.schemas import LEDGER_COLUMNS
 from kassa.session import table_path
@@ -170,7 +169,7 @@ def ledger_rows(
     map-side combining) over narrow rows instead of a sort of every column,
     free text included.
     """
-    lines = spread_thin_input(main_account(export_lines).select(*LEDGER_INPUTS), ID_TIE_BREAK)
+    lines = main_account(export_lines).select(*LEDGER_INPUTS)
     classified = classify(lines, rules, groups)
     keep = list(columns) if columns is not None else [c for c in classified.columns if c not in ID_TIE_BREAK]
     return classified.select(*ID_TIE_BREAK, *keep).distinct()
@@ -196,6 +195,10 @@ def build_ledger(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups)
 LEDGER_PARTITIONS = ["booking_year", "booking_month"]
 
 
+# Part of every input record. Raise it when a change of the code changes the
+# ledger's rows, so that stored ledgers of the older code are not used any more.
+LEDGER_VERSION = 2
+
 # Table beside the ledger naming the inputs it was built from.
 LEDGER_INPUTS_TABLE = "transactions_inputs"
 
@@ -210,7 +213,7 @@ def input_fingerprint(spark, paths: Sequence[str]) -> tuple[int, int]:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
     row = listing.select(
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)).alias("fingerprint"),
+        F.coalesce(F.bit_xor(F.xxhash64(F.lit(LEDGER_VERSION), "path", "length", "modificationTime")), F.lit(0)).alias("fingerprint"),
     ).first()
     return int(row["files"]), int(row["fingerprint"])
 

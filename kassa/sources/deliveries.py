@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import parse_iso_date
-from kassa.operators.layout import spread_thin_input, unique_rows
+from kassa.operators.layout import unique_rows
 from kassa.sources.statements import PREAMBLE_LINES
 
 TOMORROW = "tomorrow"
@@ -106,7 +106,7 @@ def late_bookings(export_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     periods = deliveries.select("file_name", "period_start").dropDuplicates(["file_name"])
     narrow = export_lines.select("file_name", "line_no", "account_id", "booking_date")
-    lines = unique_rows(spread_thin_input(narrow, ["file_name", "line_no"]))
+    lines = unique_rows(narrow)
     booked = parse_iso_date("booking_date")
     return (
         lines.join(periods, "file_name")

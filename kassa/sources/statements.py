@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa import schemas
-from kassa.operators.layout import spread_thin_input, unique_rows
+from kassa.operators.layout import unique_rows
 from kassa.sources.exports import NULL_MARKER
 
 # Lines before the header in every file.
@@ -59,7 +59,7 @@ def rename_to_ledger(raw: DataFrame) -> DataFrame:
 def load_statements(lines: DataFrame, delivered: DataFrame | None = None, preamble: int = PREAMBLE_LINES) -> DataFrame:
     """Raw table of the semicolon source: lines of ``delivered`` files (if given),
     each (file_name, line_no) once, parsed into the header's columns."""
-    lines = spread_thin_input(lines.where(F.col("line_no") > preamble + 1), ["file_name", "line_no"])
+    lines = lines.where(F.col("line_no") > preamble + 1)
     if delivered is not None:
         lines = lines.join(delivered, "file_name", "left_semi")
     unique = unique_rows(lines)

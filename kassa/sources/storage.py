@@ -1,12 +1,14 @@
 """Writing tables: raw tables per source and the ledger, as Parquet under the warehouse.
 
-A table is fully replaced on every load, but only after its input has been
-resolved, so a missing input or an unknown source never destroys the previous
-load. Tables are also registered in the session catalog as ``namespace.table``.
+A table is fully replaced on every load: the new rows are written to a folder of
+their own, which takes the table's place once it is complete. A load that fails, at
+any point, leaves the previous table as it was. The previous folder stays beside the
+table as ``<table>-before-<id>`` until whoever runs the warehouse removes it. Tables are also registered in the session catalog as ``namespace.table``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -50,6 +52,20 @@ def _register(df: DataFrame, namespace: str, table: str, path: str, partitioned:
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def _put_in_place(spark, complete: str, path: str, mark: str) -> None:
+    """Let the folder ``complete`` take the place of ``path``, which is set aside."""
+    jvm = spark.sparkContext._jvm
+    new, old, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (complete, path, f"{path}-before-{mark}"))
+    files = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaced = files.exists(old)
+    if replaced and not files.rename(old, aside):
+        raise OSError(f"cannot set {path} aside; the new rows are in {complete}")
+    if not files.rename(new, old):
+        if replaced:
+            files.rename(aside, old)
+        raise OSError(f"cannot move {complete} to {path}")
+
+
 def replace_table(
     df: DataFrame,
     namespace: str,
@@ -58,18 +74,14 @@ def replace_table(
     partition_by: Sequence[str] = (),
     register: bool = True,
 ) -> str:
-    """Overwrite ``namespace.table`` with ``df`` and return the table's path.
-
-    ``df.schema`` is resolved first: a missing input path fails here, before
-    anything is replaced.
-    """
-    df.schema  # resolves the input files; raises if they do not exist
+    """Replace ``namespace.table`` by the rows of ``df`` and return the table's path."""
     path = table_path(df.sparkSession, namespace, table, root)
-    # A full replacement, whatever the session's partition overwrite mode says.
-    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
+    mark = uuid.uuid4().hex
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(f"{path}-{mark}")
+    _put_in_place(df.sparkSession, f"{path}-{mark}", path, mark)
     if register:
         _register(df, namespace, table, path, bool(partition_by))
     return path

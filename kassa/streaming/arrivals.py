@@ -40,7 +40,8 @@ BATCH = "batch_id"
 
 def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming whole files arriving under ``inbox``: one row per file, with its metadata."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    # By default files dated a week before the newest one seen are never read.
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(inbox, wholetext=True).select("value", "_metadata")
@@ -60,7 +61,9 @@ def arrival_lines(batch: DataFrame, inbox: str) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # an unreadable table is not a missing one
         return None
 
 

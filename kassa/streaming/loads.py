@@ -167,7 +167,9 @@ def _add_spend(spark: SparkSession, rows: DataFrame, deltas: str, where: StreamL
     sums.write.mode("overwrite").partitionBy("year_month").parquet(batch_dir)
     A.write_batch(rows.select("file_name").distinct(), where.log, batch_id)
     # The months of one batch: a short list, bounded by the calendar.
-    touched = [r.year_month for r in spark.read.parquet(batch_dir).select("year_month").distinct().collect()]
+    # The schema is given, as a batch of repeated files only writes no rows.
+    written = spark.read.schema(SPEND_DELTAS).parquet(batch_dir)
+    touched = [r.year_month for r in written.select("year_month").distinct().collect()]
     if not touched:
         return
     totals = (

@@ -9,28 +9,19 @@ from pyspark.sql import SparkSession
 
 from kassa import schemas
 
-# Ordered rules of the same shape as a real rule set, naming invented merchants.
+# One rule for each way a rule can decide in the bookings below, in evaluation order:
+# the bank's category, an exact name, a name pattern, texts equal to, starting with and
+# containing a pattern, and the sign of the amount. WebWallet's hotel bookings meet
+# two rules, so that the order shows.
 RULES = [
-    (10, "raw_category", "equals", "leisure & entertainment", "leisure"),
-    (20, "raw_category", "equals", "healthcare & pharmacies", "healthcare"),
-    (30, "raw_category", "equals", "bars & restaurants", "restaurants"),
-    (40, "sender_or_recipient", "equals", "Fibre Coop", "utilities"),
-    (50, "sender_or_recipient", "equals", "Example Bank", "utilities"),
-    (60, "sender_or_recipient", "equals", "Food Charity", "donations"),
-    (70, "sender_or_recipient", "equals", "WebWallet", "leisure"),
-    (80, "sender_or_recipient", "ilike", "% Orchard %", "investments"),
-    (90, "description", "ilike", "Main Account - Savings", "savings"),
-    (100, "description", "ilike", "solarfund %", "investments"),
-    (110, "description", "ilike", "%lease%", "rent"),
-    (120, "description", "ilike", "%Service Charge%", "rent"),
-    (130, "description", "ilike", "city gym %", "leisure"),
-    (140, "description", "ilike", "%HOTEL%", "travel"),
-    (150, "description", "ilike", "SKYAIR%", "travel"),
-    (160, "description", "ilike", "TRIPS.EXAMPLE%", "travel"),
-    (170, "description", "ilike", "Fuel Stop%", "travel"),
-    (180, "description", "ilike", "GARAGE ONE, SPRINGFIELD", "travel"),
-    (190, "description", "ilike", "ROAD CLUB, SPRINGFIELD", "travel"),
-    (200, "amount", "above", "0", "income"),
+    (1, "raw_category", "equals", "bars & restaurants", "restaurants"),
+    (2, "sender_or_recipient", "equals", "Fibre Coop", "utilities"),
+    (3, "sender_or_recipient", "equals", "WebWallet", "leisure"),
+    (4, "sender_or_recipient", "ilike", "% Orchard %", "investments"),
+    (5, "description", "ilike", "Main Account - Savings", "savings"),
+    (6, "description", "ilike", "SKYAIR%", "travel"),
+    (7, "description", "ilike", "%lease%", "rent"),
+    (8, "amount", "above", "0", "income"),
 ]
 
 # Budget group of each category.

@@ -31,7 +31,7 @@ def test_first_matching_rule_wins_and_null_never_matches(spark):
         spark,
         rules,
         [
-            ("bars & restaurants", "WebWallet", "Dinner at hotel", Decimal("-200")),  # rule 30 beats 70 and 140
+            ("bars & restaurants", "WebWallet", "Dinner at hotel", Decimal("-200")),  # rule 1 beats rule 3
             ("shopping", "webwallet", "Socks", Decimal("-9")),  # equality respects case
             ("education", "Orchard School", None, Decimal("-31")),  # '% Orchard %' needs both spaces
             ("other", "SkyAir", "skyair refund", Decimal("80")),  # a refund keeps its spending rule
@@ -40,10 +40,10 @@ def test_first_matching_rule_wins_and_null_never_matches(spark):
         ],
     )
     assert got == [
-        ("restaurants", 30),
+        ("restaurants", 1),
         ("shopping", None),
         ("education", None),
-        ("travel", 150),
+        ("travel", 6),
         (None, None),
         ("groceries", None),
     ]
