@@ -17,6 +17,7 @@ INPUTS = 8           # size of a word's input
 STATES = 8           # size of a recurrent state, per direction
 BUCKETS = 1 << 15    # trained vectors; the lower half for words, the upper for n-grams
 GRAMS = (3, 5)
+CHUNK_WORDS = 20_000  # words whose n-grams are held in memory at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,6 +27,13 @@ def features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     A word has one bucket for itself and one per character n-gram, its borders
     counting as characters.
     """
+    parts = [_features(words[k:k + CHUNK_WORDS]) for k in range(0, len(words), CHUNK_WORDS)]
+    if not parts:
+        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     text = "".join(f"\x02{w}\x03" for w in words)
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     length = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
@@ -50,7 +58,7 @@ def features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     owners.append(np.arange(len(words)))
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return np.concatenate(buckets)[order].astype(np.int64), np.bincount(owners, minlength=len(words))
+    return np.concatenate(buckets)[order].astype(np.int32), np.bincount(owners, minlength=len(words))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -87,10 +95,11 @@ class Model:
 
     def word_inputs(self, words: Sequence[str]) -> np.ndarray:
         """The inputs of words, one row each."""
-        if not words:
-            return np.zeros((0, INPUTS), dtype=np.float32)
-        buckets, counts = features(words)
-        return _means(self.p["vectors"][buckets], counts)
+        inputs = np.zeros((len(words), INPUTS), dtype=np.float32)
+        for k in range(0, len(words), CHUNK_WORDS):
+            buckets, counts = features(words[k:k + CHUNK_WORDS])
+            inputs[k:k + CHUNK_WORDS] = _means(self.p["vectors"][buckets], counts)
+        return inputs
 
     def all_logits(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """``logits`` of any number of windows, a few at a time so that they stay in cache."""

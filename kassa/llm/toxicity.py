@@ -48,14 +48,14 @@ def learn(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS)
         docs.select("doc_id", "text").join(F.broadcast(picks[0].union(picks[1])), "doc_id")
         .select("doc_id", "toxic", F.expr(word_array("lower(coalesce(text, ''))")).alias("words"))
         .selectExpr("doc_id", "toxic", f"""array_distinct(transform(sequence(0, {last}),
-            k -> slice(words, 1 + cast(greatest(0, size(words) - {size}) * k / {last} AS int), {size}))) AS windows""")
+            k -> array_join(slice(words, 1 + cast(greatest(0, size(words) - {size}) * k / {last} AS int), {size}), ' '))) AS windows""")
         .collect()
     )
     return fit(sorted((r.toxic, r.doc_id, r.windows) for r in rows))
 
 
-def fit(rows: list[tuple[int, int, list[list[str]]]]) -> gru.Model:
-    """Train on (label, document, windows of words) rows.
+def fit(rows: list[tuple[int, int, list[str]]]) -> gru.Model:
+    """Train on (label, document, windows as texts) rows.
 
     Every fifth document only serves to set the level at which a text counts as
     toxic: halfway between the two kinds, where fewest shares of either are wrong.
@@ -64,7 +64,8 @@ def fit(rows: list[tuple[int, int, list[list[str]]]]) -> gru.Model:
     numbers: dict[str, int] = {}
     windows, kinds, owners = [], [], []
     for owner, (toxic, _, texts) in enumerate(rows):
-        for words in texts:
+        for text in texts:
+            words = text.split()[:size]
             windows.append([numbers.setdefault(w, len(numbers)) for w in words] + [-1] * (size - len(words)))
             kinds.append(toxic)
             owners.append(owner)
