@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassa.llm.frames import read_table
+from kassa.llm.frames import read_table, stored
 from kassa.llm.tokens import piece_encoder
 
 BUCKET = 1024  # lengths whose running sums are taken in one task
@@ -47,7 +47,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``documents_over`` for longer ones, ``truncated_tokens`` for the total left when
     every document is cut at L, and ``share_within`` for the quantile that L is.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents")).withColumns({
+    # Stored, because the sums read it twice and the texts should be encoded once.
+    counts = stored(lengths.groupBy("length").agg(F.count("*").alias("documents")), "length-counts").withColumns({
         "bucket": F.expr(f"length div {BUCKET}"),
         "tokens": F.col("length") * F.col("documents"),
     })
