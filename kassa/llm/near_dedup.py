@@ -3,9 +3,9 @@
 Texts whose weighted five-word shingles have a probability Jaccard index of 0.8 or
 more are linked, and linked texts form a class. Exact copies are put together first
 and take part as one text. Texts that agree in a band of their signatures share a
-bucket. A bucket does not compare all of its texts: those outside its largest class are verified
-against a pivot of that class and against one of their own. The buckets that still
-hold several classes go another round with new pivots, until a round adds no link.
+bucket. All texts of a bucket are verified against its least one, which settles most of
+them. Those that stay outside the bucket's largest class are then compared with all
+others of the bucket, in blocks of bounded size, so no link within a bucket is lost.
 
 Empty and null texts are copies of each other. A class is named by its least document
 id. Rows without an id are in no class. Rows that share an id are one document and
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from kassa.llm.components import components
 from kassa.llm.frames import read_table, stored
-from kassa.llm.prob_minhash import band_keys, shingles, similarity
+from kassa.llm.prob_minhash import band_keys, shingles, similarity, similarity_bounds
 
 LEAST_SIMILARITY = 0.8
 BLOCK_CHARS = 2_000_000
+BLOCK_TEXTS = 1_000
 
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
@@ -92,53 +93,84 @@ def near_duplicate_classes(
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = stored(members.join(shared, "bucket"), "buckets")
     candidates = buckets.select(F.col("node").alias("id")).distinct()
-    compared = stored(texts.join(candidates, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    compared = stored(texts.join(candidates, "id", "left_semi").dropDuplicates(["id"])
+                      .withColumn("chars", F.length("text")), "candidate-texts")
 
+    links = stored(_links_to_least(buckets, compared, least_similarity), "near-links")
+    further = stored(_links_of_outsiders(buckets, links, compared, least_similarity), "further-links")
     same_id = copies.select(F.col("id").alias("a"), F.col("node").alias("b"))
-    links = None
-    labels = buckets.sparkSession.createDataFrame([], "node long, label long")
-    turn = 0
-    while True:
-        found = stored(_round(buckets, labels, compared, turn, least_similarity), "near-links")
-        if found.isEmpty() and turn > 0:
-            break
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        turn += 1
-    classes = components(links.union(same_id))
+    classes = components(links.union(further).union(same_id))
     return copies.select("id").distinct().join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("label", "id").alias("class_id"))
 
 
-def _round(buckets: DataFrame, labels: DataFrame, texts: DataFrame, turn: int, least: float) -> DataFrame:
-    """Verified links (a, b) between each bucket's pivots and its texts outside the largest class.
-
-    One pivot is of the bucket's largest class, one is an outsider itself, so a round
-    verifies two pairs per outsider at most. The first pivot of all is the least text,
-    which most buckets of a group of copies have in common; later ones are drawn anew.
-    """
-    labelled = buckets.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    rank = F.col("node") if turn == 0 else F.xxhash64("bucket", "node", F.lit(turn))
-    drawn = F.min(F.struct(rank.alias("rank"), F.col("node").alias("a"))).alias("pick")
-    largest = (
-        labelled.groupBy("bucket", "label").agg((-F.count("*")).alias("size"), drawn)
-        .groupBy("bucket").agg(F.min(F.struct("size", "pick", "label")).alias("main"), F.count("*").alias("classes"))
-        .where("classes > 1").select("bucket", F.col("main.pick.a").alias("a"), F.col("main.label").alias("of"))
-    )
-    outsiders = labelled.join(largest, "bucket").where("label <> of")
-    pairs = outsiders.select("a", F.col("node").alias("b"))
-    if turn:
-        own = outsiders.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "label")).alias("pick"))
-        pairs = pairs.union(
-            outsiders.join(own, "bucket").where("label <> pick.label").select(F.col("pick.node"), F.col("node")))
+def _links_to_least(buckets: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Verified links (a, b) of each bucket's least text ``a``, which groups of copies mostly have in common."""
+    pivots = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
+    pairs = buckets.join(pivots, "bucket").where("a <> node").select("a", F.col("node").alias("b")).distinct()
     return (
-        pairs.distinct().join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_verified(least), "a long, b long")
     )
 
 
+def _links_of_outsiders(buckets: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between texts outside a bucket's largest class and any others of the bucket.
+
+    A bucket is dealt into blocks by a hash, and each two blocks meet in a group of their own.
+    """
+    labels = links.union(links.select("a", "a")).groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
+    sized = buckets.join(texts.select(F.col("id").alias("node"), "chars"), "node").join(labels, "node", "left").select(
+        "bucket", "node", "chars", F.coalesce("label", "node").alias("label"))
+    unsettled = (
+        sized.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+        .groupBy("bucket").agg(
+            F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("classes"),
+            F.ceil(F.greatest(F.sum("n") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+        # The least text of a bucket has met all others, so two texts are settled.
+        .where("classes > 1 AND (classes > 2 OR main.n > 1)").select("bucket", "main.label", "blocks")
+        .withColumnRenamed("label", "largest")
+    )
+    dealt = sized.join(unsettled, "bucket").select(
+        "bucket", "node", "label", (F.col("label") != F.col("largest")).alias("outside"),
+        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return (
+        dealt.join(texts.select(F.col("id").alias("node"), "text"), "node")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("bucket", "low", "high").applyInArrow(_compared(least), "a long, b long")
+        .distinct()
+    )
+
+
+def _compared(least: float):
+    def compare(group: pa.Table) -> pa.Table:
+        node, label, outside, block = (group[c].to_numpy() for c in ("node", "label", "outside", "block"))
+        owner, hashes, count = shingles(group["text"].to_pylist())
+        edge = np.searchsorted(owner, np.arange(len(node) + 1))
+        part = lambda k: slice(edge[k], edge[k + 1])
+        asks = np.flatnonzero(outside)
+        bound = similarity_bounds(owner, hashes, count, len(node), asks)
+        possible = (bound >= least - 1e-4) & (label[asks, None] != label)
+        if group["low"][0] != group["high"][0]:
+            possible &= block[asks, None] != block
+        found = []
+        for at in np.flatnonzero(possible.any(axis=1)):
+            a, linked = asks[at], set()
+            others = np.flatnonzero(possible[at])
+            # One link to each class is enough; the likeliest come first.
+            for b in others[np.argsort(-bound[at, others])]:
+                if label[b] not in linked and similarity(hashes[part(a)], count[part(a)], hashes[part(b)], count[part(b)]) >= least:
+                    linked.add(label[b])
+                    found.append((node[a], node[b]))
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return compare
+
+
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class: the one with the least id.
 

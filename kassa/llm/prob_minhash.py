@@ -122,3 +122,31 @@ def similarity(hashes_a: np.ndarray, count_a: np.ndarray, hashes_b: np.ndarray,
     below = np.concatenate([[0.0], np.cumsum(b)])[start]
     both = (a > 0) & (b > 0)
     return float((1 / (above[both] / a[both] + below[both] / b[both])).sum())
+
+
+def similarity_bounds(
+    owner: np.ndarray, hashes: np.ndarray, count: np.ndarray, texts: int, asks: np.ndarray
+) -> np.ndarray:
+    """What the similarity of each text of ``asks`` (rows) to each other text (columns) is at most.
+
+    With a mean share m of the two texts' weight on shingles that the other one lacks,
+    the probability Jaccard index is at most (1 - m) / (1 + m). It is just that if both
+    have equally many shingles, all different.
+    """
+    _, column, texts_with = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = texts_with[column] > 1
+    weight = (count / np.bincount(owner, count, texts)[owner])[common].astype(np.float32)
+    owner = owner[common]
+    _, column = np.unique(column[common], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, weight, column = owner[order], weight[order], column[order]
+    shared = np.zeros((len(asks), texts), dtype=np.float32)
+    width = 4096  # columns at a time bound the memory
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        now = slice(*np.searchsorted(column, (start, start + width)))
+        weights = np.zeros((texts, width), dtype=np.float32)
+        weights[owner[now], column[now] - start] = weight[now]
+        has = (weights > 0).astype(np.float32)
+        shared += weights[asks] @ has.T + has[asks] @ weights.T
+    apart = 1 - shared / 2
+    return (1 - apart) / (1 + apart)

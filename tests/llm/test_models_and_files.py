@@ -9,9 +9,10 @@ import zlib
 import numpy as np
 import pytest
 
+from kassa.llm import near_dedup
 from kassa.llm.chat import conversation_digests, messages, parsed, rendered
 from kassa.llm.near_dedup import near_duplicate_classes, without_near_duplicates
-from kassa.llm.prob_minhash import shingles, signatures, similarity
+from kassa.llm.prob_minhash import shingles, signatures, similarity, similarity_bounds
 from kassa.llm.range_coder import pack, unpack
 from kassa.llm.token_files import write_and_read
 from kassa.llm.toxicity import learn, scored
@@ -40,6 +41,36 @@ def test_near_duplicates_share_a_class(spark, prose, odd_texts):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_outsiders_of_a_group_find_their_links_across_blocks(spark, prose, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 25)
+    base, draw = prose(5, 120).split(), random.Random(6)
+    texts = [" ".join(base)]
+    while len(texts) < 90:  # made-up copies of copies drift away from the first text
+        words = draw.choice(texts).split()
+        words[draw.randrange(len(words))] = f"new{len(texts)}"
+        texts.append(" ".join(words))
+    owner, hashes, count = shingles(texts)
+    own = [(hashes[owner == k], count[owner == k]) for k in range(len(texts))]
+    exact = np.array([[similarity(*a, *b) for b in own] for a in own])
+    bounds = similarity_bounds(owner, hashes, count, len(texts), np.arange(len(texts)))
+    np.fill_diagonal(bounds, 1)
+    assert (bounds >= exact - 1e-4).all() and (exact < 0.8).any()
+    label = np.arange(len(texts))
+    for _ in texts:
+        label = np.where(exact >= 0.8, label, len(texts)).min(axis=1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(label.tolist()))
+
+
+def test_bounds_hold_for_repeated_shingles(prose):
+    texts = [(prose(k, 6) + " ") * n + prose(9, m) for k in (1, 2) for n in (0, 1, 9) for m in (5, 30)]
+    owner, hashes, count = shingles(texts)
+    own = [(hashes[owner == k], count[owner == k]) for k in range(len(texts))]
+    bounds = similarity_bounds(owner, hashes, count, len(texts), np.arange(len(texts)))
+    np.fill_diagonal(bounds, 1)
+    assert (bounds >= np.array([[similarity(*a, *b) for b in own] for a in own]) - 1e-4).all()
+
+
 def test_chat_folds_events_and_reads_back_any_text(spark):
     # Made-up log: an edit, a regenerated answer and texts that hold the template's marks.
     log = [
