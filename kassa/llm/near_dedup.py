@@ -148,6 +148,7 @@ def _links_of_outsiders(buckets: DataFrame, links: DataFrame, texts: DataFrame,
 def _compared(least: float):
     def compare(group: pa.Table) -> pa.Table:
         node, label, outside, block = (group[c].to_numpy() for c in ("node", "label", "outside", "block"))
+        label = label.copy()
         owner, hashes, count = shingles(group["text"].to_pylist())
         edge = np.searchsorted(owner, np.arange(len(node) + 1))
         part = lambda k: slice(edge[k], edge[k + 1])
@@ -158,13 +159,14 @@ def _compared(least: float):
             possible &= block[asks, None] != block
         found = []
         for at in np.flatnonzero(possible.any(axis=1)):
-            a, linked = asks[at], set()
-            others = np.flatnonzero(possible[at])
-            # One link to each class is enough; the likeliest come first.
-            for b in others[np.argsort(-bound[at, others])]:
-                if label[b] not in linked and similarity(hashes[part(a)], count[part(a)], hashes[part(b)], count[part(b)]) >= least:
-                    linked.add(label[b])
+            a, others = asks[at], np.flatnonzero(possible[at])
+            others = others[np.argsort(-bound[at, others])]
+            # One link joins two classes, so further ones between them are not looked for.
+            while len(others := others[label[others] != label[a]]):
+                b, others = others[0], others[1:]
+                if similarity(hashes[part(a)], count[part(a)], hashes[part(b)], count[part(b)]) >= least:
                     found.append((node[a], node[b]))
+                    label[label == label[b]] = label[a]
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
