@@ -4,8 +4,13 @@ A seed is a mask over a few consecutive words: it hashes some of them and ignore
 the rest, so a hit survives substitutions at the ignored places. Benchmark items are
 hashed at every place with every mask. Documents are hashed at every place with one
 mask, the masks taking turns, so an unchanged passage a few words longer than a mask
-is hit by all of them. Hits that agree in how far document and item are shifted form
-an overlap, which is then compared word by word with a margin on both sides.
+is hit by all of them.
+
+An overlap is found in either of two ways. The equal words under hits are counted
+together as long as document and item are shifted about alike, so words put in or left
+out do not matter; a dozen of them are a quotation, or half of a shorter item. And the
+stretch between hits of one shift is compared word by word with a margin on both sides,
+which finds altered passages and those that the end of a text cuts short.
 
 Words are runs without ASCII white space, in lower case. Null and empty texts, and
 items shorter than a mask, match nothing. Rows that repeat both id and text are one
@@ -23,6 +28,8 @@ MASKS = ("11011011", "10111101")
 MARGIN = 8              # words compared before and after the hits of an overlap
 LEAST_AGREEMENT = 0.75  # share of compared words that must be equal
 LEAST_WORDS = 8         # equal words an overlap needs
+QUOTED_WORDS = 12       # equal words that are a quotation, whatever surrounds them
+SLIP = 8                # words put in or left out between parts of one quotation
 BROADCAST_SEEDS = 500_000  # seeds of a benchmark sent to every executor; more are shuffled
 
 _SPAN = len(MASKS[0])
@@ -82,7 +89,7 @@ def overlaps(
     spans = (
         _document_seeds(docs).join(seeds, "seed")
         .groupBy("id", "digest", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit"))
+        .agg(F.collect_set("item_at").alias("hits"))
     )
     spans = stored(spans, "seed-hits").withColumnsRenamed({"id": "of", "item": "of_item"})
     compared = (
@@ -91,20 +98,39 @@ def overlaps(
         .withColumn("words", F.expr(word_array("lower(text)")))
         .selectExpr(
             "id", "digest", "item", "shift", "words", "item_words",
-            f"greatest(0, -shift, first_hit - {MARGIN}) AS item_start",
-            f"least(size(item_words), size(words) - shift, last_hit + {_SPAN + MARGIN}) AS item_end",
+            f"array_distinct(flatten(transform(hits, h -> sequence(h, h + {_SPAN - 1})))) AS under",
+            f"greatest(0, -shift, array_min(hits) - {MARGIN}) AS item_start",
+            f"least(size(item_words), size(words) - shift, array_max(hits) + {_SPAN + MARGIN}) AS item_end",
         )
-        .where("item_end > item_start")
         .selectExpr(
-            "id", "digest", "item", "item_start + shift AS doc_start", "item_start", "item_end - item_start AS compared",
+            "id", "digest", "item", "shift", "size(item_words) AS item_size", "under", "item_start", "item_end - item_start AS compared",
+            "filter(under, k -> get(words, k + shift) = get(item_words, k)) AS quoted",
             "size(filter(sequence(item_start, item_end - 1), k -> get(words, k + shift) = get(item_words, k))) AS equal",
         )
     )
+    compared = stored(compared, "compared-passages")
+    found = _quotations(compared).union(
+        compared.where(f"equal >= {LEAST_WORDS} AND equal >= {LEAST_AGREEMENT} * compared")
+        .selectExpr("id", "digest", "item", "equal", "compared", "item_start + shift AS doc_start", "item_start"))
     best = F.max(F.struct("equal", "compared", "doc_start", "item_start")).alias("best")
+    return found.groupBy("id", "digest", "item").agg(best).select("id", "digest", "item", "best.*")
+
+
+def _quotations(compared: DataFrame) -> DataFrame:
+    """Overlaps with enough equal words under hits, whose shifts differ by a few words.
+
+    Shifts are dealt into two rows of ranges that lie half a range apart, so any two
+    shifts that differ by ``SLIP`` at most have a range in common.
+    """
+    ranges = f"array(struct(0, floor(shift / {2 * SLIP})), struct(1, floor((shift + {SLIP}) / {2 * SLIP})))"
+    together = "size(array_distinct(flatten(collect_list({}))))"
     return (
-        compared.where(f"equal >= {LEAST_WORDS} AND equal >= {LEAST_AGREEMENT} * compared")
-        .groupBy("id", "digest", "item").agg(best)
-        .select("id", "digest", "item", "best.*")
+        compared.withColumn("range", F.explode(F.expr(ranges)))
+        .groupBy("id", "digest", "item", "item_size", "range")
+        .agg(F.expr(together.format("quoted")).alias("equal"), F.expr(together.format("under")).alias("compared"),
+             F.min(F.expr("array_min(under) + shift")).alias("doc_start"), F.min(F.array_min("under")).alias("item_start"))
+        .where(f"equal >= greatest({LEAST_WORDS}, least({QUOTED_WORDS}, item_size / 2))")
+        .select("id", "digest", "item", "equal", "compared", "doc_start", "item_start")
     )
 
 

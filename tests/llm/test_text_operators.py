@@ -72,6 +72,18 @@ def test_benchmark_passages_are_found_despite_substitutions(spark, prose):
     assert without_benchmark_passages(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_benchmark_passages_are_found_in_part_and_with_words_put_in_or_left_out(spark, prose):
+    item, short, around = prose(7, 50).split(), prose(8, 15).split(), prose(9, 60)
+    quotes = [item[18:31], item[:13], item[:25] + ["zzz"] + item[25:], item[:25] + item[26:], short[:7] + ["zzz"] + short[7:],
+              item[:12] + prose(3, 26).split() + item[38:], item[20:28], short[:6]]
+    docs = spark.createDataFrame([(i, f"{around} {' '.join(q)} {around}") for i, q in enumerate(quotes)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {r.id: r for r in overlaps(docs, bench).collect()}
+    assert set(found) == {0, 1, 2, 3, 4, 5}
+    assert (found[0].doc_start, found[0].item_start, found[0].equal) == (60, 18, 13)
+    assert (found[2].equal, found[3].equal) == (50, 49)
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     draw = np.random.default_rng(5)
     rows = [(i, [None, "a", "b", "c"][i % 4] if i % 3 else "a", int(draw.integers(0, 400))) for i in range(3000)]
