@@ -1,10 +1,8 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 A seed is a mask over a few consecutive words: it hashes some of them and ignores
-the rest, so a hit survives substitutions at the ignored places. Benchmark items are
-hashed at every place with every mask. Documents are hashed at every place with one
-mask, the masks taking turns, so an unchanged passage a few words longer than a mask
-is hit by all of them.
+the rest, so a hit survives substitutions at the ignored places. Benchmark items and
+documents are hashed at every place with every mask.
 
 An overlap is found in either of two ways. The equal words under hits are counted
 together as long as document and item are shifted about alike, so words put in or left
@@ -41,34 +39,18 @@ def _seed(mask: int) -> str:
     return f"xxhash64({mask}, {', '.join(f'get(hashes, i + {k})' for k in places)})"
 
 
-def _places(value: str) -> str:
-    """SQL array of ``value`` at every place ``i`` where a mask fits.
+def _seeds(texts: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep``, and place and hash of every seed of a table with ``text``.
 
     It is exploded with ``posexplode_outer``: to a plain explode Spark adds a filter
     on the array, and would compute every array twice.
     """
-    return f"CASE WHEN size(hashes) >= {_SPAN} THEN transform(sequence(0, size(hashes) - {_SPAN}), i -> {value}) END"
-
-
-def _hashes(text: str) -> str:
-    return f"transform({word_array(f'lower({text})')}, w -> xxhash64(w))"
-
-
-def _benchmark_seeds(items: DataFrame) -> DataFrame:
     every = ", ".join(_seed(m) for m in range(len(MASKS)))
+    seeds = f"flatten(transform(sequence(0, size(hashes) - {_SPAN}), i -> array({every})))"
     return (
-        items.selectExpr("item", f"{_hashes('text')} AS hashes")
-        .selectExpr("item", f"posexplode_outer({_places(f'array({every})')}) AS (item_at, seeds)")
-        .where("seeds IS NOT NULL")
-        .select("item", "item_at", F.explode("seeds").alias("seed"))
-    )
-
-
-def _document_seeds(docs: DataFrame) -> DataFrame:
-    turns = " ".join(f"WHEN {m} THEN {_seed(m)}" for m in range(len(MASKS)))
-    return (
-        docs.selectExpr("id", "xxhash64(text) AS digest", f"{_hashes('text')} AS hashes")
-        .selectExpr("id", "digest", f"posexplode_outer({_places(f'CASE i % {len(MASKS)} {turns} END')}) AS (at, seed)")
+        texts.selectExpr(*keep, f"transform({word_array('lower(text)')}, w -> xxhash64(w)) AS hashes")
+        .selectExpr(*keep, f"posexplode_outer(CASE WHEN size(hashes) >= {_SPAN} THEN {seeds} END) AS (n, seed)")
+        .selectExpr(*keep, f"n div {len(MASKS)} AS at", "seed")
     )
 
 
@@ -83,11 +65,11 @@ def overlaps(
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     items = benchmark.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{item_text_col}`").alias("text")).distinct()
-    seeds = stored(_benchmark_seeds(items), "benchmark-seeds")
+    seeds = stored(_seeds(items, "item").where("seed IS NOT NULL").withColumnRenamed("at", "item_at"), "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     spans = (
-        _document_seeds(docs).join(seeds, "seed")
+        _seeds(docs.withColumn("digest", F.xxhash64("text")), "id", "digest").join(seeds, "seed")
         .groupBy("id", "digest", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("hits"))
     )

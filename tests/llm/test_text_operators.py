@@ -84,6 +84,15 @@ def test_benchmark_passages_are_found_in_part_and_with_words_put_in_or_left_out(
     assert (found[2].equal, found[3].equal) == (50, 49)
 
 
+def test_every_place_of_a_document_is_compared_with_every_mask(spark, prose):
+    item, around = prose(7, 12).split(), prose(9, 21).split()
+    # Only the first mask at the item's third word ignores both of the replaced words.
+    altered = [w if i not in (4, 7) else "zzz" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(n, " ".join(around[:n] + altered)) for n in (20, 21)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.id for r in overlaps(docs, bench).collect()} == {20, 21}
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     draw = np.random.default_rng(5)
     rows = [(i, [None, "a", "b", "c"][i % 4] if i % 3 else "a", int(draw.integers(0, 400))) for i in range(3000)]
