@@ -3,8 +3,9 @@
 Every three consecutive lines form a window, overlapping its neighbours. Windows
 are compared by hash over the whole corpus; in order of document id and place the
 first occurrence stays, and the lines that later occurrences cover are removed.
-A line that the first occurrence of any repeated window covers is never removed,
-so no passage disappears altogether.
+Where a document repeats itself, lines that the first occurrence of a repeated window
+covers stay. They do not stay if an earlier document has them in a repeated window,
+so every removed line has an earlier copy that is kept.
 
 Lines with white space only belong to no window and stay. A text of one or two
 lines forms a single window, which only equals another such text. A null text
@@ -55,14 +56,17 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("id", "digest", "w")
     repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     cover = f"array_distinct(flatten(transform(%s, w -> sequence(w, w + {WINDOW_LINES - 1}))))"
+    own = F.struct("id", "digest").eqNullSafe(F.struct("first.id", "first.digest"))
+    first = place.eqNullSafe(F.col("first"))
     return (
         windows.join(repeated, ["a", "b"])
-        .withColumn("later", ~place.eqNullSafe(F.col("first")))
         .groupBy("id", "digest")
-        .agg(F.collect_set(F.when(F.col("later"), F.col("w"))).alias("later"),
-             F.collect_set(F.when(~F.col("later"), F.col("w"))).alias("kept"))
-        .where("size(later) > 0")
-        .select("id", "digest", F.expr(f"array_except({cover % 'later'}, {cover % 'kept'})").alias("remove"))
+        .agg(F.collect_set(F.when(~own, F.col("w"))).alias("copied"),
+             F.collect_set(F.when(own & ~first, F.col("w"))).alias("again"),
+             F.collect_set(F.when(first, F.col("w"))).alias("kept"))
+        .where("size(copied) + size(again) > 0")
+        .select("id", "digest", F.expr(
+            f"array_union({cover % 'copied'}, array_except({cover % 'again'}, {cover % 'kept'}))").alias("remove"))
     )
 
 

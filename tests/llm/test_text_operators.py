@@ -60,6 +60,12 @@ def test_repeated_passages_go_but_their_first_copy_stays(spark, odd_texts):
     assert without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_copied_passages_go_from_documents_that_are_copied_themselves(spark):
+    texts = ["a\nb\nc", "x\na\nb\nc\ny", "x\na\nb\nc\ny"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_passages(docs).collect()} == {0: "a\nb\nc", 1: "x\ny", 2: ""}
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark, prose):
     item = prose(7, 40).split()
     changed = [w if i % 9 != 4 else "zzz" for i, w in enumerate(item)]
