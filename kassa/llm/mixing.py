@@ -4,8 +4,8 @@ Among all ways to repeat or drop documents that give every source its target
 number of words, the mix is the one closest in relative entropy to the corpus as
 it is, counted by words. Its dual is convex, and its solution tilts each
 document's rate exponentially: ``rate = exp(sum of the tilts of its groups)``.
-Newton steps on the dual only need sums over groups, which Spark takes over a
-table with one row per combination of groups. As a word is the unit, no
+Iterative proportional fitting solves it one margin at a time and only needs sums
+over groups, which Spark takes over a table with one row per combination of groups. As a word is the unit, no
 length of document is preferred.
 
 Rates are then rounded to whole copies. Within chunks of about a thousand
@@ -31,7 +31,7 @@ from kassa.session import ensure_checkpoint_dir
 
 MAX_COPIES = 3
 CHUNK_DOCUMENTS = 1000
-NEWTON_STEPS = 50
+FITTING_ROUNDS = 50
 TOLERANCE = 1e-9
 
 
@@ -69,8 +69,9 @@ def balanced_rates(cells: DataFrame, margins: Mapping[str, str], words_col: str
 
     ``cells`` has one row per combination of groups with its number of words.
     ``margins`` maps a group column to the column with that group's target. Each
-    step solves one margin's dual equation by Newton on its logarithm; several
-    margins take turns until the largest relative gap is below ``TOLERANCE``.
+    step scales one margin to its target, which solves that margin exactly; several
+    margins take turns until the largest relative gap is below ``TOLERANCE``. Targets
+    that are not met after ``FITTING_ROUNDS`` rounds raise an error.
     """
     ensure_checkpoint_dir(cells.sparkSession)
     state = cells.withColumn("tilt", F.lit(0.0))
@@ -78,7 +79,7 @@ def balanced_rates(cells: DataFrame, margins: Mapping[str, str], words_col: str
     def mass(group: str):
         return F.sum(F.col(words_col) * F.exp("tilt")).over(Window.partitionBy(group))
 
-    for _ in range(NEWTON_STEPS):
+    for _ in range(FITTING_ROUNDS):
         for group, target in margins.items():
             step = F.when(F.col(target) <= 0, F.lit(-1e3)).otherwise(
                 F.coalesce(F.log(F.col(target)) - F.log(F.col("mass")), F.lit(0.0)))
@@ -90,6 +91,8 @@ def balanced_rates(cells: DataFrame, margins: Mapping[str, str], words_col: str
         gap = gaps.select(F.max(F.greatest(*(f"gap{k}" for k in range(len(margins))), F.lit(0.0)))).first()[0]
         if gap is None or gap < TOLERANCE:
             break
+    else:
+        raise ValueError(f"the targets of {', '.join(margins)} are still missed by up to {gap:.2g} of their size after {FITTING_ROUNDS} rounds")
     return state.withColumn("rate", F.exp("tilt")).drop("tilt")
 
 

@@ -127,6 +127,13 @@ def test_two_margins_are_balanced_together(spark):
         assert all(sums[r[group]] == pytest.approx(r[goal], rel=1e-6) for r in rows)
 
 
+def test_margins_that_cannot_be_met_together_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("kassa.llm.mixing.FITTING_ROUNDS", 3)
+    cells = spark.createDataFrame([("a", "x", 100, 150.0, 90.0)], "source string, lang string, words long, by_source double, by_lang double")
+    with pytest.raises(ValueError, match="source, lang"):
+        balanced_rates(cells, {"source": "by_source", "lang": "by_lang"})
+
+
 def test_mixed_corpus_keeps_columns_and_repeated_rows(spark, odd_texts):
     docs = spark.createDataFrame([(i % 9, t, None, 1) for i, t in enumerate(odd_texts)], "doc_id long, text string, source string, copies int")
     out = repeated_documents(docs)
