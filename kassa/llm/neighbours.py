@@ -31,81 +31,87 @@ from kassa.llm.vectors import usable_vectors
 
 NEIGHBOURS = 20
 DIRECTIONS = 48
-HALF_WIDTH = 1.5     # of a window, in radii; one projection covers 87 % of the vectors at the radius
-COLLISIONS = 37      # of 48; 97 % of the vectors at the radius reach it, nearer ones more
-FIRST_RADIUS, GROWTH = 0.3, 1.35  # in lengths of the longest vector; no two are 2 apart
+HALF_WIDTH = 2.0     # of a window, in radii; it holds 95 % of the vectors at the radius
+COLLISIONS = 44      # of 48; 93 % of the vectors at the radius reach it, nearer ones more often
+FIRST_RADIUS, GROWTH = 0.3, 1.08  # in lengths of the longest vector; no two lie further apart than 2
+ROUGH = 1e-5         # more than single precision changes the inner product of two unit vectors
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
 
 
 class CollisionIndex:
-    """The sorted projections of one shard's vectors."""
+    """The sorted projections of one shard's vectors, taken in units of the longest one."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 1):
         self.ids, self.vectors = ids, vectors
         self.directions = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, DIRECTIONS))
-        squares = np.einsum("nd,nd->n", vectors, vectors)
-        self.longest = float(np.sqrt(squares.max()))
-        lift = np.sqrt(np.maximum(0, self.longest ** 2 - squares))
-        projected = (vectors @ self.directions[:-1] + lift[:, None] * self.directions[-1]).T
+        units = vectors / np.linalg.norm(vectors, axis=1).max()
+        lift = np.sqrt(np.maximum(0, 1 - np.einsum("nd,nd->n", units, units)))
+        projected = (units @ self.directions[:-1] + lift[:, None] * self.directions[-1]).T
+        self.rough = units.astype(np.float32)
         self.order = np.argsort(projected, axis=1)
         self.values = np.take_along_axis(projected, self.order, axis=1)
         steps = int(np.ceil(np.log(2 / FIRST_RADIUS) / np.log(GROWTH))) + 1
-        self.radii = self.longest * FIRST_RADIUS * GROWTH ** np.arange(steps)
+        self.radii = FIRST_RADIUS * GROWTH ** np.arange(steps)
 
     def windows(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each query's windows begin and end: (radius, query, direction)."""
-        centres = (queries * (self.longest / np.linalg.norm(queries, axis=1))[:, None]) @ self.directions[:-1]
-        shape = (len(self.radii), len(queries), DIRECTIONS)
+        """Where each query's windows begin and end: (query, radius, direction)."""
+        centres = queries / np.linalg.norm(queries, axis=1)[:, None] @ self.directions[:-1]
+        shape = (len(queries), len(self.radii), DIRECTIONS)
         begin, end = np.empty(shape, dtype=np.int64), np.empty(shape, dtype=np.int64)
+        reach = HALF_WIDTH * self.radii
         for k in range(DIRECTIONS):
-            reach = HALF_WIDTH * self.radii[:, None]
-            begin[:, :, k] = np.searchsorted(self.values[k], centres[:, k] - reach)
-            end[:, :, k] = np.searchsorted(self.values[k], centres[:, k] + reach, "right")
+            begin[:, :, k] = np.searchsorted(self.values[k], centres[:, k, None] - reach)
+            end[:, :, k] = np.searchsorted(self.values[k], centres[:, k, None] + reach, "right")
         return begin, end
 
     def search(self, own: Sequence[int], queries: np.ndarray, wanted: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and scores of the ``wanted`` nearest vectors of each query but ``own``, nearest first."""
-        begin, end = self.windows(queries)
-        return [self._search(own[q], queries[q], begin[:, q], end[:, q], wanted) for q in range(len(queries))]
+        """Ids and scores of the ``wanted`` nearest vectors of each query but ``own``, nearest first.
 
-    def _search(self, own: int, query: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: int):
-        collisions = np.zeros(len(self.ids), dtype=np.int64)
-        scores = np.full(len(self.ids), -np.inf)
+        A query starts with the radius that the one before it needed.
+        """
+        begin, end = self.windows(queries)
+        found, step = [], 0
+        for q, query in enumerate(queries):
+            answer, distance = self._search(own[q], query, begin[q], end[q], wanted, step)
+            found.append(answer)
+            step = min(int(np.searchsorted(self.radii, distance)), len(self.radii) - 2)
+        return found
+
+    def _search(self, own: int, query: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: int, step: int):
+        scores = np.full(len(self.ids), -np.inf, dtype=np.float32)
+        rough = (query / np.linalg.norm(query)).astype(np.float32)
         open_ = self.ids != own  # not compared yet
-        scale = 2 * self.longest / np.linalg.norm(query)
         wanted = min(wanted, int(open_.sum()))
-        before = after = None
-        for step, radius in enumerate(self.radii):
-            if step == len(self.radii) - 1:
-                near = np.flatnonzero(open_)
-            else:
-                a, b = begin[step], end[step]
-                if before is None:
-                    stretches = [row[i:j] for row, i, j in zip(self.order, a, b)]
-                else:
-                    stretches = [row[i:j] for row, i, j in zip(self.order, a, before)]
-                    stretches += [row[i:j] for row, i, j in zip(self.order, after, b)]
-                before, after = a, b
-                collisions += np.bincount(np.concatenate(stretches), minlength=len(collisions))
-                near = np.flatnonzero((collisions >= COLLISIONS) & open_)
-            scores[near] = self.vectors[near] @ query
+        if not wanted:
+            return (self.ids[:0], np.zeros(0)), 0.0
+        # Windows soon cover most of an array, so the vectors outside them are counted.
+        outside = [row[:i] for row, i in zip(self.order, begin[step])] + [row[j:] for row, j in zip(self.order, end[step])]
+        missed = np.bincount(np.concatenate(outside), minlength=len(scores))
+        while True:
+            near = np.flatnonzero((missed <= DIRECTIONS - COLLISIONS) & open_)
+            scores[near] = self.rough[near] @ rough
             open_[near] = False
-            if not wanted:
-                break
             last = np.partition(scores, len(scores) - wanted)[-wanted]
-            if 2 * self.longest ** 2 - scale * last <= radius ** 2:
+            distance = float(np.sqrt(max(0.0, 2 - 2 * last)))
+            if distance <= self.radii[step] or not open_.any():
                 break
-        if not wanted:
-            return self.ids[:0], scores[:0]
-        # Near ties are settled by sums that do not depend on a row's place.
-        close = np.flatnonzero(scores >= last - 1e-9 * max(1.0, abs(last)))
+            step += 1
+            if step == len(self.radii) - 1:
+                missed[:] = 0  # nothing lies beyond the last radius
+                continue
+            covered = [row[i:j] for row, i, j in zip(self.order, begin[step], begin[step - 1])]
+            covered += [row[i:j] for row, i, j in zip(self.order, end[step - 1], end[step])]
+            missed -= np.bincount(np.concatenate(covered), minlength=len(scores))
+        # All that may be among the nearest are compared in double precision.
+        close = np.flatnonzero(scores >= last - ROUGH)
         exact = (self.vectors[close] * query).sum(axis=1)
         first = np.lexsort((self.ids[close], -exact))[:wanted]
-        return self.ids[close[first]], exact[first]
+        return (self.ids[close[first]], exact[first]), distance
 
 
 def _rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    table = table.sort_by("id")
     vectors = table["vector"].combine_chunks()
     return table["id"].to_numpy(), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
