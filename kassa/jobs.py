@@ -26,13 +26,14 @@ from kassa.operators import BudgetGroups, RuleSet
 from kassa.operators.config import read_configuration
 from kassa.operators import quality as Q
 from kassa.operators.ids import dense_ids
-from kassa.plans import budget, ledger as L, maintenance, reports, selection
+from kassa.plans import budget, ledger as L, ledger_store as S, maintenance, reports, selection
 from kassa.functions.dates import MONTH_NAMES
 from kassa.plans.periods import month_names, with_period
 from kassa.sources import deliveries as D
 from kassa.sources.exports import load_categorised, with_normalized_amount
 from kassa.sources.statements import load_statements, parse_statement_lines, rename_to_ledger
-from kassa.sources.storage import publish_view, read_stored, replace_table, scan_table
+from kassa.session import table_path
+from kassa.sources.storage import append_table, newest_version, publish_view, read_version, replace_table, scan_table
 from kassa.sources.tables import Tables
 
 RAW_TABLE = "raw_transactions"
@@ -65,12 +66,25 @@ class Inputs:
     def inputs(self) -> tuple[int, int]:
         """Fingerprint of the tables the ledger is built from."""
         names = ("bank_export", "category_rules", "category_groups")
-        return L.input_fingerprint(self.spark, [self.tables.path(n) for n in names])
+        return S.input_fingerprint(self.spark, [self.tables.path(n) for n in names])
 
-    def stored(self, month: int | None = None) -> DataFrame | None:
+    @cached_property
+    def origin(self) -> dict:
+        """What stays the same while files arrive: the folder, its rules and groups."""
+        names = ("category_rules", "category_groups")
+        rules = S.input_fingerprint(self.spark, [self.tables.path(n) for n in names])
+        return {"source": self.tables.data_dir, "rules": list(rules)}
+
+    def stored(self, month: int | None = None, with_ids: bool = True) -> DataFrame | None:
         """The stored ledger when it was built from exactly these inputs; with
-        ``month`` (1-12) only that month number's partitions are read."""
-        return L.current_ledger(self.spark, lambda: self.inputs, month=month)
+        ``month`` (1-12) only that month number's folders are read."""
+        return S.current_ledger(self.spark, lambda: self.inputs, month=month, with_ids=with_ids)
+
+    def build(self, root: str | None = None) -> DataFrame:
+        """Build the ledger, make it the stored table's newest version, and return it as stored."""
+        read = self.inputs  # taken before the files are read: later ones make the ledger outdated
+        version = S.write_ledger(self.ledger_rows(), root, read, **self.origin)
+        return S.stored_bookings(self.spark, version).select(*L.LEDGER_COLUMNS)
 
     def ledger(self, columns=None, month: int | None = None) -> DataFrame:
         """Ledger columns without ids; ``columns`` narrows what crosses the shuffle.
@@ -78,7 +92,7 @@ class Inputs:
         Read from the stored build when it is current (only month number
         ``month`` if given, a hint the caller still filters on), else computed.
         """
-        stored = self.stored(month)
+        stored = self.stored(month, with_ids=False)
         if stored is not None:
             return stored.select(*[c for c in L.LEDGER_COLUMNS if c != "id" and (columns is None or c in columns)])
         return L.ledger_columns(self.ledger_rows(columns))
@@ -91,6 +105,17 @@ class Inputs:
     def built_ledger(self) -> DataFrame:
         return L.number_ledger(self.ledger_rows())
 
+    def accepted(self, ledger: DataFrame) -> DataFrame:
+        """Failure count of each of the ledger's four checks."""
+        nulls = ledger.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in ("id", "amount")])
+        failures = lambda found: found.agg(F.count(F.lit(1)).alias("failures"))
+        return Q.check_summary({
+            "id_unique": failures(Q.check_unique(ledger, "id")),
+            "id_not_null": nulls.select(F.col("id").alias("failures")),
+            "amount_not_null": nulls.select(F.col("amount").alias("failures")),
+            "category_accepted": failures(Q.check_accepted_values(ledger, "category", self.groups.accepted_categories())),
+        })
+
     def raw_tomorrow(self) -> DataFrame:
         return load_categorised(self.tables.bank_export, D.delivered_files(self.tables.export_deliveries, D.TOMORROW))
 
@@ -117,15 +142,13 @@ def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_categorised_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the raw table of the categorised source with the delivered files' lines, each once."""
     raw = Inputs(spark, data_dir).raw_tomorrow()
-    path = replace_table(raw, D.check_source(D.TOMORROW), RAW_TABLE, root)
-    return read_stored(raw, path)
+    return replace_table(raw, D.check_source(D.TOMORROW), RAW_TABLE, root, notes={"source": data_dir})
 
 
 def load_preamble_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the raw table of the semicolon source with the delivered files' parsed lines."""
     raw = Inputs(spark, data_dir).raw_comdirect()
-    path = replace_table(raw, D.check_source(D.COMDIRECT), RAW_TABLE, root)
-    return read_stored(raw, path)
+    return replace_table(raw, D.check_source(D.COMDIRECT), RAW_TABLE, root)
 
 
 def ingest_by_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -146,8 +169,8 @@ def ingest_by_source(spark: SparkSession, data_dir: str, root: str | None = None
     raw_tomorrow = replace_table(tomorrow, D.TOMORROW, RAW_TABLE, root)
     raw_comdirect = replace_table(comdirect, D.COMDIRECT, RAW_TABLE, root)
     counts = [
-        spark.read.parquet(path).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(src))
-        for path, src in ((raw_tomorrow, D.TOMORROW), (raw_comdirect, D.COMDIRECT))
+        stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(src))
+        for stored, src in ((raw_tomorrow, D.TOMORROW), (raw_comdirect, D.COMDIRECT))
     ]
     return D.with_data_rows(statuses, counts[0].unionByName(counts[1]))
 
@@ -162,10 +185,10 @@ def raw_table_replace(spark: SparkSession, data_dir: str, root: str | None = Non
     loads = [(D.TOMORROW, inputs.raw_tomorrow()), (D.COMDIRECT, inputs.raw_comdirect())]
     written = [(source, replace_table(raw, source, RAW_TABLE, root)) for source, raw in loads]
     frames = [
-        spark.read.parquet(path).agg(
+        stored.agg(
             F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files")
         ).select(F.lit(source).alias("namespace"), F.lit(RAW_TABLE).alias("table"), "rows", "files")
-        for source, path in written
+        for source, stored in written
     ]
     return frames[0].unionByName(frames[1])
 
@@ -194,11 +217,9 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the ledger, replace the stored table, and read it back by its catalog name."""
-    inputs = Inputs(spark, data_dir)
-    read = inputs.inputs  # taken before the files are read: later ones make the ledger outdated
-    L.write_ledger(inputs.built_ledger(), root, read)
-    return scan_table(spark, L.LEDGER_NAMESPACE, L.LEDGER_TABLE).select(*L.LEDGER_COLUMNS)
+    """Build and store the ledger, then read the table back by its catalog name."""
+    Inputs(spark, data_dir).build(root)
+    return scan_table(spark, S.LEDGER_NAMESPACE, S.LEDGER_TABLE).select(*L.LEDGER_COLUMNS)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,11 +335,7 @@ def build_ledger(spark: SparkSession, data_dir: str, root: str | None = None) ->
     The stored build records the inputs it came from, so reports over the same
     inputs read it instead of recomputing it.
     """
-    inputs = Inputs(spark, data_dir)
-    read = inputs.inputs  # taken before the files are read: later ones make the ledger outdated
-    numbered = inputs.built_ledger()
-    L.write_ledger(numbered, root, read)
-    return numbered
+    return Inputs(spark, data_dir).build(root)
 
 
 def validated_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -328,24 +345,48 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None)
     new ledger in place.
     """
     inputs = Inputs(spark, data_dir)
+    return inputs.accepted(inputs.build(root))
+
+
+# Where the outcome of a refreshed ledger's checks is kept.
+CHECKS_TABLE = "ledger_checks"
+
+
+def refresh_ledger(
+    spark: SparkSession, data_dir: str, since: str = "2024-07-01 00:00:00+00:00", root: str | None = None
+) -> DataFrame:
+    """Merge the export files first delivered since a moment into the raw table and the stored
+    ledger, and report the account-months whose budget they changed.
+
+    The merged ledger equals a full build, and later reports read it. Where no ledger of
+    these inputs is stored yet, one is first built from the earlier files. Files that are
+    already in are left as they are, so the job can be repeated.
+    """
+    inputs = Inputs(spark, data_dir)
     read = inputs.inputs  # taken before the files are read: later ones make the ledger outdated
-    L.write_ledger(inputs.built_ledger(), root, read)
-    stored = L.read_ledger(spark, root)
-    accepted = inputs.groups.accepted_categories()
-    counts = stored.agg(
-        F.count(F.when(F.col("id").isNull(), F.lit(1))).alias("id_not_null"),
-        F.count(F.when(F.col("amount").isNull(), F.lit(1))).alias("amount_not_null"),
-    )
-    return Q.check_summary(
-        {
-            "id_unique": Q.check_unique(stored, "id").agg(F.count(F.lit(1)).alias("failures")),
-            "id_not_null": counts.select(F.col("id_not_null").alias("failures")),
-            "amount_not_null": counts.select(F.col("amount_not_null").alias("failures")),
-            "category_accepted": Q.check_accepted_values(stored, "category", accepted).agg(
-                F.count(F.lit(1)).alias("failures")
-            ),
-        }
-    )
+    arrived = D.files_since(inputs.tables.export_deliveries, D.TOMORROW, since)
+    later = inputs.tables.bank_export.join(arrived, "file_name", "left_semi")
+    earlier = inputs.tables.bank_export.join(arrived, "file_name", "left_anti")
+    delivered = D.delivered_files(inputs.tables.export_deliveries, D.TOMORROW)
+
+    raw = newest_version(spark, table_path(spark, D.TOMORROW, RAW_TABLE, root))
+    if raw is None or raw.notes.get("source") != data_dir:
+        loaded = replace_table(load_categorised(earlier, delivered), D.TOMORROW, RAW_TABLE, root, notes={"source": data_dir})
+    else:
+        loaded = read_version(spark, raw)
+    missing = later.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
+    if not missing.isEmpty():
+        append_table(load_categorised(missing, delivered), D.TOMORROW, RAW_TABLE, root, notes={"source": data_dir})
+
+    rows = lambda lines: L.ledger_rows(lines, inputs.rules, inputs.groups)
+    stored = newest_version(spark, S.ledger_path(spark, root))
+    if stored is None or any(stored.notes.get(k) != v for k, v in inputs.origin.items()):
+        S.write_ledger(rows(earlier), root, None, **inputs.origin)
+    merged = S.stored_bookings(spark, S.merge_bookings(rows(later), root, read, **inputs.origin))
+    replace_table(inputs.accepted(merged), S.LEDGER_NAMESPACE, CHECKS_TABLE, root)
+    marked = merged.join(arrived.withColumn("arrived", F.lit(True)), "file_name", "left")
+    return budget.budget_changes(
+        with_period(marked, "year_month"), ACCOUNT_MONTH, F.coalesce(F.col("arrived"), F.lit(False)))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Dense row numbers 1..N in a global order, without a single-partition window.
 
 ``row_number()`` over a window without ``PARTITION BY`` moves every row into one
-task. Instead the rows are range-partitioned on the full sort key, sorted inside
-each partition and stamped with their partition and position; after a reliable
-checkpoint the per-partition sizes (one small row per partition) give each
-partition its offset, which is broadcast back. A unique tie-breaker makes the
-order total, so a range boundary never splits a run of equal keys unevenly and
-a recomputed partition numbers its rows the same way.
+task. Instead the rows are range-partitioned on the sort key, sorted inside each
+partition and stamped with their place. Once they are stored, the sizes of the
+partitions (one small row each) give every partition its offset. A unique tie-breaker
+makes the order total, so a recomputed partition numbers its rows the same way.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from kassa.session import ensure_checkpoint_dir
 # Bytes of rows per range partition: a sort of this size stays in memory or
 # spills in a few runs.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Catalyst gives rows whose size it cannot tell, such as those of a stream's batch, about 2**63 bytes.
+UNKNOWN_BYTES = 1 << 60
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -34,6 +34,8 @@ def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES)
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     estimate = size if isinstance(size, int) else int(size.toString())
+    if estimate > UNKNOWN_BYTES:
+        return max(cores, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return max(cores, -(-estimate // target_bytes))
 
 
@@ -41,6 +43,37 @@ def _sort_key(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
 
 
+def text_key(columns: Sequence[str], chars: int = 256) -> Column:
+    """One short text that sorts like ``columns`` do one after another (ascending, NULLs last).
+
+    It is the start of all their texts in a row, so a cut keeps the order. Rows that
+    are equal in the first columns still differ by the later ones. Whole numbers are
+    padded to sort as numbers.
+    """
+    ends = []
+    for name in columns:
+        text = F.col(name) if name != "line_no" else F.lpad(F.col(name).cast("string"), 10, "0")
+        ends.append(F.when(F.col(name).isNull(), F.lit("\u0002")).otherwise(F.concat(F.lit("\u0001"), F.substring(text, 1, chars), F.lit("\u0000"))))
+    return F.substring(F.concat(*ends), 1, chars)
+
+
+def placed(
+    df: DataFrame, order_by: Sequence[Column | str], tie_breakers: Sequence[str], place: str,
+    num_partitions: int | None = None, range_by: Sequence[Column | str] | None = None,
+) -> DataFrame:
+    """``df`` dealt and sorted by the order, with a ``place`` that rises along it but has gaps.
+
+    ``place >> 33`` is the partition; within one the places have no gaps.
+    """
+    keys = [_sort_key(c) for c in list(order_by) + list(tie_breakers)]
+    bounds = [_sort_key(c) for c in range_by] if range_by else keys
+    return (
+        df.repartitionByRange(num_partitions or range_partitions(df), *bounds)
+        .sortWithinPartitions(*keys)
+        .withColumn(place, F.monotonically_increasing_id())
+    )
+
+
 def dense_ids(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -58,16 +91,10 @@ def dense_ids(
     partition still holds one contiguous stretch of the order, while the sample
     the driver collects stays small even when the order ends in free text.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    keys = [_sort_key(c) for c in list(order_by) + list(tie_breakers)]
-    bounds = [_sort_key(c) for c in range_by] if range_by else keys
-    parts = num_partitions or range_partitions(df)
+    ensure_checkpoint_dir(df.sparkSession)
     stamped = (
-        df.repartitionByRange(parts, *bounds)
-        .sortWithinPartitions(*keys)
+        placed(df, order_by, tie_breakers, "__pos", num_partitions, range_by)
         .withColumn("__part", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     sizes = stamped.groupBy("__part").agg(

@@ -10,20 +10,17 @@ numbers the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.functions.dates import parse_iso_date
 from kassa.operators.groups import BudgetGroups
-from kassa.operators.ids import dense_ids
+from kassa.operators.ids import dense_ids, text_key
 from kassa.operators.rules import RuleSet
 from kassa.schemas import LEDGER_COLUMNS
-from kassa.session import table_path
-from kassa.sources.storage import replace_table
 
 # The sub-account whose bookings form the ledger; compared exactly.
 MAIN_ACCOUNT = "Personal Account"
@@ -47,14 +44,10 @@ ID_TIE_BREAK = ["file_name", "line_no"]
 
 
 def id_range_keys():
-    """Where the id ranges are cut: the leading order columns, the counterparty
-    cut to 64 characters (a monotone prefix, so ranges stay contiguous in the
-    full order), and never the free-text description."""
-    return [F.col("booking_date"), F.col("amount"), F.col("account_id"), F.substring("sender_or_recipient", 1, 64)]
+    """Where the id ranges are cut: the leading columns, and one short text for all
+    that follow. File and line end it, so equal bookings spread over several tasks."""
+    return [F.col("booking_date"), F.col("amount"), F.col("account_id"), text_key([*ID_ORDER[3:], *ID_TIE_BREAK])]
 
-# Where the ledger is stored.
-LEDGER_NAMESPACE = "finance"
-LEDGER_TABLE = "transactions"
 
 def main_account(raw: DataFrame, account_type: str = MAIN_ACCOUNT) -> DataFrame:
     """Rows of the main account only; 'personal account', trailing spaces and NULL are other accounts."""
@@ -94,10 +87,6 @@ def transaction_type(amount: str = "amount"):
     return F.when(F.col(amount) < 0, F.lit(EXPENSE)).otherwise(F.lit(INCOME))
 
 
-def with_transaction_type(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("transaction_type", transaction_type())
-
-
 def categorize(staged: DataFrame, rules: RuleSet) -> DataFrame:
     """Add ``category`` (first matching rule, else the bank's category) and ``rule_priority``."""
     return rules.apply(staged, category="category", priority="rule_priority", fallback="raw_category")
@@ -184,107 +173,3 @@ def ledger_columns(rows: DataFrame, with_keys: bool = False) -> DataFrame:
 def number_ledger(rows: DataFrame) -> DataFrame:
     """Dense ids 1..N in ledger order, independent of partitioning."""
     return ledger_columns(dense_ids(rows, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()))
-
-
-def build_ledger(export_lines: DataFrame, rules: RuleSet, groups: BudgetGroups) -> DataFrame:
-    """The full ledger with ids (rows are numbered once and checkpointed)."""
-    return number_ledger(ledger_rows(export_lines, rules, groups))
-
-
-# Partition columns of the stored ledger.
-LEDGER_PARTITIONS = ["booking_year", "booking_month"]
-
-
-# Part of every input record. Raise it when a change of the code changes the
-# ledger's rows, so that stored ledgers of the older code are not used any more.
-LEDGER_VERSION = 2
-
-# Table beside the ledger naming the inputs it was built from.
-LEDGER_INPUTS_TABLE = "transactions_inputs"
-
-
-def input_fingerprint(spark, paths: Sequence[str]) -> tuple[int, int]:
-    """(files, fingerprint) of the files under ``paths``.
-
-    The fingerprint folds each file's path, size and modification time into one
-    number, in any order, on the cluster; only the two numbers reach the driver,
-    and no file content is read.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    row = listing.select(
-        F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.bit_xor(F.xxhash64(F.lit(LEDGER_VERSION), "path", "length", "modificationTime")), F.lit(0)).alias("fingerprint"),
-    ).first()
-    return int(row["files"]), int(row["fingerprint"])
-
-
-def _write_inputs(spark, fingerprint: tuple[int, int] | None, root: str | None) -> None:
-    files, mark = fingerprint if fingerprint is not None else (None, None)
-    record = spark.range(1).select(
-        F.lit(files).cast("long").alias("files"), F.lit(mark).cast("long").alias("fingerprint")
-    )
-    replace_table(record, LEDGER_NAMESPACE, LEDGER_INPUTS_TABLE, root, register=False)
-
-
-def write_ledger(ledger: DataFrame, root: str | None = None, inputs: tuple[int, int] | None = None) -> str:
-    """Replace the stored ledger with ``ledger``; returns its path.
-
-    The table is partitioned by booking year and month number, so readers that
-    filter on them skip every other month's files. Numbered rows arrive
-    range-partitioned by booking date, so each task writes into few months.
-    ``inputs`` (see ``input_fingerprint``) records what the ledger was built
-    from; the record is cleared before the table is replaced and written only
-    once it is complete, so a failed build never looks current.
-    """
-    spark = ledger.sparkSession
-    _write_inputs(spark, None, root)
-    dated = ledger.withColumns(
-        {"booking_year": F.year("booking_date"), "booking_month": F.month("booking_date")}
-    )
-    path = replace_table(dated, LEDGER_NAMESPACE, LEDGER_TABLE, root, partition_by=LEDGER_PARTITIONS)
-    if inputs is not None:
-        _write_inputs(spark, inputs, root)
-    return path
-
-
-def stored_inputs(spark, root: str | None = None) -> tuple[int, int] | None:
-    """The inputs the stored ledger was built from; None without a complete build."""
-    try:
-        record = spark.read.parquet(table_path(spark, LEDGER_NAMESPACE, LEDGER_INPUTS_TABLE, root)).first()
-    except AnalysisException:
-        return None
-    if record is None or record["fingerprint"] is None:
-        return None
-    return int(record["files"]), int(record["fingerprint"])
-
-
-def current_ledger(
-    spark, inputs: Callable[[], tuple[int, int]], root: str | None = None, month: int | None = None
-) -> DataFrame | None:
-    """The stored ledger if it was built from exactly the ``inputs()``, else None;
-    with ``month`` only that month number's partitions.
-
-    ``inputs`` is only called when a complete build is stored.
-    """
-    recorded = stored_inputs(spark, root)
-    if recorded is None or recorded != tuple(inputs()):
-        return None
-    try:
-        return read_ledger(spark, root, month=month)
-    except AnalysisException:
-        return None
-
-
-def read_ledger(
-    spark,
-    root: str | None = None,
-    year: int | None = None,
-    month: int | None = None,
-) -> DataFrame:
-    """The stored ledger in ledger columns, reading only the chosen year and/or month number."""
-    stored = spark.read.parquet(table_path(spark, LEDGER_NAMESPACE, LEDGER_TABLE, root))
-    if year is not None:
-        stored = stored.where(F.col("booking_year") == year)
-    if month is not None:
-        stored = stored.where(F.col("booking_month") == month)
-    return stored.select(*LEDGER_COLUMNS)

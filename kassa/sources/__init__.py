@@ -6,7 +6,6 @@ from kassa.sources.deliveries import (
     delivered_files,
     duplicate_deliveries,
     late_bookings,
-    route_deliveries,
 )
 from kassa.sources.exports import (
     load_categorised,
@@ -34,7 +33,6 @@ __all__ = [
     "read_table",
     "rename_to_ledger",
     "replace_table",
-    "route_deliveries",
     "unique_lines",
     "with_normalized_amount",
 ]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kassa.functions.dates import parse_iso_date
 from kassa.operators.layout import unique_rows
-from kassa.sources.statements import PREAMBLE_LINES
 
 TOMORROW = "tomorrow"
 COMDIRECT = "comdirect"
@@ -63,20 +62,11 @@ def with_data_rows(statuses: DataFrame, rows_per_file: DataFrame) -> DataFrame:
     return joined.select(*statuses.columns, rows.cast("long").alias("data_rows"))
 
 
-def route_deliveries(deliveries: DataFrame, export_lines: DataFrame, statement_lines: DataFrame,
-                     preamble: int = PREAMBLE_LINES) -> DataFrame:
-    """Outcome of each delivery with the number of distinct data lines a loaded file contributes."""
-    export_rows = (
-        export_lines.select("file_name", "line_no").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("source", F.lit(TOMORROW))
-    )
-    statement_rows = (
-        statement_lines.where(F.col("line_no") > preamble + 1).select("file_name", "line_no").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("source", F.lit(COMDIRECT))
-    )
-    return with_data_rows(delivery_status(deliveries), export_rows.unionByName(statement_rows))
+def files_since(deliveries: DataFrame, source: str, since: str) -> DataFrame:
+    """Files whose first delivery with exactly this ``source`` came at or after ``since`` (with its UTC offset)."""
+    check_source(source)
+    firsts = deliveries.where(F.col("source") == F.lit(source)).groupBy("file_name").agg(F.min("delivered_at").alias("first"))
+    return firsts.where(F.col("first") >= F.lit(since).cast("timestamp")).select("file_name")
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:

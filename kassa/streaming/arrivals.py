@@ -9,7 +9,9 @@ unfinished batch with exactly the same files.
 Each micro-batch (``foreachBatch``) then:
 
 1. splits its files into numbered lines (``files.lines_of_files``),
-2. keeps only deliveries of the expected source,
+2. keeps only deliveries of the expected source; files whose delivery is not
+   registered yet wait in ``<pending>/batch_id=<n>`` and take part in every later
+   batch until it is,
 3. keeps each (file_name, line_no) once within the batch,
 4. drops files an earlier batch already loaded, using the arrival log (one
    small row per file, never one per line),
@@ -75,6 +77,17 @@ def loaded_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame | N
     return earlier.where(F.col(BATCH) < batch_id).select("file_name").distinct()
 
 
+def with_waiting(rows: DataFrame, deliveries: DataFrame, pending: str, batch_id: int) -> DataFrame:
+    """The batch's lines and those that waited for their delivery to be registered."""
+    registered = deliveries.select("delivery_id")
+    write_batch(rows.join(registered, "delivery_id", "left_anti"), pending, batch_id)
+    waited = rows.sparkSession.read.schema(f"{WAITING}, {BATCH} int").parquet(pending)
+    return rows.unionByName(waited.where(F.col(BATCH) < batch_id).select(*rows.columns))
+
+
+WAITING = "delivery_id bigint, file_name string, line_no int, line string"
+
+
 def accepted_deliveries(deliveries: DataFrame, source: str) -> DataFrame:
     """Deliveries that declare exactly ``source``."""
     return deliveries.where(F.col("source") == F.lit(source)).select("delivery_id")
@@ -85,10 +98,12 @@ def new_lines(
     deliveries: DataFrame,
     source: str,
     log: str,
+    pending: str,
     batch_id: int,
     dedupe_files: bool = True,
 ) -> DataFrame:
     """Steps 2-4: accepted deliveries, each line once, files not loaded before."""
+    rows = with_waiting(rows, deliveries, pending, batch_id)
     rows = rows.join(accepted_deliveries(deliveries, source), "delivery_id", "left_semi")
     rows = rows.drop("delivery_id").distinct()
     if dedupe_files:

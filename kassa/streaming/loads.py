@@ -26,17 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kassa import schemas
 from kassa.functions.dates import year_month
 from kassa.operators.config import read_configuration
-from kassa.operators.ids import dense_ids
-from kassa.plans.ledger import (
-    EXPENSE,
-    ID_ORDER,
-    ID_TIE_BREAK,
-    LEDGER_INPUTS,
-    classify,
-    id_range_keys,
-    ledger_columns,
-    main_account,
-)
+from kassa.plans import ledger_store
+from kassa.plans.ledger import EXPENSE, LEDGER_INPUTS, classify, ledger_columns, main_account
 from kassa.sources.deliveries import COMDIRECT, TOMORROW
 from kassa.sources.exports import parse_export_lines, with_normalized_amount
 from kassa.sources.statements import parse_statement_lines
@@ -57,6 +48,10 @@ class StreamLocations:
     def log(self) -> str:
         return posixpath.join(self.state, "arrival_log")
 
+    @property
+    def pending(self) -> str:
+        return posixpath.join(self.state, "pending")
+
     @property
     def checkpoint(self) -> str:
         return posixpath.join(self.state, "checkpoint")
@@ -74,7 +69,7 @@ def load_exports(
     columns = [f.name for f in schemas.RAW_TOMORROW.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id)
+        fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, where.pending, batch_id)
         written = A.write_batch(with_normalized_amount(parse_export_lines(fresh)).select(*columns), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
@@ -90,7 +85,7 @@ def load_statements(
     skipped once per file, each data line parsed once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = A.new_lines(A.arrival_lines(batch, where.inbox), deliveries(), COMDIRECT, where.log, batch_id)
+        fresh = A.new_lines(A.arrival_lines(batch, where.inbox), deliveries(), COMDIRECT, where.log, where.pending, batch_id)
         written = A.write_batch(parse_statement_lines(fresh), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
@@ -100,7 +95,7 @@ def load_statements(
 
 def _fresh_bookings(batch: DataFrame, batch_id: int, where: StreamLocations, deliveries: Tables,
                     rules: Tables, groups: Tables, dedupe_files: bool = True) -> DataFrame:
-    fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, batch_id, dedupe_files)
+    fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, where.pending, batch_id, dedupe_files)
     lines = main_account(parse_export_lines(fresh)).select(*LEDGER_INPUTS)
     rule_set, budget_groups = read_configuration(rules(), groups())
     return classify(lines, rule_set, budget_groups)
@@ -194,90 +189,24 @@ def read_spend_totals(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SPEND_TOTALS).parquet(table).select(*SPEND_KEYS, "total")
 
 
-MONTH = "booking_month"
-
-
 def merge_ledger(
     spark: SparkSession, where: StreamLocations, deliveries: Tables, rules: Tables, groups: Tables,
     available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch's delivered lines into the stored ledger and renumber the ids.
-
-    Lines already present (same file_name and line_no) are replaced, new ones
-    inserted; a repeated delivery therefore changes nothing. Ids follow booking
-    date first, so a batch can only move ids from the earliest booking month it
-    touches (a new line's month, or the month of a line it replaces). The table
-    is partitioned by booking month: rows before that month keep their ids and
-    files, and only the months from it on are renumbered (offset by the rows
-    before) and replaced. Re-running a batch after a stop gives the same table.
+    """Merge each batch's bookings into the ledger stored at ``where.table``, ids included.
+
+    Every batch gives a new version of the table that equals a full build of the files
+    so far (see ``plans.ledger_store``). Only months that get bookings are written
+    again; a repeated file, or a batch that runs again after a stop, changes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = _fresh_bookings(batch, batch_id, where, deliveries, rules, groups, dedupe_files=False)
-        incoming = incoming.select(*ID_TIE_BREAK, *_KEPT).withColumn(MONTH, year_month("booking_date"))
-        with A.kept(incoming) as incoming:
-            _merge(spark, incoming, where.table)
+        ledger_store.merge_bookings(incoming, path=where.table)
 
     return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
 
 
-def _merge(spark: SparkSession, incoming: DataFrame, table: str) -> None:
-    """Upsert ``incoming`` (keyed rows with their month) into the month-partitioned ledger."""
-    stored = A.read_if_present(spark, table)
-    if stored is None:
-        _write_months(dense_ids(incoming, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()), table)
-        return
-    stored = stored.select(*ID_TIE_BREAK, *_KEPT, MONTH)
-    keys = incoming.select(*ID_TIE_BREAK)
-    replaced = stored.select(*ID_TIE_BREAK, MONTH).join(keys, ID_TIE_BREAK, "left_semi")
-    touched = incoming.select(MONTH).unionByName(replaced.select(MONTH)).agg(
-        F.min(MONTH).alias("first"), F.count(F.lit(1)).alias("rows")
-    ).first()
-    if not touched["rows"]:
-        return
-    undated = F.col(MONTH).isNull()
-    # NULL dates sort last: when only undated lines are touched, every dated month keeps its ids.
-    if touched["first"] is None:
-        later, before = undated, F.col(MONTH).isNotNull()
-    else:
-        later, before = (F.col(MONTH) >= touched["first"]) | undated, F.col(MONTH) < touched["first"]
-    kept_before = stored.where(before).count()
-    tail = stored.where(later).join(keys, ID_TIE_BREAK, "left_anti").unionByName(incoming)
-    numbered = dense_ids(tail, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()).withColumn("id", F.col("id") + F.lit(kept_before))
-    present = numbered.select(F.col(MONTH).alias("__present")).distinct()
-    emptied = [
-        r[MONTH]
-        for r in stored.where(later).select(MONTH).distinct()
-        .join(present, F.col(MONTH).eqNullSafe(F.col("__present")), "left_anti")
-        .collect()
-    ]
-    _write_months(numbered, table)
-    for month in emptied:
-        _clear_month(spark, table, month, numbered.schema)
-
-
-def _write_months(numbered: DataFrame, table: str) -> None:
-    """Replace exactly the booking months present in ``numbered``."""
-    (
-        numbered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(table)
-    )
-
-
-def _clear_month(spark: SparkSession, table: str, month: str | None, schema) -> None:
-    """Empty a month whose every line moved to another month."""
-    value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
-    empty = spark.createDataFrame([], schema).drop(MONTH)
-    empty.write.mode("overwrite").parquet(posixpath.join(table, f"{MONTH}={value}"))
-
-
-# Columns a merged ledger keeps besides its keys: the ledger and the
-# lower-cased bank category that orders the ids.
-_KEPT = [c for c in schemas.LEDGER_COLUMNS if c != "id"] + ["raw_category"]
-
-
 def read_merged_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The merged ledger, in ledger columns."""
-    return spark.read.option("basePath", table).parquet(table).select(*schemas.LEDGER_COLUMNS)
+    """The merged ledger's newest version, in ledger columns."""
+    return ledger_store.read_ledger(spark, path=table)

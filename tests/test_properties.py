@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kassa import jobs
 from kassa.operators.ids import dense_ids
 from kassa.plans import ledger as L
+from kassa.plans import ledger_store as S
 from kassa.plans import reports
 from kassa.plans.periods import with_period
 
@@ -103,9 +104,10 @@ def test_stored_ledger_reads_only_the_chosen_month(spark, sf_small, scratch_dir)
     import os
 
     root = os.path.join(scratch_dir, "stored-ledger")
-    L.write_ledger(jobs.Inputs(spark, sf_small).numbered_ledger(), root)
-    january = L.read_ledger(spark, root, month=1)
-    assert "PartitionFilters: [isnotnull(booking_month" in _plan(january)
+    S.write_ledger(jobs.Inputs(spark, sf_small).ledger_rows(), root)
+    january = S.read_ledger(spark, root, month=1)
+    filters = _plan(january).split("PartitionFilters:")[1].split("]")[0]
+    assert "-01" in filters and "-02" not in filters
     expected = sorted(tuple(r) for r in jobs.month_transactions(spark, sf_small).collect())
     assert sorted(tuple(r) for r in january.collect()) == expected
 
@@ -120,7 +122,7 @@ def test_reports_use_a_stored_build_only_for_its_own_inputs(spark, sf_small, scr
     assert jobs.Inputs(spark, sf_small).stored() is not None
     assert jobs.Inputs(spark, other).stored() is None
     january = jobs.month_transactions(spark, sf_small)
-    assert "booking_month" in _plan(january).split("PartitionFilters:")[1].split("]")[0]
+    assert "-01" in _plan(january).split("PartitionFilters:")[1].split("]")[0]
     from_store = sorted(tuple(r) for r in jobs.spend_share(spark, sf_small).collect())
     recomputed = sorted(
         tuple(r)

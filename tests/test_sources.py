@@ -18,7 +18,7 @@ from kassa.sources import deliveries as D
 from kassa.sources.exports import read_categorised_csv
 from kassa.sources.files import numbered_lines
 from kassa.sources.statements import load_statements, parse_statement_lines
-from kassa.sources.storage import replace_table
+from kassa.sources.storage import read_stored, replace_table
 
 from fixtures import GOLDEN, export_rows, write_tables
 
@@ -162,7 +162,7 @@ def test_unknown_source_is_refused_and_table_kept(spark, scratch_dir):
     replace_table(df, "tomorrow", "raw_transactions", root, register=False)
     with pytest.raises(PySparkException):
         replace_table(spark.read.parquet(os.path.join(scratch_dir, "no-such-input")), "tomorrow", "raw_transactions", root, register=False)
-    kept = spark.read.parquet(os.path.join(root, "tomorrow.db", "raw_transactions"))
+    kept = read_stored(spark, "tomorrow", "raw_transactions", root)
     assert kept.collect()[0].x == 1
 
 
@@ -192,12 +192,12 @@ def test_replacing_a_partitioned_table_drops_old_partitions(spark, scratch_dir):
         replace_table(spark.createDataFrame([(3, "2024-02")], "x int, m string"), "ns", "t", root, partition_by=["m"], register=False)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    kept = spark.read.parquet(os.path.join(root, "ns.db", "t")).collect()
+    kept = read_stored(spark, "ns", "t", root).collect()
     assert [(r.x, r.m) for r in kept] == [(3, "2024-02")]
 
 
 def test_failed_build_keeps_the_stored_ledger(spark, scratch_dir):
-    from kassa.plans import ledger as L
+    from kassa.plans import ledger_store as L
 
     root = os.path.join(scratch_dir, "ledger-keep")
     good = write_tables(spark, os.path.join(scratch_dir, "good-build"), export_rows(GOLDEN))

@@ -85,6 +85,16 @@ def test_each_file_once_across_repeats_refusals_and_replays(spark, where):
     assert rows == [(JAN, 2), (JAN, 3), (FEB, 2)]
 
 
+def test_a_file_waits_until_its_delivery_is_registered(spark, where):
+    _deliver(where.inbox, 1, JAN, [_line("2024-01-03", "Corner Market", "Weekly shop", "Groceries", "-50,00")])
+    _run(loads.load_exports(spark, where, _deliveries(spark, [(9, FEB, "tomorrow")])))
+    assert spark.read.parquet(where.table).count() == 0
+    for number in (2, 3):
+        _deliver(where.inbox, number, FEB, [_line("2024-02-01", "Kiosk", "Gum", "Other", "-2,50")])
+        _run(loads.load_exports(spark, where, _deliveries(spark, [(1, JAN, "tomorrow"), (2, FEB, "tomorrow"), (3, FEB, "tomorrow")])))
+        assert sorted(r.file_name for r in spark.read.parquet(where.table).collect()) == [JAN, FEB]
+
+
 def test_late_booking_updates_its_own_month(spark, where):
     deliveries = _deliveries(spark, [(1, JAN, "tomorrow"), (2, FEB, "tomorrow")])
     rules, groups = _configuration(spark)
