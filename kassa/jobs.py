@@ -30,7 +30,7 @@ from kassa.plans import budget, ledger as L, ledger_store as S, maintenance, rep
 from kassa.functions.dates import MONTH_NAMES
 from kassa.plans.periods import month_names, with_period
 from kassa.sources import deliveries as D
-from kassa.sources.exports import load_categorised, with_normalized_amount
+from kassa.sources.exports import load_categorised, load_versions, with_normalized_amount
 from kassa.sources.statements import load_statements, parse_statement_lines, rename_to_ledger
 from kassa.session import table_path
 from kassa.sources.storage import append_table, newest_version, publish_view, read_version, replace_table, scan_table
@@ -125,6 +125,12 @@ class Inputs:
     def staged(self) -> DataFrame:
         return L.typed_staging(L.main_account(self.raw_tomorrow()))
 
+    def staged_copies(self) -> DataFrame:
+        """``staged`` with repeated lines still in it. Jobs that need few columns drop
+        the copies from those (``distinct``), so the others never cross a shuffle."""
+        delivered = D.delivered_files(self.tables.export_deliveries, D.TOMORROW)
+        return L.typed_staging(L.main_account(self.tables.bank_export.join(delivered, "file_name", "left_semi")))
+
 
 # ---------------------------------------------------------------- loading
 
@@ -175,6 +181,29 @@ def ingest_by_source(spark: SparkSession, data_dir: str, root: str | None = None
     return D.with_data_rows(statuses, counts[0].unionByName(counts[1]))
 
 
+def load_exports_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the export versions, its fields found by the header of its own file."""
+    return load_versions(Tables(spark, data_dir).version_lines)
+
+
+def export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which versions of an export file repeat the one before, and how many rows and how much money the others changed."""
+    return D.version_changes(Tables(spark, data_dir).export_versions, load_exports_by_header(spark, data_dir))
+
+
+def ledger_with_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build and store the ledger with every corrected export file in its latest version."""
+    inputs = Inputs(spark, data_dir)
+    lines = D.corrected_lines(inputs.tables.bank_export, inputs.tables.export_versions, load_exports_by_header(spark, data_dir))
+    version = S.write_ledger(L.ledger_rows(lines, inputs.rules, inputs.groups), root)
+    return S.stored_bookings(spark, version).select(*L.LEDGER_COLUMNS)
+
+
+def missing_export_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months for which no readable export of an account came; reports show them as months without spending."""
+    return D.missing_months(Tables(spark, data_dir).export_deliveries)
+
+
 def raw_table_replace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the raw table of each source with its delivered files and report what each now holds.
 
@@ -207,13 +236,22 @@ STAGED_COMDIRECT_VIEW = "staged_comdirect"
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both staging relations as session views and return the categorised one.
 
-    ``staged_tomorrow`` holds the typed and categorised main-account bookings,
-    ``staged_comdirect`` the renamed semicolon export; SQL can read both by name.
+    ``staged_tomorrow`` holds the main account's bookings, numbered, typed and categorised,
+    with the sub-account, value day and account number that the ledger leaves out.
+    ``staged_comdirect`` is the renamed semicolon export. SQL can read both by name.
     """
     inputs = Inputs(spark, data_dir)
     publish_view(rename_to_ledger(inputs.raw_comdirect()), STAGED_COMDIRECT_VIEW)
-    staged = L.classify(L.main_account(inputs.raw_tomorrow()).select(*L.LEDGER_INPUTS), inputs.rules, inputs.groups)
-    return publish_view(staged, STAGED_TOMORROW_VIEW)
+    categorised = inputs.groups.apply(L.categorize(inputs.staged(), inputs.rules))
+    numbered = dense_ids(categorised, L.ID_ORDER, L.ID_TIE_BREAK, "id", range_by=L.id_range_keys())
+    return publish_view(numbered.withColumn("transaction_type", L.transaction_type()).select(*STAGED_COLUMNS), STAGED_TOMORROW_VIEW)
+
+
+STAGED_COLUMNS = [
+    "id", *L.ID_TIE_BREAK, "account_id", "account_type", "booking_date", "valuta_date", "sender_or_recipient", "iban",
+    "booking_type", "description", "currency", "amount", "amount_cents", "raw_category", "transaction_type", "category",
+    "rule_priority", "parent_category",
+]
 
 
 def ledger_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -253,8 +291,8 @@ def typed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed booking labelled expense (amount below zero) or income."""
-    staged = Inputs(spark, data_dir).staged()
-    return staged.select("file_name", "line_no", "amount", L.transaction_type().alias("transaction_type"))
+    staged = Inputs(spark, data_dir).staged_copies()
+    return staged.select("file_name", "line_no", "amount", L.transaction_type().alias("transaction_type")).distinct()
 
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,9 +305,9 @@ def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def _family(spark: SparkSession, data_dir: str, field: str, match: str, out: str, show: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rules = inputs.rules.only(field, match)
-    return rules.apply(inputs.staged(), category=out, priority=None, fallback=None).select(
+    return rules.apply(inputs.staged_copies(), category=out, priority=None, fallback=None).select(
         "file_name", "line_no", show, out
-    )
+    ).distinct()
 
 
 def rule_category_alias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,27 +334,33 @@ def rule_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category of a booking no named rule matched: credits become income, the rest keep the bank's."""
     inputs = Inputs(spark, data_dir)
     rules = inputs.rules.only("amount", "above")
-    out = rules.apply(inputs.staged(), category="fallback_category", priority=None, fallback="raw_category")
-    return out.select("file_name", "line_no", "amount", "raw_category", "fallback_category")
+    out = rules.apply(inputs.staged_copies(), category="fallback_category", priority=None, fallback="raw_category")
+    return out.select("file_name", "line_no", "amount", "raw_category", "fallback_category").distinct()
 
 
 def categorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning rule's category and priority for every typed booking (first match wins)."""
     inputs = Inputs(spark, data_dir)
-    return L.categorize(inputs.staged(), inputs.rules).select("file_name", "line_no", "category", "rule_priority")
+    return L.categorize(inputs.staged_copies(), inputs.rules).select("file_name", "line_no", "category", "rule_priority").distinct()
+
+
+def categorize_by_account_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking's category by its account holder's own rules first and the shared rules second."""
+    inputs = Inputs(spark, data_dir)
+    return L.categorize_by_account(inputs.tables.bank_export, inputs.tables.account_rules, inputs.rules, inputs.groups)
 
 
 def budget_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorised booking's budget group: needs, wants, savings or unknown."""
     inputs = Inputs(spark, data_dir)
-    categorised = L.categorize(inputs.staged(), inputs.rules)
-    return inputs.groups.apply(categorised).select("file_name", "line_no", "category", "parent_category")
+    categorised = L.categorize(inputs.staged_copies(), inputs.rules)
+    return inputs.groups.apply(categorised).select("file_name", "line_no", "category", "parent_category").distinct()
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bookings each rule decided, and how many fell through (priority NULL)."""
     inputs = Inputs(spark, data_dir)
-    decided = L.categorize(inputs.staged(), inputs.rules)
+    decided = L.categorize(inputs.staged_copies(), inputs.rules).select(*L.ID_TIE_BREAK, "rule_priority").distinct()
     hits = decided.groupBy("rule_priority").agg(F.count(F.lit(1)).alias("hits"))
     rules = inputs.tables.category_rules.select("priority", "category")
     fallthrough = spark.range(1).select(F.lit(None).cast("long").alias("priority"), F.lit(None).cast("string").alias("category"))
@@ -338,6 +382,20 @@ def build_ledger(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return Inputs(spark, data_dir).build(root)
 
 
+def two_bank_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings of both banks in one categorised table, without touching the stored ledger.
+
+    The second bank names no counterparty and no category; its pending bookings have no date yet.
+    """
+    inputs = Inputs(spark, data_dir)
+    owners = inputs.tables.export_deliveries.groupBy("file_name").agg(F.min("account_id").alias("account_id"))
+    second = L.from_statements(inputs.raw_comdirect().join(owners, "file_name", "left"))
+    return L.both_banks({
+        D.TOMORROW: inputs.ledger_rows(),
+        D.COMDIRECT: L.classify(second, inputs.rules, inputs.groups),
+    })
+
+
 def validated_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and store the ledger, then report each of its four checks' failure count.
 
@@ -650,16 +708,23 @@ def overspent_needs_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of rules that match the same bookings: the earlier wins, the later is shadowed."""
     inputs = Inputs(spark, data_dir)
-    return maintenance.rule_overlaps(inputs.staged(), inputs.rules)
+    return maintenance.rule_overlaps(inputs.staged_copies(), inputs.rules, L.ID_TIE_BREAK)
 
 
 def category_overrides_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month, how many bookings the rules moved away from the bank's category."""
     inputs = Inputs(spark, data_dir)
-    categorised = with_period(L.categorize(inputs.staged(), inputs.rules), "year_month")
+    categorised = with_period(L.categorize(inputs.staged_copies(), inputs.rules), "year_month")
+    categorised = categorised.select(*L.ID_TIE_BREAK, "year_month", "category", "raw_category").distinct()
     return maintenance.category_overrides(categorised, ["year_month"])
 
 
+def category_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories the rules turn each bank category into, per calendar month, and how many merchants changed theirs."""
+    rows = with_period(Inputs(spark, data_dir).ledger_rows(["raw_category", "booking_date", "category", "sender_or_recipient"]), "year_month")
+    return maintenance.category_drift(rows)
+
+
 def top_counterparties_by_account_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten counterparties each account spent most with, per calendar year."""
     needed = ["account_id", "booking_date", "sender_or_recipient", "amount", "transaction_type"]

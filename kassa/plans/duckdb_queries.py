@@ -670,11 +670,17 @@ SELECT 'comdirect', 'raw_transactions', CAST(count(*) AS BIGINT), CAST(count(DIS
 
 TABLE_SCAN_SQL = LOAD_CATEGORISED_EXPORT_SQL
 
+_ID_ORDER = """booking_date ASC NULLS LAST, amount ASC NULLS LAST,
+           account_id ASC NULLS LAST, sender_or_recipient ASC NULLS LAST, booking_type ASC NULLS LAST,
+           description ASC NULLS LAST, currency ASC NULLS LAST, raw_category ASC NULLS LAST,
+           file_name, line_no"""
+
 STAGING_VIEW_SQL = (
     _WITH
-    + """SELECT file_name, line_no, account_id, booking_date, sender_or_recipient, booking_type, description, currency,
-       amount, raw_category, amount_cents, transaction_type, category, CAST(rule_priority AS BIGINT) AS rule_priority,
-       parent_category FROM rows"""
+    + f"""SELECT CAST(row_number() OVER (ORDER BY {_ID_ORDER}) AS BIGINT) AS id,
+       file_name, line_no, account_id, account_type, booking_date, valuta_date, sender_or_recipient, iban, booking_type,
+       description, currency, amount, amount_cents, raw_category, transaction_type, category,
+       CAST(rule_priority AS BIGINT) AS rule_priority, parent_category FROM rows"""
 )
 
 LEDGER_WRITE_SQL = LEDGER_SQL
@@ -703,3 +709,103 @@ WHERE months >= 3 AND bookings = months AND CAST(largest AS DOUBLE) <= CAST(smal
 )
 
 BY_QUERY["recurring_payments"] = RECURRING_PAYMENTS_SQL
+
+# An account's own rules first, by priority and id, then the shared ones.
+CATEGORIZE_BY_ACCOUNT_RULES_SQL = (
+    _WITH
+    + """, own AS (
+  SELECT s.file_name, s.line_no, min({'priority': r.priority, 'rule_id': r.rule_id, 'category': r.category}) AS rule
+  FROM staged s JOIN account_rules r ON r.account_id = s.account_id AND """
+    + _MATCH
+    + """
+  GROUP BY ALL)
+SELECT c.file_name, c.line_no, c.account_id,
+       CASE WHEN o.rule IS NULL THEN c.category ELSE o.rule.category END AS category,
+       coalesce(g.parent_category, 'unknown') AS parent_category,
+       CASE WHEN o.rule IS NOT NULL THEN 'account' WHEN c.rule_priority IS NOT NULL THEN 'shared' ELSE 'bank' END AS rule_source,
+       o.rule.rule_id AS rule_id
+FROM rows c LEFT JOIN own o USING (file_name, line_no)
+LEFT JOIN category_groups g ON g.category = CASE WHEN o.rule IS NULL THEN c.category ELSE o.rule.category END"""
+)
+
+# Months of each account's range without a delivery that some reader takes.
+MISSING_EXPORT_MONTHS_SQL = """
+WITH months AS (
+  SELECT account_id, CAST(unnest(generate_series(date_trunc('month', min(period_start)), max(period_start), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM export_deliveries GROUP BY account_id)
+SELECT m.account_id, m.month, CAST(count(d.delivery_id) AS BIGINT) AS refused_deliveries
+FROM months m LEFT JOIN export_deliveries d ON d.account_id = m.account_id AND date_trunc('month', d.period_start) = m.month
+GROUP BY 1, 2 HAVING NOT coalesce(bool_or(d.source IN ('tomorrow', 'comdirect')), false)"""
+
+CATEGORY_DRIFT_BY_MONTH_SQL = (
+    _WITH
+    + """, b AS (SELECT raw_category, strftime(booking_date, '%Y-%m') AS year_month, category, sender_or_recipient AS who FROM rows),
+merchants AS (SELECT DISTINCT * FROM b WHERE who IS NOT NULL),
+changed AS (
+  SELECT m.raw_category, m.year_month, m.category, count(*) AS n FROM merchants m
+  WHERE EXISTS (SELECT 1 FROM merchants e WHERE e.who = m.who AND e.year_month < m.year_month)
+    AND NOT EXISTS (SELECT 1 FROM merchants e WHERE e.who = m.who AND e.year_month < m.year_month
+                    AND e.raw_category IS NOT DISTINCT FROM m.raw_category)
+  GROUP BY ALL),
+counts AS (SELECT raw_category, year_month, category, count(*) AS bookings FROM b GROUP BY ALL)
+SELECT c.raw_category, c.year_month, c.category, CAST(bookings AS BIGINT) AS bookings,
+       bookings / CAST(sum(bookings) OVER (PARTITION BY c.raw_category, c.year_month) AS DOUBLE) AS share,
+       CAST(coalesce(n, 0) AS BIGINT) AS changed_merchants
+FROM counts c LEFT JOIN changed d ON c.raw_category IS NOT DISTINCT FROM d.raw_category
+ AND c.year_month = d.year_month AND c.category IS NOT DISTINCT FROM d.category"""
+)
+
+REFRESH_LEDGER_SQL = (
+    _WITH
+    + """, fresh AS (
+  SELECT file_name FROM export_deliveries WHERE source = 'tomorrow'
+  GROUP BY file_name HAVING min(delivered_at) >= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+marked AS (SELECT *, file_name IN (SELECT file_name FROM fresh) AS is_new, strftime(booking_date, '%Y-%m') AS year_month FROM rows),
+spent AS (SELECT *, transaction_type = 'expense' AS expense, transaction_type = 'expense' AND parent_category = 'needs' AS need FROM marked)
+SELECT account_id, year_month, CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_bookings,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT expense AND NOT is_new), 0) AS DECIMAL(28,3)) AS income_before,
+       CAST(abs(coalesce(sum(amount) FILTER (WHERE expense AND NOT is_new), 0)) AS DECIMAL(28,3)) AS expense_before,
+       CAST(abs(coalesce(sum(amount) FILTER (WHERE need AND NOT is_new), 0)) AS DECIMAL(28,3)) AS needs_before,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT expense), 0) AS DECIMAL(28,3)) AS total_income,
+       CAST(abs(coalesce(sum(amount) FILTER (WHERE expense), 0)) AS DECIMAL(28,3)) AS total_expense,
+       CAST(abs(coalesce(sum(amount) FILTER (WHERE need), 0)) AS DECIMAL(28,3)) AS needs
+FROM spent GROUP BY account_id, year_month HAVING count(*) FILTER (WHERE is_new) > 0"""
+)
+
+# The second bank's rows typed like the first one's; its rules can only see texts and amounts.
+_SECOND_BANK = (
+    """, second AS (
+  SELECT p.file_name, p.line_no, o.account_id, CAST(strptime(nullif(buchungstag, 'offen'), '%d.%m.%Y') AS DATE) AS booking_date,
+         CAST(NULL AS VARCHAR) AS sender_or_recipient, vorgang AS booking_type, buchungstext AS description, 'EUR' AS currency,
+         CAST(NULLIF(replace(replace(umsatz_in_eur, '.', ''), ',', '.'), '') AS DECIMAL(18,3)) AS amount,
+         CAST(NULL AS VARCHAR) AS raw_category
+  FROM ("""
+    + LOAD_PREAMBLE_EXPORT_SQL
+    + """) p LEFT JOIN (SELECT file_name, min(account_id) AS account_id FROM export_deliveries GROUP BY 1) o USING (file_name)),
+won AS (SELECT s.file_name, s.line_no, min(r.priority) AS priority FROM second s JOIN category_rules r ON """
+    + _MATCH
+    + """ GROUP BY ALL)"""
+)
+TWO_BANK_LEDGER_SQL = (
+    _WITH
+    + _SECOND_BANK
+    + """
+SELECT 'tomorrow' AS source, file_name, line_no, account_id, category, booking_date, sender_or_recipient, booking_type,
+       description, currency, amount, amount_cents, transaction_type, parent_category FROM rows
+UNION ALL
+SELECT 'comdirect', s.file_name, s.line_no, s.account_id, r.category, booking_date, sender_or_recipient, booking_type,
+       description, currency, amount, CAST(round(amount * 100) AS BIGINT), CASE WHEN amount < 0 THEN 'expense' ELSE 'income' END,
+       coalesce(g.parent_category, 'unknown')
+FROM second s LEFT JOIN won w USING (file_name, line_no) LEFT JOIN category_rules r ON r.priority = w.priority
+LEFT JOIN category_groups g ON g.category = r.category"""
+)
+
+BY_QUERY.update(
+    {
+        "categorize_by_account_rules": CATEGORIZE_BY_ACCOUNT_RULES_SQL,
+        "missing_export_months": MISSING_EXPORT_MONTHS_SQL,
+        "category_drift_by_month": CATEGORY_DRIFT_BY_MONTH_SQL,
+        "refresh_ledger": REFRESH_LEDGER_SQL,
+        "two_bank_ledger": TWO_BANK_LEDGER_SQL,
+    }
+)

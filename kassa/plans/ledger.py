@@ -11,6 +11,7 @@ numbers the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.functions.dates import parse_iso_date
 from kassa.operators.groups import BudgetGroups
 from kassa.operators.ids import dense_ids, text_key
+from kassa.operators.rule_index import TEXT_FIELDS, first_rules, text_hash
 from kassa.operators.rules import RuleSet
 from kassa.schemas import LEDGER_COLUMNS
 
@@ -173,3 +175,52 @@ def ledger_columns(rows: DataFrame, with_keys: bool = False) -> DataFrame:
 def number_ledger(rows: DataFrame) -> DataFrame:
     """Dense ids 1..N in ledger order, independent of partitioning."""
     return ledger_columns(dense_ids(rows, ID_ORDER, ID_TIE_BREAK, "id", range_by=id_range_keys()))
+
+
+def categorize_by_account(
+    export_lines: DataFrame, account_rules: DataFrame, rules: RuleSet, groups: BudgetGroups
+) -> DataFrame:
+    """Each booking's category by its account's own rules first and the shared ones second.
+
+    ``rule_source`` tells which decided: ``account`` (with its ``rule_id``), ``shared``,
+    or ``bank`` where no rule matched and the bank's category stays.
+    """
+    lines = main_account(export_lines).select(*LEDGER_INPUTS)
+    texts = lines.withColumn("raw_category", F.lower("category"))
+    firsts = first_rules(texts, account_rules, "account_id").select(
+        "account_id", text_hash("field", "value").alias("text"), "rule")
+    hashes = {f"__{f}": text_hash(F.lit(f), f) for f in TEXT_FIELDS}
+    # Only hashes of the texts go on from here, so copies of a line are dropped cheaply.
+    rows = classify(lines, rules, groups).select(
+        *ID_TIE_BREAK, "account_id", "category", "rule_priority", *[h.alias(c) for c, h in hashes.items()]).distinct()
+    for column in hashes:
+        own = firsts.select(F.col("account_id"), F.col("text").alias(column), F.col("rule").alias(f"{column}_rule"))
+        rows = rows.join(own, ["account_id", column], "left")
+    first = F.least(*[F.col(f"{c}_rule") for c in hashes])  # skips NULLs
+    shared = F.when(F.col("rule_priority").isNotNull(), F.lit("shared")).otherwise(F.lit("bank"))
+    category = F.when(first.isNotNull(), first["category"]).otherwise(F.col("category"))
+    return rows.select(
+        *ID_TIE_BREAK, "account_id", category.alias("category"), groups.group_of(category).alias("parent_category"),
+        F.when(first.isNotNull(), F.lit("account")).otherwise(shared).alias("rule_source"), first["rule_id"].alias("rule_id"))
+
+
+def from_statements(statements: DataFrame) -> DataFrame:
+    """Loaded rows of the semicolon exports, with their ``account_id``, as the lines ``classify`` takes."""
+    day = F.col("buchungstag")
+    none = F.lit(None).cast("string")
+    return statements.select(
+        *ID_TIE_BREAK, "account_id",
+        F.when(day != PENDING, F.regexp_replace(day, r"^(\d{2})\.(\d{2})\.(\d{4})$", "$3-$2-$1")).alias("booking_date"),
+        none.alias("sender_or_recipient"), F.col("vorgang").alias("booking_type"), F.col("buchungstext").alias("description"),
+        none.alias("category"), F.col("umsatz_in_eur").alias("amount"), F.lit("EUR").alias("currency"))
+
+
+# Stands in the second bank's exports for the date of a booking still to come.
+PENDING = "offen"
+
+
+def both_banks(rows: dict[str, DataFrame]) -> DataFrame:
+    """Classified bookings of several sources in one table, each with its ``source``."""
+    columns = [*ID_TIE_BREAK, *[c for c in LEDGER_COLUMNS if c != "id"]]
+    frames = [r.select(F.lit(source).alias("source"), *columns) for source, r in rows.items()]
+    return reduce(DataFrame.unionByName, frames)

@@ -13,19 +13,19 @@ from kassa.plans.ledger import EXPENSE
 from kassa.plans.reports import as_amount_sum
 
 
-def rule_overlaps(staged: DataFrame, rules: RuleSet) -> DataFrame:
+def rule_overlaps(staged: DataFrame, rules: RuleSet, line: Sequence[str]) -> DataFrame:
     """For every pair of rules that both match a booking, how many bookings the
     earlier rule wins while the later one would also have matched.
 
     Each booking carries the ordered list of rules it matches (bounded by the
     size of the rule set, never by the data); the first is the winner and each
-    other one is shadowed by it.
+    other one is shadowed by it. Lines repeated under one ``line`` key count once.
     """
     hits = F.filter(
         F.array(*[F.when(r.condition(), F.lit(r.priority).cast("long")) for r in rules.rules]),
         lambda x: x.isNotNull(),
     ) if rules.rules else F.array().cast("array<bigint>")
-    matched = staged.select(hits.alias("__hits")).where(F.size("__hits") > 1)
+    matched = staged.select(*line, hits.alias("__hits")).where(F.size("__hits") > 1).distinct()
     pairs = matched.select(
         F.element_at("__hits", 1).alias("winner_priority"),
         F.explode(F.slice("__hits", 2, 1 << 20)).alias("shadowed_priority"),
@@ -109,3 +109,27 @@ def recurring_payments(
         "total",
         (F.col("total").cast("double") / F.col("bookings").cast("double")).alias("mean_amount"),
     )
+
+
+def category_drift(bookings: DataFrame) -> DataFrame:
+    """Per bank category, month and resulting category: bookings, their share, and changed merchants.
+
+    A merchant has changed if it was booked in an earlier month, but never under this bank
+    category. Both first months come from one row for each merchant, bank category,
+    month and category, so bookings are never joined with each other.
+    """
+    key = ["raw_category", "year_month"]
+    merchant = "sender_or_recipient"
+    counts = bookings.groupBy(merchant, *key, "category").agg(F.count(F.lit(1)).alias("n"))
+    known = counts.where(F.col(merchant).isNotNull())
+    under = known.groupBy(merchant, "raw_category").agg(F.min("year_month").alias("under"))
+    ever = under.groupBy(merchant).agg(F.min("under").alias("ever"))
+    firsts = under.join(ever, merchant).select(
+        F.col(merchant).alias("who"), F.col("raw_category").alias("bank"), "under", "ever")
+    same = (F.col(merchant) == F.col("who")) & F.col("raw_category").eqNullSafe(F.col("bank"))
+    changed = (F.col("ever") < F.col("year_month")) & (F.col("under") == F.col("year_month"))
+    rows = counts.join(firsts, same, "left").groupBy(*key, "category").agg(
+        F.sum("n").alias("bookings"), F.count(F.when(changed, F.lit(1))).alias("changed_merchants"))
+    whole = F.sum("bookings").over(Window.partitionBy(*key))
+    return rows.select(
+        *key, "category", "bookings", (F.col("bookings").cast("double") / whole).alias("share"), "changed_merchants")

@@ -85,6 +85,28 @@ CATEGORY_RULES = T.StructType(
     ]
 )
 
+ACCOUNT_RULES = T.StructType(
+    [T.StructField("rule_id", T.LongType()), T.StructField("account_id", T.LongType())] + CATEGORY_RULES.fields
+)
+
+EXPORT_VERSIONS = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("checksum", T.StringType()),
+    ]
+)
+
+VERSION_LINES = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 CATEGORY_GROUPS = T.StructType(
     [
         T.StructField("category", T.StringType()),

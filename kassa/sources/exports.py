@@ -6,6 +6,7 @@ belongs to is part of its path, ``<source>/<account_id>/<YYYY-MM>_<n>.csv``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,23 +33,52 @@ def csv_options(sep: str = ",") -> dict[str, str]:
     return {"sep": sep, "quote": '"', "escape": '"', "nullValue": NULL_MARKER, "mode": "PERMISSIVE"}
 
 
+def fields_by_header(
+    lines: DataFrame, file_key: str = "file_name", names: Sequence[str] = schemas.EXPORT_FIELDS, sep: str = ","
+) -> DataFrame:
+    """The columns of ``lines`` but ``line``, and every data line's fields under their headers' names.
+
+    Line 1 of each file is its header. A column takes the field below exactly its name, wherever
+    that stands; it is NULL in files that lack it, and fields under other headers are dropped.
+    The headers, one small row for each file, are joined to the lines, so a large file's lines
+    may lie in any number of tasks.
+    """
+    first = lines.where("line_no = 1").groupBy(file_key).agg(F.min("line").alias("line"))
+    # No file has more fields than its header has separators, and one.
+    width = first.agg(F.max(F.size(F.split("line", re.escape(sep))))).first()[0] or 1
+    places = [f"_{k}" for k in range(width)]
+    parsed = F.from_csv(F.col("line"), ", ".join(f"{p} string" for p in places), csv_options(sep))
+    fields = F.array(*[parsed.getField(p) for p in places])
+    headers = first.withColumn("__names", fields).select(
+        file_key, F.array(*[F.array_position("__names", n).cast("int") for n in names]).alias("__places"))
+    data = lines.where("line_no > 1")
+    kept = [c for c in lines.columns if c != "line"]
+    placed = data.withColumn("__fields", fields).join(headers, file_key, "left")
+    at = lambda k: F.col("__places")[k] - 1
+    return placed.select(*kept, *[F.when(at(k) >= 0, F.get("__fields", at(k))).alias(n) for k, n in enumerate(names)])
+
+
 def parse_export_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Export rows from numbered file lines (file_name, line_no, line).
 
-    Line 1 is the header and blank lines hold no booking; every other line
-    becomes one row of ten text fields, never re-typed. The account id is the
+    Line 1 is the header that names the fields, and blank lines hold no booking; every
+    other line becomes one row of ten text fields, never re-typed. The account id is the
     folder that holds the file.
     """
-    schema = ", ".join(f"`{n}` string" for n in schemas.EXPORT_FIELDS)
-    fields = F.from_csv(F.col("line"), schema, csv_options(sep))
     account = F.regexp_extract(F.col("file_name"), ACCOUNT_IN_PATH, 1)
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return data.select(
-        "file_name",
-        "line_no",
-        F.when(account != "", account).cast("long").alias("account_id"),
-        *[fields.getField(n).alias(n) for n in schemas.EXPORT_FIELDS],
-    )
+    rows = fields_by_header(lines.where("line_no = 1 OR line <> ''"), sep=sep)
+    return rows.select(
+        "file_name", "line_no", F.when(account != "", account).cast("long").alias("account_id"), *schemas.EXPORT_FIELDS)
+
+
+def load_versions(lines: DataFrame) -> DataFrame:
+    """Rows of export files kept as text lines under a ``version_id``, by each file's own header.
+
+    Lines repeated under one number count once, and an empty field is NULL, quoted or not.
+    """
+    rows = fields_by_header(lines.select("version_id", "line_no", "line").distinct(), "version_id")
+    empty = [F.nullif(F.col(c), F.lit("")).alias(c) for c in schemas.EXPORT_FIELDS]
+    return with_normalized_amount(rows.select("version_id", "line_no", *empty))
 
 
 def read_categorised_csv(

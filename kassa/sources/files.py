@@ -1,18 +1,16 @@
 """Text files as numbered lines.
 
-Each file is read whole (one row per file) and split into its lines with
-``posexplode``, so a line's number comes from its position in its own file:
-no task needs to know about another, and nothing is shuffled. Export files
-cover one account and one month, so a file always fits in one task; files
-are packed into tasks by Spark as usual, and any number of them is read in
-parallel.
+Export files mostly cover one account and one month. Such a file is read whole (one row)
+and split with ``posexplode``, so a line's number comes from its place in its own file and
+nothing is shuffled. A file larger than ``WHOLE_FILE_BYTES`` is read in blocks by several
+tasks; the number of lines in each block, counted first, tells where the next one starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -56,19 +54,41 @@ def lines_of_files(whole_files: DataFrame, root: str, encoding: str = "UTF-8") -
     return exploded.select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
 
 
+# Larger files are read in blocks.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+
+def _lines_of_blocks(rows: DataFrame, root: str, encoding: str) -> DataFrame:
+    """(file_name, line_no, line) from rows of single lines (``value`` plus ``_metadata``).
+
+    The lines of a block follow one another in one task, so their running ids have no gaps.
+    """
+    value = F.col("value") if encoding.upper() in ("UTF-8", "UTF8") else F.decode(F.col("value").cast("binary"), encoding)
+    lines = rows.select(
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.regexp_replace(value, r"\r$", "").alias("line"))
+    order = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_name", "block", (F.coalesce(F.sum("n").over(order), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
 def numbered_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
     root: str,
     encoding: str = "UTF-8",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Every line of the text files under ``paths`` as (file_name, line_no, line).
 
     ``file_name`` is relative to ``root``; ``line_no`` counts from 1 in each file.
     """
-    whole = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-        .select("value", "_metadata")
-    )
-    return lines_of_files(whole, root, encoding)
+    where = paths if isinstance(paths, str) else list(paths)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    size = F.col("_metadata.file_size")
+    whole = reader.text(where, wholetext=True).where(size <= whole_file_bytes).select("value", "_metadata")
+    lines = lines_of_files(whole, root, encoding)
+    large = reader.text(where, lineSep="\n").where(size > whole_file_bytes).select("value", "_metadata")
+    return lines.unionByName(_lines_of_blocks(large, root, encoding))

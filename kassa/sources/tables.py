@@ -16,6 +16,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "export_deliveries": schemas.DELIVERIES,
     "category_rules": schemas.CATEGORY_RULES,
     "category_groups": schemas.CATEGORY_GROUPS,
+    "account_rules": schemas.ACCOUNT_RULES,
+    "export_versions": schemas.EXPORT_VERSIONS,
+    "version_lines": schemas.VERSION_LINES,
 }
 
 

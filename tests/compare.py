@@ -10,7 +10,8 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ["bank_export", "statement_lines", "export_deliveries", "category_rules", "category_groups"]
+INPUT_TABLES = ["bank_export", "statement_lines", "export_deliveries", "category_rules", "category_groups",
+                "account_rules"]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
