@@ -9,20 +9,8 @@ from pyspark.sql import SparkSession
 
 from kassa import schemas
 
-# One rule for each way a rule can decide in the bookings below, in evaluation order:
-# the bank's category, an exact name, a name pattern, texts equal to, starting with and
-# containing a pattern, and the sign of the amount. WebWallet's hotel bookings meet
-# two rules, so that the order shows.
-RULES = [
-    (1, "raw_category", "equals", "bars & restaurants", "restaurants"),
-    (2, "sender_or_recipient", "equals", "Fibre Coop", "utilities"),
-    (3, "sender_or_recipient", "equals", "WebWallet", "leisure"),
-    (4, "sender_or_recipient", "ilike", "% Orchard %", "investments"),
-    (5, "description", "ilike", "Main Account - Savings", "savings"),
-    (6, "description", "ilike", "SKYAIR%", "travel"),
-    (7, "description", "ilike", "%lease%", "rent"),
-    (8, "amount", "above", "0", "income"),
-]
+# The one rule most tests need; a test that needs others states them itself.
+CREDITS_ARE_INCOME = [(9, "amount", "above", "0", "income")]
 
 # Budget group of each category.
 GROUPS = [
@@ -49,20 +37,20 @@ GROUPS = [
 GOLDEN = [
     ("Personal Account", "2023-01-15", "2023-01-15", "Corner Market", None, "Card", "Weekly shop", "Groceries", "-50,00"),
     ("Personal Account", "2024-01-01", "2024-01-01", "Acme Payroll", "XX0001", "Transfer", "Salary", "Transfers", "3.000,00"),
-    ("Personal Account", "2024-01-02", "2024-01-03", "Landlord Ltd", "XX0002", "Transfer", "Flat LEASE January", "Transfers", "-1.000,00"),
-    ("Personal Account", "2024-01-05", "2024-01-05", "webwallet", None, "Card", "Socks", "Shopping", "-9,00"),
-    ("Personal Account", "2024-01-05", "2024-01-05", "WebWallet", None, "Card", "Dinner at hotel", "Bars & Restaurants", "-200,00"),
-    ("Personal Account", "2024-01-05", "2024-01-05", "WebWallet", None, "Card", "Grand Hotel", "Shopping", "-10,00"),
-    ("Personal Account", "2024-01-10", "2024-01-10", "Green Orchard Fund", "XX0003", "Transfer", "Monthly plan", "Transfers", "-100,00"),
-    ("Personal Account", "2024-01-11", "2024-01-11", "Orchard School", "XX0004", "Transfer", None, "Education", "-31,00"),
-    ("Personal Account", "2024-01-12", "2024-01-12", "SkyAir", None, "Card", "skyair refund", "Other", "80,00"),
+    ("Personal Account", "2024-01-02", "2024-01-03", "Landlord Ltd", "XX0002", "Transfer", "January", "Rent", "-1.000,00"),
+    ("Personal Account", "2024-01-05", "2024-01-05", "Sock Shed", None, "Card", "Socks", "Shopping", "-9,00"),
+    ("Personal Account", "2024-01-05", "2024-01-05", "Old Mill", None, "Card", "Dinner", "Restaurants", "-200,00"),
+    ("Personal Account", "2024-01-05", "2024-01-05", "Puppet Stage", None, "Card", "Tickets", "Leisure", "-10,00"),
+    ("Personal Account", "2024-01-10", "2024-01-10", "Tidewater Fund", "XX0003", "Transfer", "Monthly plan", "Investments", "-100,00"),
+    ("Personal Account", "2024-01-11", "2024-01-11", "Hill School", "XX0004", "Transfer", None, "Education", "-31,00"),
+    ("Personal Account", "2024-01-12", "2024-01-12", "Ferry Line", None, "Card", "Refund", "Travel", "80,00"),
     ("Personal Account", "2024-01-13", "2024-01-13", "Corner Market", None, "Card", "Refund", "Groceries", "20,00"),
-    ("Personal Account", "2024-01-14", "2024-01-14", "Fibre Coop", "XX0005", "Transfer", "Credit note", "Other", "10,00"),
+    ("Personal Account", "2024-01-14", "2024-01-14", "Village Water", "XX0005", "Transfer", "Credit note", "Utilities", "10,00"),
     ("Personal Account", "2024-01-20", "2024-01-20", "Corner Market", None, "Card", "Card check", "Other", "0,00"),
     ("Pocket", "2024-01-21", "2024-01-21", "Self", "XX0006", "Transfer", "Holiday pot", "Transfers", "-500,00"),
     ("Personal Account", "2024-02-01", "2024-02-01", "Acme Payroll", "XX0001", "Transfer", "Salary", "Transfers", "1.000,00"),
-    ("Personal Account", "2024-02-02", "2024-02-02", "Landlord Ltd", "XX0002", "Transfer", "Flat lease February", "Transfers", "-930,00"),
-    ("Personal Account", "2024-02-03", "2024-02-03", "Self", "XX0006", "Transfer", "main account - savings", "Transfers", "-70,00"),
+    ("Personal Account", "2024-02-02", "2024-02-02", "Landlord Ltd", "XX0002", "Transfer", "February", "Rent", "-930,00"),
+    ("Personal Account", "2024-02-03", "2024-02-03", "Self", "XX0006", "Transfer", "Set aside", "Savings", "-70,00"),
     ("Personal Account", "2024-03-01", "2024-03-01", "Kiosk", None, "Card", "Unlabelled", None, "-5,00"),
 ]
 
@@ -77,7 +65,7 @@ def export_rows(bookings, file_name: str = GOLDEN_FILE, account_id: int = 7, cur
     ]
 
 
-def write_tables(spark: SparkSession, folder: str, lines, deliveries=None, statements=None) -> str:
+def write_tables(spark: SparkSession, folder: str, lines, deliveries=None, statements=None, rules=CREDITS_ARE_INCOME) -> str:
     """Write a complete set of input tables under ``folder`` and return it."""
     os.makedirs(folder, exist_ok=True)
     files = sorted({r[0] for r in lines})
@@ -90,7 +78,7 @@ def write_tables(spark: SparkSession, folder: str, lines, deliveries=None, state
         "bank_export": spark.createDataFrame(lines, schemas.EXPORT_LINES),
         "statement_lines": spark.createDataFrame(statements or [], schemas.STATEMENT_LINES),
         "export_deliveries": spark.createDataFrame(deliveries, schemas.DELIVERIES),
-        "category_rules": spark.createDataFrame(RULES, schemas.CATEGORY_RULES),
+        "category_rules": spark.createDataFrame(rules, schemas.CATEGORY_RULES),
         "category_groups": spark.createDataFrame(GROUPS, schemas.CATEGORY_GROUPS),
     }
     for name, df in tables.items():

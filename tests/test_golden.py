@@ -9,12 +9,14 @@ import pytest
 
 from kassa import jobs
 
-from fixtures import GOLDEN, export_rows, write_tables
+from fixtures import CREDITS_ARE_INCOME, GOLDEN, export_rows, write_tables
 
 
 @pytest.fixture(scope="module")
 def golden(spark, scratch_dir):
-    return write_tables(spark, os.path.join(scratch_dir, "golden"), export_rows(GOLDEN))
+    # Refunds of these two categories keep them; any other credit is income.
+    kept = [(k, "raw_category", "equals", c, c) for k, c in enumerate(["travel", "utilities"])]
+    return write_tables(spark, os.path.join(scratch_dir, "golden"), export_rows(GOLDEN), rules=kept + CREDITS_ARE_INCOME)
 
 
 def _by(rows, *keys):

@@ -15,7 +15,7 @@ from kassa.operators.groups import BudgetGroups
 from kassa.operators.quality import check_not_null
 from kassa.operators.rules import Rule, RuleSet
 
-from fixtures import GROUPS, RULES
+from fixtures import CREDITS_ARE_INCOME, GROUPS
 
 BOOKINGS = "raw_category string, sender_or_recipient string, description string, amount decimal(18,3)"
 
@@ -26,26 +26,28 @@ def _categorise(spark, rules, rows):
 
 
 def test_first_matching_rule_wins_and_null_never_matches(spark):
-    rules = RuleSet(Rule(*r) for r in RULES)
+    rules = RuleSet([
+        Rule(1, "raw_category", "equals", "pets & stables", "animals"),
+        Rule(2, "sender_or_recipient", "equals", "Kite Attic", "hobbies"),
+        Rule(3, "sender_or_recipient", "ilike", "% choir %", "music"),
+        Rule(4, "description", "ilike", "sleigh%", "winter"),
+        Rule(5, "amount", "above", "0", "income"),
+    ])
     got = _categorise(
         spark,
         rules,
         [
-            ("bars & restaurants", "WebWallet", "Dinner at hotel", Decimal("-200")),  # rule 1 beats rule 3
-            ("shopping", "webwallet", "Socks", Decimal("-9")),  # equality respects case
-            ("education", "Orchard School", None, Decimal("-31")),  # '% Orchard %' needs both spaces
-            ("other", "SkyAir", "skyair refund", Decimal("80")),  # a refund keeps its spending rule
+            ("pets & stables", "Kite Attic", "Hay", Decimal("-200")),  # rule 1 beats rule 2
+            ("shopping", "kite attic", "String", Decimal("-9")),  # equality respects case
+            ("education", "Choir School", None, Decimal("-31")),  # the pattern needs both spaces
+            ("education", "The CHOIR fund", None, Decimal("-31")),
+            ("other", "Fjord", "SLEIGH refund", Decimal("80")),  # a refund keeps its spending rule
             (None, None, None, None),
             ("groceries", None, None, Decimal("0")),
         ],
     )
     assert got == [
-        ("restaurants", 1),
-        ("shopping", None),
-        ("education", None),
-        ("travel", 6),
-        (None, None),
-        ("groceries", None),
+        ("animals", 1), ("shopping", None), ("education", None), ("music", 3), ("winter", 4), (None, None), ("groceries", None),
     ]
 
 
@@ -81,13 +83,13 @@ def test_invalid_rules_are_refused():
 
 
 def test_configuration_is_bounded(spark):
-    rules = spark.createDataFrame(RULES, schemas.CATEGORY_RULES)
+    rules = spark.createDataFrame(CREDITS_ARE_INCOME, schemas.CATEGORY_RULES)
     groups = spark.createDataFrame(GROUPS, schemas.CATEGORY_GROUPS)
     rule_set, budget = read_configuration(rules, groups)
-    assert [r.priority for r in rule_set.rules] == [r[0] for r in RULES]
+    assert [r.priority for r in rule_set.rules] == [r[0] for r in CREDITS_ARE_INCOME]
     assert budget.accepted_categories()[:3] == ["atm withdrawal", "business", "direct debit"]
     with pytest.raises(ValueError):
-        read_configuration(rules, groups, max_rules=5)
+        read_configuration(rules, groups, max_rules=0)
     with pytest.raises(ValueError):
         read_configuration(rules, groups, max_categories=3)
     conflicting = spark.createDataFrame([("rent", "needs"), ("rent", "wants")], schemas.CATEGORY_GROUPS)

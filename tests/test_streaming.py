@@ -13,7 +13,7 @@ from kassa import schemas
 from kassa.streaming import loads
 from kassa.streaming.loads import StreamLocations
 
-from fixtures import GROUPS, RULES
+from fixtures import CREDITS_ARE_INCOME, GROUPS
 
 HEADER = ",".join(schemas.EXPORT_FIELDS)
 
@@ -37,7 +37,7 @@ def _deliveries(spark, rows):
 
 def _configuration(spark):
     def rules():
-        return spark.createDataFrame(RULES, schemas.CATEGORY_RULES)
+        return spark.createDataFrame(CREDITS_ARE_INCOME, schemas.CATEGORY_RULES)
 
     def groups():
         return spark.createDataFrame(GROUPS, schemas.CATEGORY_GROUPS)
@@ -103,7 +103,7 @@ def test_late_booking_updates_its_own_month(spark, where):
     # February's file carries a January booking that arrives a month late.
     _deliver(where.inbox, 2, FEB, [
         _line("2024-01-30", "Corner Market", "Weekly shop", "Groceries", "-20,00"),
-        _line("2024-02-02", "Landlord Ltd", "Flat lease", "Transfers", "-900,00"),
+        _line("2024-02-02", "Landlord Ltd", "February", "Rent", "-900,00"),
         _line("2024-02-03", "Self", "Pocket money", "Transfers", "-5,00", account_type="Pocket"),
     ])
     _run(loads.spend_totals(spark, where, deliveries, rules, groups))
