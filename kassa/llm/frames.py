@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+import gc
 import posixpath
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.session import ensure_checkpoint_dir
 
+T = TypeVar("T")
+
+_held: dict[str, object] = {}
+
+
+def only(name: str, make: Callable[[], T]) -> T:
+    """What a Python worker remembers from task to task under ``name``.
+
+    Workers live on from one stage to the next, so the memory of another kind of work is
+    given up first: a worker never holds more than one.
+    """
+    if name not in _held:
+        _held.clear()
+        gc.collect()
+        _held[name] = make()
+    return _held[name]
+
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,6 +45,13 @@ def word_array(text: str) -> str:
     return f"array_remove(split({text}, ' '), '')"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``df`` has such a column."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -171,13 +171,16 @@ class Model:
 
 
 def train(
-    words: Sequence[str], windows: np.ndarray, labels: np.ndarray, steps: int = 300, batch: int = 128, seed: int = 1
+    words: Sequence[str], windows: np.ndarray, labels: np.ndarray, owners: np.ndarray,
+    steps: int = 500, batch: int = 128, seed: int = 1,
 ) -> Model:
     """Fit a model to windows, given as numbers of ``words`` with -1 as filling.
 
-    A window has the label of its document, yet a toxic document also has harmless
-    windows. After half of the steps, windows of toxic documents that the model
-    finds harmless are therefore left out.
+    ``owners`` numbers each window's document in ascending order. Every document is drawn as
+    often as any other. A window has the label of its document, yet a toxic document also
+    has harmless windows. In the second half of the steps, those that the model finds
+    harmless are therefore left out, and half of the clean windows are ones it finds toxic:
+    a long text is judged by its worst windows, so these must be right.
     """
     model = Model(seed)
     draw = np.random.default_rng(seed)
@@ -186,14 +189,16 @@ def train(
         model.p["output"][:] = 0
         model.p["offset"][:] = 6 if len(groups[1]) else -6
         return model
+    hard, toxic = groups
     buckets, counts = features(words)
     starts = np.cumsum(counts) - counts
     first = {k: np.zeros_like(v) for k, v in model.p.items()}
     second = {k: np.zeros_like(v) for k, v in model.p.items()}
     for step in range(1, steps + 1):
-        if step == steps // 2:
-            groups[1] = _telling(model, words, windows, groups)
-        rows = np.concatenate([draw.choice(groups[0], batch * 3 // 4), draw.choice(groups[1], batch // 4)])
+        if step in (steps // 2, steps * 3 // 4):
+            toxic, hard = _telling(model, words, windows, groups, draw)
+        rows = np.concatenate([_drawn(draw, group, owners, batch * part // 8) for group, part in (
+            (groups[0], 3), (hard, 3), (toxic, 2))])
         used, at = np.unique(windows[rows], return_inverse=True)
         at = at.reshape(len(rows), -1) - (used[0] < 0)
         used = used[used >= 0]
@@ -212,10 +217,22 @@ def train(
     return model
 
 
-def _telling(model: Model, words: Sequence[str], windows: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
-    """The toxic windows that score above nearly all clean ones; all of them if few do."""
+def _drawn(draw: np.random.Generator, group: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """``n`` windows of a group: a document by chance, then one of its windows."""
+    first = np.flatnonzero(np.r_[True, np.diff(owners[group]) > 0])
+    count = np.diff(np.r_[first, len(group)])
+    document = draw.integers(0, len(first), n)
+    return group[first[document] + (draw.random(n) * count[document]).astype(np.int64)]
+
+
+def _telling(
+    model: Model, words: Sequence[str], windows: np.ndarray, groups: list[np.ndarray], draw: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The toxic windows that score above nearly all clean ones (all of them if few do), and
+    the clean ones that score highest."""
     inputs = model.word_inputs(words)
-    clean = model.all_logits(inputs, windows[groups[0][:20_000]])
+    some = np.sort(draw.permutation(groups[0])[:30_000])
+    clean = model.all_logits(inputs, windows[some])
     toxic = model.all_logits(inputs, windows[groups[1]])
     telling = groups[1][toxic > np.quantile(clean, 0.98)]
-    return telling if len(telling) * 10 > len(toxic) else groups[1]
+    return (telling if len(telling) * 10 > len(toxic) else groups[1]), some[clean >= np.quantile(clean, 0.95)]

@@ -15,10 +15,12 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from kassa.llm.frames import only
+
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5  # misses a pair of similarity 0.8 once in 20,000
 REGISTERS = BANDS * ROWS
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,20 +38,18 @@ class _WordHashes(dict):
         return value
 
 
-_WORDS = _WordHashes()
-
-
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of all texts: number of the text, hash, and count, by text.
 
     Words are runs without white space, in lower case. A text of one to four words has
     one shingle of all of them, an empty or null text has none.
     """
-    if len(_WORDS) > MAX_WORDS:
-        _WORDS.clear()
+    known = only("word hashes", _WordHashes)
+    if len(known) > MAX_WORDS:
+        known.clear()
     split = [(t or "").lower().split() for t in texts]
     size = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-    words = np.fromiter((_WORDS[w] for own in split for w in own), dtype=np.uint64, count=int(size.sum()))
+    words = np.fromiter((known[w] for own in split for w in own), dtype=np.uint64, count=int(size.sum()))
     owner = np.repeat(np.arange(len(texts)), size)
     left = np.repeat(np.cumsum(size), size) - np.arange(len(words))  # words from here to the text's end
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, dtype=np.uint64)])

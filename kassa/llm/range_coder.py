@@ -20,7 +20,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 SEGMENT_IDS = 1 << 22
 MAGIC = b"IDRC1\0"
 
@@ -32,6 +32,7 @@ _LEVEL_BITS = 3
 _LEVELS = 1 << _LEVEL_BITS  # confidence levels of a context's prediction
 _SURER = np.array([1] * (_LEVELS - 1) + [0], dtype=np.int32)
 _LOW32 = 0xFFFFFFFF
+_MOST_DISTINCT = 1 << (_SLOT_BITS - 1)
 
 
 class _Contexts:
@@ -86,16 +87,20 @@ def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids and their frequencies, each at least 1, scaled to the slot total."""
     distinct, counts = np.unique(ids, return_counts=True)
     slots = 1 << _SLOT_BITS
-    if len(distinct) > slots // 2:
-        raise ValueError(f"a segment may hold at most {slots // 2} distinct ids")
     scaled = np.maximum(1, counts * (slots - len(distinct)) // counts.sum())
     scaled[np.argmax(counts)] += slots - scaled.sum()
     return distinct.astype(np.int64), scaled.astype(np.int64)
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """Code ids (each below 2**32) as one segment; no ids give an empty segment."""
+    """Code ids (each below 2**32) as one segment; no ids give an empty segment.
+
+    Ids with more distinct values than the frequencies can tell apart are coded as
+    several segments in a row.
+    """
     count = len(ids)
+    if count > _MOST_DISTINCT and len(np.unique(ids)) > _MOST_DISTINCT:
+        return pack(ids[:count // 2]) + pack(ids[count // 2:])
     if not count:
         return MAGIC + struct.pack("<QII", 0, 0, 0)
     steps = min(BLOCK_IDS, count)
@@ -147,14 +152,23 @@ def _shift(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return low << 32, width << 32, low >> 32
 
 
-def unpack(segment: bytes) -> np.ndarray:
-    """The ids of a segment, after checking every block's CRC-32."""
-    if segment[:len(MAGIC)] != MAGIC:
+def unpack(data: bytes) -> np.ndarray:
+    """The ids of one or more segments in a row, after checking every block's CRC-32."""
+    parts, at = [], 0
+    while at < len(data) or not parts:
+        ids, at = _unpack(data, at)
+        parts.append(ids)
+    return np.concatenate(parts)
+
+
+def _unpack(segment: bytes, at: int) -> tuple[np.ndarray, int]:
+    """The ids of the segment at ``at``, and where it ends."""
+    if segment[at:at + len(MAGIC)] != MAGIC:
         raise ValueError("not a segment of coded ids")
-    count, steps, table_size = struct.unpack_from("<QII", segment, len(MAGIC))
+    count, steps, table_size = struct.unpack_from("<QII", segment, at + len(MAGIC))
+    at += len(MAGIC) + 16
     if not count:
-        return np.zeros(0, dtype=np.uint32)
-    at = len(MAGIC) + 16
+        return np.zeros(0, dtype=np.uint32), at
     delta, frequency = np.frombuffer(zlib.decompress(segment[at:at + table_size]), dtype="<u4").reshape(2, -1).astype(np.int64)
     distinct = np.cumsum(delta)
     start = np.cumsum(frequency) - frequency
@@ -200,4 +214,4 @@ def unpack(segment: bytes) -> np.ndarray:
             used[due] += 1
         mixer.update(now)
         grid[step] = now
-    return distinct[grid.T.reshape(-1)[:count]].astype(np.uint32)
+    return distinct[grid.T.reshape(-1)[:count]].astype(np.uint32), at

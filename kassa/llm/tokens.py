@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+from kassa.llm.frames import only
+
 MAX_PIECES = 1_000_000
-BLOCK_PIECES = 400_000
+BLOCK_PIECES = 200_000
 
 
 class _Index(dict):
@@ -112,7 +113,6 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(tokenizer_file: str) -> PieceEncoder:
-    """The worker's encoder of a vocabulary file, kept while the worker lives."""
-    return PieceEncoder(tokenizer_file)
+    """The worker's encoder of a vocabulary file, kept until the worker does other work."""
+    return only(f"pieces of {tokenizer_file}", lambda: PieceEncoder(tokenizer_file))

@@ -1,9 +1,10 @@
 """Toxicity scores of whole documents by a recurrent network over word windows.
 
 The network (see ``gru``) learns from a bounded sample of labelled documents and
-scores all overlapping windows of every text. A document's score is taken from the
-most toxic tenth of its windows, one at least, so single stray windows of a long
-text do not decide.
+scores all overlapping windows of every text. A document's score is the mean of its
+``TOP_WINDOWS`` most toxic windows, however long it is, so one toxic passage counts as
+much in a long text as in a short one. The level from which on a text is toxic is set on
+that same score of whole texts.
 
 A null text counts as an empty one, whose one empty window gets a score too. Only
 the text enters a score. Repeated rows score alike, extra columns pass through,
@@ -12,7 +13,7 @@ and without labels of both kinds every score is that of the only kind seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm import gru
-from kassa.llm.frames import read_table, word_array
+from kassa.llm.frames import only, read_table
 
 SAMPLE_DOCUMENTS = 3000  # labelled documents of either kind to learn from
-SAMPLE_WINDOWS = 8       # windows of each, spread evenly over its text
 OVERLAP = gru.WINDOW // 4  # words that neighbouring windows share
 STRIDE = gru.WINDOW - OVERLAP
-TOP_SHARE = 0.1
-MAX_WORDS = 500_000      # remembered word inputs of a worker
+TOP_WINDOWS = 2          # a passage of a few sentences fills at least that many
+JOINED = 25              # clean texts taken as one long one when the level is set
+MAX_WORDS = 200_000      # remembered word inputs of a worker
 BLOCK_WORDS = STRIDE * 8192
 
 
@@ -43,43 +44,51 @@ def learn(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS)
     """
     chosen = labels.where(~held_out("doc_id")).where("doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     picks = [chosen.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents) for kind in (0, 1)]
-    size, last = gru.WINDOW, SAMPLE_WINDOWS - 1
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(picks[0].union(picks[1])), "doc_id")
-        .select("doc_id", "toxic", F.expr(word_array("lower(coalesce(text, ''))")).alias("words"))
-        .selectExpr("doc_id", "toxic", f"""array_distinct(transform(sequence(0, {last}),
-            k -> array_join(slice(words, 1 + cast(greatest(0, size(words) - {size}) * k / {last} AS int), {size}), ' '))) AS windows""")
-        .collect()
-    )
-    return fit(sorted((r.toxic, r.doc_id, r.windows) for r in rows))
+    rows = docs.select("doc_id", "text").join(F.broadcast(picks[0].union(picks[1])), "doc_id").select("toxic", "doc_id", "text")
+    return fit(sorted((r.toxic, r.doc_id, r.text or "") for r in rows.collect()))
+
+
+def _starts(words: int) -> np.ndarray:
+    """Where the windows of a text begin; an empty text has one too."""
+    return np.arange(0, max(1, words - OVERLAP), STRIDE)
+
+
+def _worst(logits: np.ndarray) -> float:
+    """The mean of the highest ``TOP_WINDOWS`` values, or of all if there are fewer."""
+    n = min(TOP_WINDOWS, len(logits))
+    return float(np.partition(logits, len(logits) - n)[-n:].mean())
 
 
-def fit(rows: list[tuple[int, int, list[str]]]) -> gru.Model:
-    """Train on (label, document, windows as texts) rows.
+def fit(rows: list[tuple[int, int, str]]) -> gru.Model:
+    """Train on all windows of (label, document, text) rows.
 
     Every fifth document only serves to set the level at which a text counts as
-    toxic: halfway between the two kinds, where fewest shares of either are wrong.
+    toxic: halfway between the two kinds, where fewest shares of either are wrong. Clean
+    texts count alone and ``JOINED`` at a time, since a long text has to pass as well.
     """
-    size = gru.WINDOW
     numbers: dict[str, int] = {}
-    windows, kinds, owners = [], [], []
-    for owner, (toxic, _, texts) in enumerate(rows):
-        for text in texts:
-            words = text.split()[:size]
-            windows.append([numbers.setdefault(w, len(numbers)) for w in words] + [-1] * (size - len(words)))
-            kinds.append(toxic)
-            owners.append(owner)
-    places = np.array(windows, dtype=np.int64).reshape(-1, size)
-    labels, owner = np.array(kinds, dtype=np.float32), np.array(owners, dtype=np.int64)
+    windows, owners = [], []
+    for owner, (_, _, text) in enumerate(rows):
+        own = np.array([numbers.setdefault(w, len(numbers)) for w in text.lower().split()] + [-1] * gru.WINDOW, dtype=np.int32)
+        starts = _starts(len(own) - gru.WINDOW)
+        windows.append(own[np.minimum(starts[:, None] + np.arange(gru.WINDOW), len(own) - 1)])
+        owners.append(np.full(len(starts), owner))
+    places = np.concatenate(windows) if rows else np.zeros((0, gru.WINDOW), dtype=np.int32)
+    owner = np.concatenate(owners) if rows else np.zeros(0, dtype=np.int64)
+    toxic = np.array([r[0] for r in rows]) == 1
     apart = owner % 5 == 0
-    model = gru.train(list(numbers), places[~apart], labels[~apart])
-    if len(np.unique(labels[apart])) == 2:
-        best = np.full(len(rows), -np.inf)
-        np.maximum.at(best, owner[apart], model.all_logits(model.word_inputs(list(numbers)), places[apart]))
-        toxic = np.array([r[0] for r in rows]) == 1
-        clean, bad = np.sort(best[~toxic & (best > -np.inf)]), np.sort(best[toxic & (best > -np.inf)])
-        cuts = np.unique(np.concatenate([clean, bad]))
-        wrong = 1 - np.searchsorted(clean, cuts) / len(clean) + np.searchsorted(bad, cuts) / len(bad)
+    model = gru.train(list(numbers), places[~apart], toxic[owner[~apart]].astype(np.float32) if rows else np.zeros(0), owner[~apart])
+    kept = np.arange(0, len(rows), 5)
+    if len(np.unique(toxic[kept])) == 2:
+        logits = model.all_logits(model.word_inputs(list(numbers)), places[apart])
+        parts = np.split(logits, np.searchsorted(owner[apart], kept[1:]))
+        clean = [part for part, bad in zip(parts, toxic[kept]) if not bad]
+        bad = np.sort([_worst(part) for part, bad in zip(parts, toxic[kept]) if bad])
+        alone = np.sort([_worst(part) for part in clean])
+        joined = np.sort([_worst(np.concatenate(clean[k:k + JOINED])) for k in range(0, len(clean), JOINED)])
+        cuts = np.unique(np.concatenate([alone, bad]))
+        above = lambda scores: 1 - np.searchsorted(scores, cuts) / len(scores)
+        wrong = above(alone) + above(joined) + np.searchsorted(bad, cuts) / len(bad)
         good = np.flatnonzero(wrong == wrong.min())
         below = cuts[max(0, good[0] - 1)]
         model.p["offset"] -= np.float32((below + cuts[good[-1]]) / 2)
@@ -115,16 +124,16 @@ class _Scorer:
         rows = np.where(places < ends[:, None], np.append(at, -1)[np.minimum(places, len(words))], -1)
         return self.model.all_logits(self.inputs[used], rows)
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Scores between 0 and 1; texts are read in blocks of about ``BLOCK_WORDS`` words."""
-        found: list[list[np.ndarray]] = [[] for _ in texts]
+    def score(self, texts: Sequence) -> np.ndarray:
+        """Scores between 0 and 1; texts are read one by one, in blocks of about ``BLOCK_WORDS`` words."""
+        found: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
         words: list[str] = []
         pieces: list[tuple[int, int, int]] = []  # text, from, to
 
         def flush() -> None:
             starts, ends, owner = [], [], []
             for k, a, b in pieces:
-                own = np.arange(a, max(a + 1, b - OVERLAP), STRIDE)
+                own = a + _starts(b - a)
                 starts.append(own)
                 ends.append(np.full(len(own), b))
                 owner += [(k, len(own))]
@@ -137,7 +146,7 @@ class _Scorer:
             pieces.clear()
 
         for k, text in enumerate(texts):
-            own = (text or "").lower().split()
+            own = (text.as_py() or "").lower().split()
             # A long text is read in stretches that overlap like windows do.
             for a in range(0, max(1, len(own) - OVERLAP), BLOCK_WORDS):
                 part = own[a:a + BLOCK_WORDS + OVERLAP]
@@ -147,27 +156,29 @@ class _Scorer:
                     flush()
         if pieces:
             flush()
-        top = np.empty(len(texts))
-        for k, parts in enumerate(found):
-            logits = np.concatenate(parts)
-            n = int(np.ceil(len(logits) * TOP_SHARE))
-            top[k] = np.partition(logits, len(logits) - n)[-n:].mean()
+        top = np.array([_worst(np.concatenate(parts)) for parts in found])
         return 1 / (1 + np.exp(-np.clip(top, -30, 30)))
 
 
-def scored(docs: DataFrame, model: gru.Model, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all by default) of each row, and its ``toxicity``."""
-    columns = [c for c in (docs.columns if keep is None else keep) if c != "toxicity"]
+def scored(docs: DataFrame, model: gru.Model, text_col: str = "text", keep: list[str] | None = None, name: str = "toxicity") -> DataFrame:
+    """The columns ``keep`` (all by default) of each row, and its score in the column ``name``."""
+    columns = docs.columns if keep is None else keep
+    if name in columns:
+        raise ValueError(f"the rows have a column {name!r} already; choose another name for the score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select(*(F.col(f"`{c}`") for c in columns)).schema.add("toxicity", "double")
+    schema = docs.select(*(F.col(f"`{c}`") for c in columns)).schema.add(name, "double")
+    sent = columns if text_col in columns else [*columns, text_col]
+    at = sent.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shared.value)
+        scorer = only("toxicity words", lambda: _Scorer(shared.value))
+        scorer.model = shared.value
+        scorer.clear()
         for batch in batches:
-            scores = scorer.score(batch.column(batch.num_columns - 1).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], [*columns, "toxicity"])
+            scores = scorer.score(batch.column(at))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], pa.array(scores, pa.float64())], [*columns, name])
 
-    return docs.select(*(F.col(f"`{c}`") for c in columns), F.col(f"`{text_col}`").alias("_scored_text")).mapInArrow(score, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in sent)).mapInArrow(score, schema)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,23 @@ def test_toxicity_learns_marked_words(spark, prose):
     assert np.mean([(r.toxicity >= 0.5) == bool(r.toxic) for r in held]) > 0.9
     empty = spark.createDataFrame([(1, None), (1, "")], "doc_id long, text string")
     assert all(0 <= r.toxicity <= 1 for r in scored(empty, model).collect())
+
+
+def test_any_number_of_distinct_ids_comes_back():
+    ids = np.random.default_rng(1).permutation(200_000).astype(np.uint32) * 7
+    assert np.array_equal(unpack(pack(ids)), ids)
+
+
+def test_a_toxic_passage_counts_alike_in_a_long_text(spark, prose):
+    # Made-up insults mark the toxic half of texts over one vocabulary.
+    insults = ["grobnik", "zarfwurm", "plonkhead"]
+    def text(k, n):
+        words = prose(k, n).split()
+        return " ".join(words[:n // 2] + insults * 12 * (k % 2) + words[n // 2:])
+    docs = spark.createDataFrame([(k, text(k, 60), k % 2) for k in range(500)], "doc_id long, text string, toxic int")
+    model = learn(docs, docs.select("doc_id", "toxic"))
+    long = spark.createDataFrame([(k, text(k, 5000), "mine") for k in range(1000, 1040)], "doc_id long, text string, toxicity string")
+    with pytest.raises(ValueError):
+        scored(long, model)
+    got = [(r.doc_id % 2, r.score >= 0.5) for r in scored(long, model, name="score").collect()]
+    assert np.mean([bool(kind) == found for kind, found in got]) > 0.9
