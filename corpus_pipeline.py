@@ -8,9 +8,10 @@ reads it again, so a failure costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kassa.llm.decontamination import without_benchmark_passages
-from kassa.llm.frames import read_table, stored
+from kassa.llm.frames import read_table, stored, unused_name
 from kassa.llm.mixing import repeated_documents
 from kassa.llm.near_dedup import without_near_duplicates
 from kassa.llm.token_files import write_and_read
@@ -20,7 +21,8 @@ from kassa.llm.toxicity import learn, scored
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = learn(docs, read_table(spark, data_dir, "labels"))
-    return scored(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    return scored(docs, model, name=score).where(F.col(score) < 0.5).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
