@@ -1,12 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
-Among all ways to repeat or drop documents that give every source its target
-number of words, the mix is the one closest in relative entropy to the corpus as
-it is, counted by words. Its dual is convex, and its solution tilts each
-document's rate exponentially: ``rate = exp(sum of the tilts of its groups)``.
-Iterative proportional fitting solves it one margin at a time and only needs sums
-over groups, which Spark takes over a table with one row per combination of groups. As a word is the unit, no
-length of document is preferred.
+Among all rates that give every source its target number of words, the mix takes those
+closest in relative entropy to taking each document once, where no rate exceeds
+``MAX_COPIES``. The dual of this problem is convex with one unknown per source. Its solution
+tilts the odds of a document exponentially by its number of words, so long documents
+change most and short ones stay near one copy. Newton's method finds the unknowns: each
+step takes two sums per source, of words and of their curvature, which Spark adds up over
+a table with one row for each source and document size.
 
 Rates are then rounded to whole copies. Within chunks of about a thousand
 documents of one source, from the longest to the shortest, what one document's
@@ -31,8 +31,8 @@ from kassa.session import ensure_checkpoint_dir
 
 MAX_COPIES = 3
 CHUNK_DOCUMENTS = 1000
-FITTING_ROUNDS = 50
-TOLERANCE = 1e-9
+FITTING_ROUNDS = 80
+TOLERANCE = 1e-6
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int] = (1, 2, 3), max_copies: int = MAX_COPIES) -> DataFrame:
@@ -64,36 +64,48 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = (1, 2, 3), max_c
     )
 
 
-def balanced_rates(cells: DataFrame, margins: Mapping[str, str], words_col: str = "words") -> DataFrame:
+def balanced_rates(
+    cells: DataFrame, margins: Mapping[str, str], words_col: str = "words", count_col: str | None = None,
+    max_copies: int = MAX_COPIES,
+) -> DataFrame:
     """Add each cell's ``rate`` so that every margin meets its target.
 
-    ``cells`` has one row per combination of groups with its number of words.
-    ``margins`` maps a group column to the column with that group's target. Each
-    step scales one margin to its target, which solves that margin exactly; several
-    margins take turns until the largest relative gap is below ``TOLERANCE``. Targets
-    that are not met after ``FITTING_ROUNDS`` rounds raise an error.
+    A cell stands for ``count_col`` documents (one by default) of ``words_col`` words each.
+    ``margins`` maps a group column to the column with that group's target. The groups of a
+    margin have no document in common, so each has a Newton step of its own; several
+    margins take turns. Targets that are missed after ``FITTING_ROUNDS`` rounds raise an error.
     """
     ensure_checkpoint_dir(cells.sparkSession)
-    state = cells.withColumn("tilt", F.lit(0.0))
-
-    def mass(group: str):
-        return F.sum(F.col(words_col) * F.exp("tilt")).over(Window.partitionBy(group))
-
+    words = F.col(words_col).cast("double")
+    mass = words * (F.col(count_col) if count_col else F.lit(1))
+    tilts = [f"__tilt{k}" for k in range(len(margins))]
+    rate = F.lit(float(max_copies)) / (1 + (max_copies - 1) * F.exp(-words * sum(map(F.col, tilts))))
+    low, high = F.lit(float("-inf")), F.lit(float("inf"))
+    state = cells.withColumns({c: F.lit(0.0) for c in tilts} | {"__low": low, "__high": high})
     for _ in range(FITTING_ROUNDS):
-        for group, target in margins.items():
-            step = F.when(F.col(target) <= 0, F.lit(-1e3)).otherwise(
-                F.coalesce(F.log(F.col(target)) - F.log(F.col("mass")), F.lit(0.0)))
-            state = state.withColumn("mass", mass(group)).withColumn("tilt", F.col("tilt") + step).drop("mass")
+        for tilt, (group, target) in zip(tilts, margins.items()):
+            own = Window.partitionBy(group)
+            now = state.withColumn("__rate", rate).withColumns({
+                "__mass": F.sum(mass * F.col("__rate")).over(own), "__longest": F.max(words).over(own),
+                "__curve": F.sum(mass * words * F.col("__rate") * (1 - F.col("__rate") / max_copies)).over(own)})
+            # With one margin the solution stays between the tilts that gave too little and too much.
+            short = F.col("__mass") < F.col(target)
+            if len(margins) == 1:
+                now = now.withColumns({"__low": F.when(short, F.col(tilt)).otherwise(F.col("__low")),
+                                       "__high": F.when(short, F.col("__high")).otherwise(F.col(tilt))})
+            reach = F.greatest(F.abs(tilt), 2 / F.greatest("__longest", F.lit(1.0)))
+            step = F.coalesce(F.try_divide(F.col(target) - F.col("__mass"), "__curve"), F.when(short, reach).otherwise(-reach))
+            newton = F.col(tilt) + F.greatest(F.least(step, reach), -reach)
+            inside = (newton > F.col("__low")) & (newton < F.col("__high"))
+            settled = F.abs(F.col("__mass") - F.col(target)) <= TOLERANCE / 4 * F.greatest(F.col(target), F.lit(1.0))
+            middle = (F.col("__low") + F.col("__high")) / 2
+            state = now.withColumn(tilt, F.when(settled, F.col(tilt)).when(inside, newton).otherwise(middle)).select(*state.columns)
         state = state.checkpoint()
-        gaps = state
-        for k, (group, target) in enumerate(margins.items()):
-            gaps = gaps.withColumn(f"gap{k}", F.abs(mass(group) - F.col(target)) / F.greatest(F.col(target), F.lit(1.0)))
-        gap = gaps.select(F.max(F.greatest(*(f"gap{k}" for k in range(len(margins))), F.lit(0.0)))).first()[0]
+        missed = [F.abs(F.sum(mass * rate).over(Window.partitionBy(g)) - F.col(t)) / F.greatest(F.col(t), F.lit(1.0)) for g, t in margins.items()]
+        gap = state.select(F.greatest(*missed, F.lit(0.0)).alias("gap")).agg(F.max("gap")).first()[0]
         if gap is None or gap < TOLERANCE:
-            break
-    else:
-        raise ValueError(f"the targets of {', '.join(margins)} are still missed by up to {gap:.2g} of their size after {FITTING_ROUNDS} rounds")
-    return state.withColumn("rate", F.exp("tilt")).drop("tilt")
+            return state.withColumn("rate", rate).select(*cells.columns, "rate")
+    raise ValueError(f"the targets of {', '.join(margins)} are still missed by up to {gap:.2g} of their size after {FITTING_ROUNDS} rounds")
 
 
 def mix_plan(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_copies: int = MAX_COPIES) -> DataFrame:
@@ -101,24 +113,27 @@ def mix_plan(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_copies: i
     units = sizes.groupBy("id", "source", "size").agg(F.count("*").alias("rows"))
     sources = units.groupBy("source").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("documents"))
-    rates = balanced_rates(source_targets(sources, weights, max_copies), {"source": "target"}, "source_size")
+    targets = source_targets(sources, weights, max_copies).withColumnRenamed("source", "of")
+    lengths = units.groupBy("source", "size").agg(F.sum("rows").alias("rows"))
+    cells = lengths.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    rates = balanced_rates(cells.drop("of"), {"source": "target"}, "size", "rows", max_copies).drop("rows").withColumnRenamed("size", "length")
     chunk = F.pmod(F.xxhash64("id", "size"), F.ceil(F.col("documents") / CHUNK_DOCUMENTS))
     chunks = (
-        units.alias("u").join(rates.withColumnRenamed("source", "of"), F.col("u.source").eqNullSafe(F.col("of")))
+        units.alias("u").join(rates.withColumnRenamed("source", "of"), F.col("u.source").eqNullSafe(F.col("of")) & (F.col("u.size") == F.col("length")))
         .withColumn("chunk", chunk)
-        .groupBy("source", "chunk", "source_size", "target", "rate")
+        .groupBy("source", "chunk", "source_size", "target")
         .agg(F.sort_array(F.collect_list(F.struct(
             (F.col("size") * F.col("rows")).alias("words"),
             (F.pmod(F.xxhash64("size", "id"), F.lit(1 << 20)) / (1 << 20)).alias("draw"),
-            "id", "size",
+            "id", "size", "rate",
         )), asc=False).alias("documents"))
     )
     copies = f"""aggregate(documents,
         named_struct('carry', 0D, 'copies', cast(array() AS array<int>)),
         (a, d) -> element_at(transform(
             array(CASE WHEN d.words = 0 THEN 1 ELSE cast(least({max_copies}, greatest(0,
-                floor(rate + a.carry / d.words + d.draw))) AS int) END),
-            n -> named_struct('carry', a.carry + (rate - n) * d.words, 'copies', concat(a.copies, array(n)))), 1),
+                floor(d.rate + a.carry / d.words + d.draw))) AS int) END),
+            n -> named_struct('carry', a.carry + (d.rate - n) * d.words, 'copies', concat(a.copies, array(n)))), 1),
         a -> a.copies)"""
     return chunks.withColumn("copies", F.expr(copies)).select(
         "source", "source_size", "target", F.inline_outer(F.arrays_zip("documents", "copies"))

@@ -127,6 +127,20 @@ def test_two_margins_are_balanced_together(spark):
         assert all(sums[r[group]] == pytest.approx(r[goal], rel=1e-6) for r in rows)
 
 
+def test_rates_solve_the_dual_of_every_source(spark):
+    sizes = {"a": [5, 40, 40, 900], "b": [10, 300], "c": [7, 7, 2000]}
+    targets = {"a": 1700.0, "b": 80.0, "c": 3 * 2014.0}
+    cells = spark.createDataFrame([(s, n, targets[s]) for s, own in sizes.items() for n in own], "source string, words long, target double")
+    rates = {(r.source, r.words): r.rate for r in balanced_rates(cells, {"source": "target"}).collect()}
+    for source, own in sizes.items():
+        low, high = -20.0, 20.0  # bisection of the one unknown
+        rate = lambda tilt, n: 3 / (1 + 2 * np.exp(np.clip(-tilt * n, -700, 700)))
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(n * rate(middle, n) for n in own) < targets[source] else (low, middle)
+        assert [rates[source, n] for n in own] == pytest.approx([rate(low, n) for n in own], abs=1e-3)
+
+
 def test_margins_that_cannot_be_met_together_are_refused(spark, monkeypatch):
     monkeypatch.setattr("kassa.llm.mixing.FITTING_ROUNDS", 3)
     cells = spark.createDataFrame([("a", "x", 100, 150.0, 90.0)], "source string, lang string, words long, by_source double, by_lang double")
