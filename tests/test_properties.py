@@ -131,3 +131,12 @@ def test_reports_use_a_stored_build_only_for_its_own_inputs(spark, sf_small, scr
         ).collect()
     )
     assert from_store == recomputed
+
+
+def test_range_partitions_do_not_multiply_with_joins(spark, sf_small):
+    from kassa.operators.ids import range_partitions
+
+    lines = jobs.Inputs(spark, sf_small).tables.bank_export
+    joined = lines.join(lines.select("file_name").distinct().hint("merge"), "file_name")
+    twice = joined.join(lines.select("line_no").distinct().hint("merge"), "line_no")
+    assert range_partitions(twice, target_bytes=4096) <= 4 * range_partitions(lines, target_bytes=4096)
