@@ -140,3 +140,21 @@ def test_range_partitions_do_not_multiply_with_joins(spark, sf_small):
     joined = lines.join(lines.select("file_name").distinct().hint("merge"), "file_name")
     twice = joined.join(lines.select("line_no").distinct().hint("merge"), "line_no")
     assert range_partitions(twice, target_bytes=4096) <= 4 * range_partitions(lines, target_bytes=4096)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.rule_description_pattern, jobs.rule_fallback, jobs.rule_category_alias, jobs.rule_counterparty_exact,
+    jobs.rule_counterparty_pattern, jobs.account_filter, jobs.typed_staging, jobs.transaction_type, jobs.budget_group, jobs.two_bank_ledger,
+])
+def test_lines_are_dealt_before_copies_are_dropped(spark, sf_small, job):
+    """Else a task holds all lines of the file it reads in memory."""
+    plan = _plan(job(spark, sf_small))
+    assert "hashpartitioning(file_name" in plan and "REPARTITION_BY_COL" in plan
+
+
+def test_only_wanted_rows_are_returned_under_their_ids(spark, sf_small):
+    rows = jobs.Inputs(spark, sf_small).ledger_rows()
+    every = L.number_ledger(rows)
+    some = L.number_ledger(rows, F.col("category") == "rent")
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, every.where("category = 'rent'").collect()))
+    assert sorted(r.id for r in L.ledger_ids(rows).collect()) == list(range(1, every.count() + 1))
