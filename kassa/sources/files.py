@@ -4,6 +4,9 @@ Export files mostly cover one account and one month. Such a file is read whole (
 and split with ``posexplode``, so a line's number comes from its place in its own file and
 nothing is shuffled. A file larger than ``WHOLE_FILE_BYTES`` is read in blocks by several
 tasks; the number of lines in each block, counted first, tells where the next one starts.
+
+Opening and listing millions of small files takes far longer than reading them. They can
+be delivered in packs instead: Parquet files with one row, path and text, for every file.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# What a pack holds of each file: its path below the folder of packs, and its whole text.
+PACKED = "path string, value string"
+
+
 def relative_name(path: Column, root: str) -> Column:
     """``path`` (a URI from ``_metadata.file_path``) relative to the directory ``root``."""
     bare = root.rstrip("/")
@@ -40,15 +47,16 @@ def split_lines(text: Column) -> Column:
 
 
 def lines_of_files(whole_files: DataFrame, root: str, encoding: str = "UTF-8") -> DataFrame:
-    """(file_name, line_no, line) from a whole-text file DataFrame (``value`` plus ``_metadata``).
+    """(file_name, line_no, line) from a whole-text file DataFrame (``value`` plus ``_metadata``, or ``path`` in packs).
 
     Files in a single-byte legacy encoding are decoded from their bytes
     (``encoding='ISO-8859-1'`` keeps umlauts intact).
     """
     value = F.col("value")
     text = value if encoding.upper() in ("UTF-8", "UTF8") else F.decode(value.cast("binary"), encoding)
+    name = F.col("path") if "path" in whole_files.columns else relative_name(F.col("_metadata.file_path"), root)
     exploded = whole_files.select(
-        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        name.alias("file_name"),
         F.posexplode(split_lines(text)).alias("__pos", "line"),
     )
     return exploded.select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
@@ -80,13 +88,16 @@ def numbered_lines(
     root: str,
     encoding: str = "UTF-8",
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    packed: bool = False,
 ) -> DataFrame:
-    """Every line of the text files under ``paths`` as (file_name, line_no, line).
+    """Every line of the text files under ``paths``, or in the packs there, as (file_name, line_no, line).
 
     ``file_name`` is relative to ``root``; ``line_no`` counts from 1 in each file.
     """
     where = paths if isinstance(paths, str) else list(paths)
     reader = spark.read.option("recursiveFileLookup", "true")
+    if packed:
+        return lines_of_files(reader.schema(PACKED).parquet(*([where] if isinstance(where, str) else where)), root)
     size = F.col("_metadata.file_size")
     whole = reader.text(where, wholetext=True).where(size <= whole_file_bytes).select("value", "_metadata")
     lines = lines_of_files(whole, root, encoding)

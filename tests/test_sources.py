@@ -211,3 +211,16 @@ def test_failed_build_keeps_the_stored_ledger(spark, scratch_dir):
     # The stored build still stands for the inputs it came from, and only for those.
     assert L.current_ledger(spark, lambda: jobs.Inputs(spark, good).inputs, root) is not None
     assert L.current_ledger(spark, lambda: jobs.Inputs(spark, bad).inputs, root) is None
+
+
+def test_packed_files_read_like_single_ones(spark, scratch_dir):
+    """The export file is made up."""
+    text = ",".join(schemas.EXPORT_FIELDS) + '\nA,2024-01-02,,"Shop, ""B""",,Card,"",Food,"-1.200,50",EUR\n'
+    name, single, packs = "exports/tomorrow/7/2024-01_1.csv", os.path.join(scratch_dir, "single"), os.path.join(scratch_dir, "packs")
+    os.makedirs(os.path.dirname(os.path.join(single, name)))
+    with open(os.path.join(single, name), "w", encoding="utf-8") as out:
+        out.write(text)
+    spark.createDataFrame([(name, text)], "path string, value string").write.parquet(packs)
+    expected = read_categorised_csv(spark, single, single).collect()
+    assert len(expected) == 1 and expected[0].sender_or_recipient == 'Shop, "B"'
+    assert read_categorised_csv(spark, packs, packs, packed=True).collect() == expected
