@@ -1,6 +1,7 @@
 """Export files arriving in an inbox, loaded exactly once across stops and restarts.
 
 Layout: every delivery lands in its own folder, ``<inbox>/<delivery_id>/<file_name>``,
+or many deliveries together in a pack that holds their files under the same paths,
 and ``export_deliveries`` says which source each delivery declares. A
 Structured Streaming file source picks up new files; its checkpoint records
 which files each micro-batch owns, so a restarted query replays an
@@ -35,17 +36,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from kassa.sources.files import lines_of_files
+from kassa.operators.layout import unique_rows
+from kassa.sources.files import PACKED, lines_of_files
 
 BATCH = "batch_id"
 
 
-def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming whole files arriving under ``inbox``: one row per file, with its metadata."""
+def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None, packed: bool = False) -> DataFrame:
+    """Streaming whole files arriving under ``inbox``, singly or ``packed``: one row per file, with its path."""
     # By default files dated a week before the newest one seen are never read.
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if packed:
+        return reader.schema(PACKED).parquet(inbox)
     return reader.text(inbox, wholetext=True).select("value", "_metadata")
 
 
@@ -105,7 +109,7 @@ def new_lines(
     """Steps 2-4: accepted deliveries, each line once, files not loaded before."""
     rows = with_waiting(rows, deliveries, pending, batch_id)
     rows = rows.join(accepted_deliveries(deliveries, source), "delivery_id", "left_semi")
-    rows = rows.drop("delivery_id").distinct()
+    rows = unique_rows(rows.drop("delivery_id"))
     if dedupe_files:
         before = loaded_before(rows.sparkSession, log, batch_id)
         if before is not None:

@@ -43,6 +43,7 @@ class StreamLocations:
     inbox: str
     table: str
     state: str
+    packed: bool = False  # whether files arrive in packs (see ``sources.files``)
 
     @property
     def log(self) -> str:
@@ -73,7 +74,7 @@ def load_exports(
         written = A.write_batch(with_normalized_amount(parse_export_lines(fresh)).select(*columns), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
-    stream = A.file_stream(spark, where.inbox, max_files_per_trigger)
+    stream = A.file_stream(spark, where.inbox, max_files_per_trigger, where.packed)
     return A.run(stream, handle, where.checkpoint, available_now, processing_time)
 
 
@@ -89,7 +90,7 @@ def load_statements(
         written = A.write_batch(parse_statement_lines(fresh), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
-    stream = A.file_stream(spark, where.inbox, max_files_per_trigger)
+    stream = A.file_stream(spark, where.inbox, max_files_per_trigger, where.packed)
     return A.run(stream, handle, where.checkpoint, available_now, processing_time)
 
 
@@ -116,7 +117,7 @@ def stream_ledger(
         written = A.write_batch(ledger_columns(rows, with_keys=True), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
-    return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
+    return A.run(A.file_stream(spark, where.inbox, packed=where.packed), handle, where.checkpoint, available_now, processing_time)
 
 
 SPEND_KEYS = ["account_id", "year_month", "parent_category"]
@@ -139,7 +140,7 @@ def spend_totals(
         with A.kept(_fresh_bookings(batch, batch_id, where, deliveries, rules, groups)) as rows:
             _add_spend(spark, rows, deltas, where, batch_id)
 
-    return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
+    return A.run(A.file_stream(spark, where.inbox, packed=where.packed), handle, where.checkpoint, available_now, processing_time)
 
 
 # Per-batch signed sums, stored under <state>/deltas/batch_id=<n>/year_month=<m>.
@@ -204,7 +205,7 @@ def merge_ledger(
         incoming = _fresh_bookings(batch, batch_id, where, deliveries, rules, groups, dedupe_files=False)
         ledger_store.merge_bookings(incoming, path=where.table)
 
-    return A.run(A.file_stream(spark, where.inbox), handle, where.checkpoint, available_now, processing_time)
+    return A.run(A.file_stream(spark, where.inbox, packed=where.packed), handle, where.checkpoint, available_now, processing_time)
 
 
 def read_merged_ledger(spark: SparkSession, table: str) -> DataFrame:

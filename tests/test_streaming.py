@@ -138,3 +138,14 @@ def test_statement_stream_skips_preamble_once(spark, where):
     _run(loads.load_statements(spark, where, deliveries))
     rows = spark.read.parquet(where.table).select("line_no", "vorgang", "buchungstext", F.col("umsatz_in_eur")).collect()
     assert [tuple(r) for r in rows] == [(6, "Überweisung", "Miete; Januar", "-1.000,00")]
+
+
+def test_deliveries_may_arrive_in_packs(spark, where):
+    packed = StreamLocations(where.inbox, where.table, where.state, packed=True)
+    deliveries = _deliveries(spark, [(1, JAN, "tomorrow"), (2, FEB, "tomorrow")])
+    text = "\n".join([HEADER, _line("2024-01-03", "Kiosk", "Gum", "Other", "-2,50")]) + "\n"
+    for k, name in enumerate((JAN, FEB), start=1):
+        files = spark.createDataFrame([(f"{k}/{name}", text), (f"1/{JAN}", text)], "path string, value string")
+        files.write.parquet(os.path.join(where.inbox, f"pack-{k}"))
+        _run(loads.load_exports(spark, packed, deliveries))
+    assert sorted((r.file_name, r.line_no) for r in spark.read.parquet(where.table).collect()) == [(JAN, 2), (FEB, 2)]
