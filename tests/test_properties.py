@@ -149,7 +149,15 @@ def test_range_partitions_do_not_multiply_with_joins(spark, sf_small):
 def test_lines_are_dealt_before_copies_are_dropped(spark, sf_small, job):
     """Else a task holds all lines of the file it reads in memory."""
     plan = _plan(job(spark, sf_small))
-    assert "hashpartitioning(file_name" in plan and "REPARTITION_BY_COL" in plan
+    assert "hashpartitioning(file_name" in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_small_parts_are_not_merged(spark):
+    """Their number follows the tables' size; merged by compressed size, they would grow with the tables."""
+    from kassa.operators.layout import range_partitions, unique_rows
+
+    lines = spark.range(100).selectExpr("'a.csv' AS file_name", "CAST(id AS int) AS line_no")
+    assert unique_rows(lines.union(lines)).rdd.getNumPartitions() == range_partitions(lines)
 
 
 def test_only_wanted_rows_are_returned_under_their_ids(spark, sf_small):
