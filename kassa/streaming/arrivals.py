@@ -9,7 +9,8 @@ unfinished batch with exactly the same files.
 
 Each micro-batch (``foreachBatch``) then:
 
-1. splits its files into numbered lines (``files.lines_of_files``),
+1. splits its files into numbered lines (``files.lines_of_files``) and sets them aside,
+   so that the later steps do not split them again and are planned by their real size,
 2. keeps only deliveries of the expected source; files whose delivery is not
    registered yet wait in ``<pending>/batch_id=<n>`` and take part in every later
    batch until it is,
@@ -38,6 +39,7 @@ from pyspark.sql.utils import AnalysisException
 
 from kassa.operators.layout import unique_rows
 from kassa.sources.files import PACKED, lines_of_files
+from kassa.sources.storage import set_aside
 
 BATCH = "batch_id"
 
@@ -53,6 +55,17 @@ def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | No
     return reader.text(inbox, wholetext=True).select("value", "_metadata")
 
 
+@contextmanager
+def arrived(spark: SparkSession, batch: DataFrame, inbox: str) -> Iterator[DataFrame]:
+    """``arrival_lines`` of a micro-batch, set aside and read back by ``spark``.
+
+    A stream's own session never adapts a plan: each step would run in the full number of
+    shuffle partitions and write that many files, into every month's folder where there are any.
+    """
+    with set_aside(arrival_lines(batch, inbox), spark) as lines:
+        yield lines
+
+
 def arrival_lines(batch: DataFrame, inbox: str) -> DataFrame:
     """A micro-batch's files as numbered lines, with the delivery taken from the path."""
     lines = lines_of_files(batch, inbox)

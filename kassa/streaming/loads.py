@@ -58,10 +58,6 @@ class StreamLocations:
         return posixpath.join(self.state, "checkpoint")
 
 
-def _export_lines(batch: DataFrame, inbox: str) -> DataFrame:
-    return A.arrival_lines(batch, inbox)
-
-
 def load_exports(
     spark: SparkSession, where: StreamLocations, deliveries: Tables, available_now: bool = True,
     processing_time: str | None = None, max_files_per_trigger: int | None = None,
@@ -70,8 +66,9 @@ def load_exports(
     columns = [f.name for f in schemas.RAW_TOMORROW.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, where.pending, batch_id)
-        written = A.write_batch(with_normalized_amount(parse_export_lines(fresh)).select(*columns), where.table, batch_id)
+        with A.arrived(spark, batch, where.inbox) as lines:
+            fresh = A.new_lines(lines, deliveries(), TOMORROW, where.log, where.pending, batch_id)
+            written = A.write_batch(with_normalized_amount(parse_export_lines(fresh)).select(*columns), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
     stream = A.file_stream(spark, where.inbox, max_files_per_trigger, where.packed)
@@ -86,17 +83,18 @@ def load_statements(
     skipped once per file, each data line parsed once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = A.new_lines(A.arrival_lines(batch, where.inbox), deliveries(), COMDIRECT, where.log, where.pending, batch_id)
-        written = A.write_batch(parse_statement_lines(fresh), where.table, batch_id)
+        with A.arrived(spark, batch, where.inbox) as lines:
+            fresh = A.new_lines(lines, deliveries(), COMDIRECT, where.log, where.pending, batch_id)
+            written = A.write_batch(parse_statement_lines(fresh), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
     stream = A.file_stream(spark, where.inbox, max_files_per_trigger, where.packed)
     return A.run(stream, handle, where.checkpoint, available_now, processing_time)
 
 
-def _fresh_bookings(batch: DataFrame, batch_id: int, where: StreamLocations, deliveries: Tables,
+def _fresh_bookings(arrived: DataFrame, batch_id: int, where: StreamLocations, deliveries: Tables,
                     rules: Tables, groups: Tables, dedupe_files: bool = True) -> DataFrame:
-    fresh = A.new_lines(_export_lines(batch, where.inbox), deliveries(), TOMORROW, where.log, where.pending, batch_id, dedupe_files)
+    fresh = A.new_lines(arrived, deliveries(), TOMORROW, where.log, where.pending, batch_id, dedupe_files)
     lines = main_account(parse_export_lines(fresh)).select(*LEDGER_INPUTS)
     rule_set, budget_groups = read_configuration(rules(), groups())
     return classify(lines, rule_set, budget_groups)
@@ -113,14 +111,16 @@ def stream_ledger(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _fresh_bookings(batch, batch_id, where, deliveries, rules, groups)
-        written = A.write_batch(ledger_columns(rows, with_keys=True), where.table, batch_id)
+        with A.arrived(spark, batch, where.inbox) as arrived:
+            rows = _fresh_bookings(arrived, batch_id, where, deliveries, rules, groups)
+            written = A.write_batch(ledger_columns(rows, with_keys=True), where.table, batch_id)
         A.log_files(spark, written, where.log, batch_id)
 
     return A.run(A.file_stream(spark, where.inbox, packed=where.packed), handle, where.checkpoint, available_now, processing_time)
 
 
 SPEND_KEYS = ["account_id", "year_month", "parent_category"]
+SPEND_INPUTS = ["file_name", "account_id", "booking_date", "amount", "transaction_type", "parent_category"]
 
 
 def spend_totals(
@@ -137,8 +137,10 @@ def spend_totals(
     deltas = posixpath.join(where.state, "deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with A.kept(_fresh_bookings(batch, batch_id, where, deliveries, rules, groups)) as rows:
-            _add_spend(spark, rows, deltas, where, batch_id)
+        with A.arrived(spark, batch, where.inbox) as arrived:
+            bookings = _fresh_bookings(arrived, batch_id, where, deliveries, rules, groups)
+            with A.kept(bookings.select(*SPEND_INPUTS)) as rows:
+                _add_spend(spark, rows, deltas, where, batch_id)
 
     return A.run(A.file_stream(spark, where.inbox, packed=where.packed), handle, where.checkpoint, available_now, processing_time)
 
@@ -160,7 +162,8 @@ def _add_spend(spark: SparkSession, rows: DataFrame, deltas: str, where: StreamL
         .agg(F.sum("amount").cast(schemas.AMOUNT_SUM).alias("delta"))
     )
     batch_dir = posixpath.join(deltas, f"{A.BATCH}={batch_id}")
-    sums.write.mode("overwrite").partitionBy("year_month").parquet(batch_dir)
+    # Rebalanced by month, a month's folder gets few files instead of one from every task.
+    sums.hint("rebalance", "year_month").write.mode("overwrite").partitionBy("year_month").parquet(batch_dir)
     A.write_batch(rows.select("file_name").distinct(), where.log, batch_id)
     # The months of one batch: a short list, bounded by the calendar.
     # The schema is given, as a batch of repeated files only writes no rows.
@@ -175,7 +178,7 @@ def _add_spend(spark: SparkSession, rows: DataFrame, deltas: str, where: StreamL
         .agg(F.abs(F.sum("delta")).cast(schemas.AMOUNT_SUM).alias("total"))
     )
     (
-        totals.write.mode("overwrite")
+        totals.hint("rebalance", "year_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year_month")
         .parquet(where.table)
@@ -202,8 +205,9 @@ def merge_ledger(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = _fresh_bookings(batch, batch_id, where, deliveries, rules, groups, dedupe_files=False)
-        ledger_store.merge_bookings(incoming, path=where.table)
+        with A.arrived(spark, batch, where.inbox) as arrived:
+            incoming = _fresh_bookings(arrived, batch_id, where, deliveries, rules, groups, dedupe_files=False)
+            ledger_store.merge_bookings(incoming, path=where.table)
 
     return A.run(A.file_stream(spark, where.inbox, packed=where.packed), handle, where.checkpoint, available_now, processing_time)
 

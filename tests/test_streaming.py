@@ -111,6 +111,16 @@ def test_late_booking_updates_its_own_month(spark, where):
     assert totals == {("2024-01", "needs"): Decimal("70.000"), ("2024-02", "needs"): Decimal("900.000")}
 
 
+def test_a_batch_writes_few_files_for_a_month(spark, where):
+    deliveries = _deliveries(spark, [(1, JAN, "tomorrow")])
+    rules, groups = _configuration(spark)
+    _deliver(where.inbox, 1, JAN, [
+        _line("2024-01-03", "Shop", "Made up", category, "-1,00") for category in ("Groceries", "Leisure", "Savings", "Other")])
+    _run(loads.spend_totals(spark, where, deliveries, rules, groups))
+    for month in (os.path.join(where.state, "deltas", "batch_id=0", "year_month=2024-01"), os.path.join(where.table, "year_month=2024-01")):
+        assert len([n for n in os.listdir(month) if n.endswith(".parquet")]) == 1
+
+
 def test_merge_renumbers_when_a_back_dated_booking_arrives(spark, where):
     deliveries = _deliveries(spark, [(1, FEB, "tomorrow"), (2, JAN, "tomorrow"), (3, FEB, "tomorrow")])
     rules, groups = _configuration(spark)
