@@ -59,8 +59,8 @@ def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | No
 def arrived(spark: SparkSession, batch: DataFrame, inbox: str) -> Iterator[DataFrame]:
     """``arrival_lines`` of a micro-batch, set aside and read back by ``spark``.
 
-    A stream's own session never adapts a plan: each step would run in the full number of
-    shuffle partitions and write that many files, into every month's folder where there are any.
+    Plans over the batch itself are never adapted to its size: each of their steps runs in
+    the full number of shuffle partitions, however few lines arrived.
     """
     with set_aside(arrival_lines(batch, inbox), spark) as lines:
         yield lines

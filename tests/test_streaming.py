@@ -116,7 +116,12 @@ def test_a_batch_writes_few_files_for_a_month(spark, where):
     rules, groups = _configuration(spark)
     _deliver(where.inbox, 1, JAN, [
         _line("2024-01-03", "Shop", "Made up", category, "-1,00") for category in ("Groceries", "Leisure", "Savings", "Other")])
-    _run(loads.spend_totals(spark, where, deliveries, rules, groups))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # else so few rows lie in one partition anyway
+    try:
+        _run(loads.spend_totals(spark, where, deliveries, rules, groups))
+    finally:
+        spark.conf.set(merging, "true")
     for month in (os.path.join(where.state, "deltas", "batch_id=0", "year_month=2024-01"), os.path.join(where.table, "year_month=2024-01")):
         assert len([n for n in os.listdir(month) if n.endswith(".parquet")]) == 1
 
