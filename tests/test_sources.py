@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kassa import jobs, schemas
 from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.sources import deliveries as D
-from kassa.sources.exports import read_categorised_csv
+from kassa.sources.exports import parse_export_lines, read_categorised_csv
 from kassa.sources.files import numbered_lines
 from kassa.sources.statements import load_statements, parse_statement_lines
 from kassa.sources.storage import read_stored, replace_table
@@ -224,3 +224,13 @@ def test_packed_files_read_like_single_ones(spark, scratch_dir):
     expected = read_categorised_csv(spark, single, single).collect()
     assert len(expected) == 1 and expected[0].sender_or_recipient == 'Shop, "B"'
     assert read_categorised_csv(spark, packs, packs, packed=True).collect() == expected
+
+
+def test_fields_are_taken_without_a_function_call_for_each_line(spark):
+    # Lines made up for this test.
+    lines = spark.createDataFrame(
+        [("a/1/x.csv", 1, "amount,category"), ("a/1/x.csv", 2, '"1,50",rent')], "file_name string, line_no int, line string")
+    rows = parse_export_lines(lines)
+    assert [(r.account_id, r.amount, r.category, r.description) for r in rows.collect()] == [(1, "1,50", "rent", None)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan  # such functions are interpreted
