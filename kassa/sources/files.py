@@ -36,14 +36,13 @@ def relative_name(path: Column, root: str) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a whole file: split at LF or CRLF; a final line end adds no empty line."""
-    parts = F.split(text, r"\r?\n")
-    ends_with_break = text.endswith("\n")
-    return (
-        F.when(text == "", F.array().cast("array<string>"))
-        .when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+    """The lines of a whole file: split at LF or CRLF; a final line end adds no empty line.
+
+    The text is split once, at a plain character: a pattern takes several times as long.
+    """
+    plain = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    ended = F.when(text.endswith("\n"), plain.substr(F.lit(1), F.length(plain) - 1)).otherwise(plain)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(ended, "\n"))
 
 
 def lines_of_files(whole_files: DataFrame, root: str, encoding: str = "UTF-8") -> DataFrame:

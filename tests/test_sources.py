@@ -6,6 +6,7 @@ All file contents below are made up for the tests.
 from __future__ import annotations
 
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -16,7 +17,7 @@ from kassa import jobs, schemas
 from kassa.functions.amounts import amount_cents, normalize_amount, parse_amount
 from kassa.sources import deliveries as D
 from kassa.sources.exports import parse_export_lines, read_categorised_csv
-from kassa.sources.files import numbered_lines
+from kassa.sources.files import numbered_lines, split_lines
 from kassa.sources.statements import load_statements, parse_statement_lines
 from kassa.sources.storage import read_stored, replace_table
 
@@ -40,6 +41,13 @@ def _write(path: str, text: str, encoding: str = "utf-8", newline: str = "\n") -
         out.write(newline.join(text.split("\n")))
 
 
+def test_a_file_is_split_into_lines_once(spark):
+    texts = ["", "\n", "\r\n", "a", "a\r", "a\nü", "a\r\nü\r\n", "a\n\n", "\r\r\na\r\n\r\n"]
+    split = spark.createDataFrame([(t,) for t in texts], "text string").select("text", split_lines(F.col("text")).alias("lines"))
+    assert {r.text: r.lines for r in split.collect()} == {t: re.split(r"\r?\n", re.sub(r"\r?\n\Z", "", t)) if t else [] for t in texts}
+    assert split._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_csv_fields_stay_text_and_quotes_hold(spark, scratch_dir):
     root = os.path.join(scratch_dir, "csv1")
     body = "\n".join(

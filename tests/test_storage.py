@@ -71,6 +71,17 @@ def test_merging_gives_the_ledger_of_a_full_build(spark, sf_small):
     assert opened.count() == rows.where(part == 0).count()
 
 
+def test_a_merge_never_sends_all_stored_keys_to_every_task(spark, sf_small, monkeypatch):
+    root, plans = tempfile.mkdtemp(prefix="kassa-merge-"), []
+    rows = jobs.Inputs(spark, sf_small).ledger_rows()
+    ledger_store.write_ledger(rows.where("line_no > 5"), root)
+    write = ledger_store.set_aside
+    monkeypatch.setattr(ledger_store, "set_aside", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    ledger_store.merge_bookings(rows, root)
+    joins = [line for line in plans[0].split("\n") if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_equal_bookings_spread_over_tasks(spark):
     equal = spark.range(4000).select(
         F.to_date(F.lit("2024-01-01")).alias("booking_date"), F.lit(1).alias("amount"), F.lit(7).alias("account_id"),
